@@ -1,0 +1,9 @@
+"""DuckDB SQL stating what a job returns, used to test the Spark jobs.
+
+Each statement runs over views named after the input tables
+(``invoice_lines``, ``rfm_metrics``, ``customer_totals``, ...).
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
