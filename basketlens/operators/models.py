@@ -23,61 +23,62 @@ from pyspark.sql import functions as F
 from basketlens.functions.columns import WEEKS_PER_MONTH
 from basketlens.functions.special import digamma, log_gamma, py_digamma
 
-SERIES_TOLERANCE = 1e-17
-SERIES_CHUNK = 16
-MAX_SERIES_TERMS = 4000
-
-
 class ModelFitError(RuntimeError):
     """Raised when a model cannot be fitted to the given customers."""
 
 
 # --------------------------------------------------------------------------
-# Series helper
+# Hypergeometric series
+
+SERIES_TOLERANCE = 1e-17
+MAX_SERIES_TERMS = 1_000_000
 
 
 def _col(v) -> Column:
     return v if isinstance(v, Column) else F.lit(float(v))
 
 
-def series_terms(max_z: float) -> int:
-    """Terms needed for a series whose term ratio tends to ``max_z``."""
-    if max_z <= 0.0:
-        return 1
-    if max_z >= 1.0:
-        raise ValueError("series argument must be below 1")
-    terms = int(math.ceil(math.log(SERIES_TOLERANCE) / math.log(max_z))) + 30
-    return min(MAX_SERIES_TERMS, terms)
-
+def series_sum(first: Column, a: Column, b: Column, c: Column, z: Column, start: int) -> Column:
+    """Column: ``u_start + u_start+1 + ...`` with
+    ``u_(j+1) = u_j (a+j)(b+j) z / ((c+j)(j+1))`` for ``0 <= z < 1``.
 
-def with_series(df: DataFrame, out: str, first: Column, ratio, start: int, terms: int) -> DataFrame:
-    """Add ``out`` = sum of ``terms`` terms u_start, u_start+1, ... where
-    ``u_start = first`` and ``u_(j+1) = u_j * ratio(j)``.
-
-    The recurrence is unrolled in chunks: each chunk is one projection
-    holding a Horner form of its terms, so the plan stays small and every
-    step is compiled arithmetic.
+    Evaluated in Arrow batches with NumPy, each row running until its terms
+    are negligible, so accuracy does not depend on a fixed number of terms.
+    Null inputs give null.
     """
-    u, s = f"{out}__u", out
-    df = df.withColumn(u, first).withColumn(s, F.col(u))
-    j0 = start
-    end = start + terms - 1
-    while j0 < end:
-        j1 = min(end, j0 + SERIES_CHUNK)
-        rhos = [ratio(j) for j in range(j0, j1)]
-        horner = rhos[-1]
-        for rho in reversed(rhos[:-1]):
-            horner = rho * (1.0 + horner)
-        product = rhos[0]
-        for rho in rhos[1:]:
-            product = product * rho
-        df = df.select(
-            *[c for c in df.columns if c not in (u, s)],
-            (F.col(s) + F.col(u) * horner).alias(s),
-            (F.col(u) * product).alias(u),
-        )
-        j0 = j1
-    return df.drop(u)
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql.functions import pandas_udf
+
+    tolerance, max_terms = SERIES_TOLERANCE, MAX_SERIES_TERMS
+
+    # Nested so that it is shipped to the Python workers by value.
+    def batch_sum(first_s, a_s, b_s, c_s, z_s, start_s):
+        u = first_s.to_numpy(dtype=float).copy()
+        av, bv, cv, zv = (x.to_numpy(dtype=float) for x in (a_s, b_s, c_s, z_s))
+        j = float(start_s.iloc[0]) if len(start_s) else 0.0
+        total = u.copy()
+        active = np.isfinite(total) & (u != 0.0)
+        for _ in range(max_terms):
+            if not active.any():
+                break
+            idx = np.nonzero(active)[0]
+            u[idx] *= (av[idx] + j) * (bv[idx] + j) * zv[idx] / ((cv[idx] + j) * (j + 1.0))
+            total[idx] += u[idx]
+            done = np.abs(u[idx]) <= tolerance * np.abs(total[idx])
+            active[idx[done]] = False
+            j += 1.0
+        else:
+            raise ArithmeticError("hypergeometric series did not converge")
+        return pd.Series(total)
+
+    udf = pandas_udf(batch_sum, "double")
+    inputs = [first, a, b, c, z]
+    result = udf(*[x.cast("double") for x in inputs], F.lit(float(start)))
+    any_null = F.lit(False)
+    for x in inputs:
+        any_null = any_null | x.isNull()
+    return F.when(any_null, F.lit(None).cast("double")).otherwise(result)
 
 
 # --------------------------------------------------------------------------
@@ -91,7 +92,7 @@ def with_expected_purchases(
     alpha,
     a,
     b,
-    min_alpha: float,
+    min_alpha: float = 0.0,
     need_unit_a: bool = True,
     x: str = "frequency",
     tx: str = "recency",
@@ -103,60 +104,34 @@ def with_expected_purchases(
     after Euler's transformation, ``2F1(a+b-1-r, a-1; a+b+x-1; z)``, which
     keeps ``x`` out of the numerator parameters so heavy buyers cannot
     overflow it. At ``a = 1`` the removable singularity is replaced by its
-    limit. ``min_alpha`` bounds the series argument and so the number of
-    terms; ``need_unit_a`` may be False when no parameter set has ``a = 1``.
+    limit, ``c (-ln(1-z) - sum_(j>=1) (b-r)_j z^j / ((b+x)_j j))``;
+    ``need_unit_a`` may be False when no parameter set has ``a = 1``.
+    The series runs until its terms are negligible, whatever ``z``.
     """
     r, alpha, a, b = _col(r), _col(alpha), _col(a), _col(b)
     xc, txc, Tc = F.col(x).cast("double"), F.col(tx), F.col(T)
-    log_odds = F.log(a) - F.log(b + xc - 1.0) + (F.col(x) + r) * (
-        F.log(alpha + Tc) - F.log(alpha + txc)
-    )
-    denom = 1.0 + F.when(F.col(x) > 0, F.exp(log_odds)).otherwise(F.lit(0.0))
-    df = df.withColumn("_ep_denom", denom)
-    df = df.withColumn("_ep_A", a + b - 1.0 - r).withColumn("_ep_B", a - 1.0)
-    df = df.withColumn("_ep_C", a + b + xc - 1.0)
-    df = df.withColumn("_ep_A1", b - r).withColumn("_ep_C1", b + xc)
+    log_odds = F.log(a) - F.log(b + xc - 1.0) + (xc + r) * (F.log(alpha + Tc) - F.log(alpha + txc))
+    denom = 1.0 + F.when(xc > 0, F.exp(log_odds)).otherwise(F.lit(0.0))
+    num_a, num_b, den_c = a + b - 1.0 - r, a - 1.0, a + b + xc - 1.0
     unit_a = F.abs(a - 1.0) < 1e-10
-    tmp = ["_ep_denom", "_ep_A", "_ep_B", "_ep_C", "_ep_A1", "_ep_C1"]
+    columns = {}
     for name, t in horizons.items():
         t = float(t)
         if t <= 0.0:
-            df = df.withColumn(name, F.lit(0.0))
+            columns[name] = F.lit(0.0)
             continue
-        terms = series_terms(t / (min_alpha + t))
-        z = f"_ep_z_{name}"
-        df = df.withColumn(z, F.lit(t) / (alpha + Tc + t))
-        zc = F.col(z)
-        df = with_series(
-            df,
-            f"_ep_h_{name}",
-            F.lit(1.0),
-            lambda j, zc=zc: zc * (F.col("_ep_A") + j) * (F.col("_ep_B") + j)
-            / ((F.col("_ep_C") + j) * (j + 1.0)),
-            0,
-            terms,
-        )
-        general = F.col("_ep_C") / (a - 1.0) * (
-            1.0 - F.exp((a - 1.0) * F.log(1.0 - zc)) * F.col(f"_ep_h_{name}")
-        )
+        z = F.lit(t) / (alpha + Tc + t)
+        h = series_sum(F.lit(1.0), num_a, num_b, den_c, z, 0)
+        general = den_c / (a - 1.0) * (1.0 - F.exp((a - 1.0) * F.log(1.0 - z)) * h)
         if need_unit_a:
-            df = with_series(
-                df,
-                f"_ep_l_{name}",
-                F.col("_ep_A1") * zc / F.col("_ep_C1"),
-                lambda j, zc=zc: zc * (F.col("_ep_A1") + j) * j
-                / ((F.col("_ep_C1") + j) * (j + 1.0)),
-                1,
-                terms,
-            )
-            limit = F.col("_ep_C1") * (-F.log(1.0 - zc) - F.col(f"_ep_l_{name}"))
+            a1, c1 = b - r, b + xc
+            lim_series = series_sum(a1 * z / c1, a1, F.lit(0.0), c1, z, 1)
+            limit = c1 * (-F.log(1.0 - z) - lim_series)
             numer = F.when(unit_a, limit).otherwise(general)
-            tmp.append(f"_ep_l_{name}")
         else:
             numer = general
-        df = df.withColumn(name, numer / F.col("_ep_denom"))
-        tmp += [z, f"_ep_h_{name}"]
-    return df.drop(*tmp)
+        columns[name] = numer / denom
+    return df.withColumns(columns)
 
 
 def expected_order_value(p, q, v, x: str = "frequency", m: str = "monetary") -> Column:
