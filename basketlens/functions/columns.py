@@ -149,3 +149,41 @@ def rfm_segment(recency_score: Column, frequency_score: Column) -> Column:
 def value_tier(bucket: Column) -> Column:
     """Map a 1..4 quartile bucket to ``D``..``A``; null stays null."""
     return F.element_at(F.array(*[F.lit(t) for t in VALUE_TIERS]), bucket)
+
+
+# DuckDB fragments for the reference SQL that tests compare the jobs with.
+# NaN is tested through its text form, which holds for every NaN bit pattern.
+def nan_sql(column: str) -> str:
+    return f"coalesce(lower(CAST({column} AS VARCHAR)) = 'nan', false)"
+
+
+# Lines with all eight value columns and no upper-case C in the invoice.
+CLEAN_LINES_WHERE_SQL = (
+    "invoice IS NOT NULL AND stock_code IS NOT NULL AND description IS NOT NULL"
+    " AND quantity IS NOT NULL AND invoice_date IS NOT NULL AND price IS NOT NULL"
+    " AND customer_id IS NOT NULL AND country IS NOT NULL AND NOT " + nan_sql("price")
+    + " AND strpos(invoice, 'C') = 0"
+)
+# The segment grid as a CASE over columns r (recency score) and f (frequency score).
+SEGMENT_CASE_SQL = """CASE
+  WHEN r IN (1, 2) AND f IN (1, 2) THEN 'hibernating'
+  WHEN r IN (1, 2) AND f IN (3, 4) THEN 'at_Risk'
+  WHEN r IN (1, 2) AND f = 5 THEN 'cant_loose'
+  WHEN r = 3 AND f IN (1, 2) THEN 'about_to_sleep'
+  WHEN r = 3 AND f = 3 THEN 'need_attention'
+  WHEN r = 3 AND f IN (4, 5) THEN 'loyal_customers'
+  WHEN r = 4 AND f = 1 THEN 'promising'
+  WHEN r = 4 AND f IN (2, 3) THEN 'potential_loyalists'
+  WHEN r = 4 AND f IN (4, 5) THEN 'loyal_customers'
+  WHEN r = 5 AND f = 1 THEN 'new_customers'
+  WHEN r = 5 AND f IN (2, 3) THEN 'potential_loyalists'
+  WHEN r = 5 AND f IN (4, 5) THEN 'champions'
+END"""
+
+
+def bucket_sql(k: str, n: str, q: int) -> str:
+    """DuckDB text of :func:`quantile_bucket`."""
+    return (
+        f"CAST(CASE WHEN {n} <= 1 THEN 1 ELSE greatest(1, floor(({q} * ({k} - 1) + {n} - 2)"
+        f" / CAST({n} - 1 AS DOUBLE))) END AS INTEGER)"
+    )

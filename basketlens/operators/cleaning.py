@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import is_cancelled, is_complete, line_total
+from basketlens.functions.columns import CLEAN_LINES_WHERE_SQL, is_cancelled, is_complete, line_total
 from basketlens.operators.ranking import exact_quantiles
 
 
@@ -79,3 +79,42 @@ def capped_lines(lines: DataFrame, block_rows: int | None = None) -> tuple[DataF
     capped = capped.withColumn("price", cap_above("price", fences["price"]["upper"]))
     capped = capped.withColumn("total_price", F.col("quantity") * F.col("price"))
     return capped, fences
+
+
+# Reference SQL (DuckDB) for the cleaned line tables.
+RFM_CLEAN_LINES_SQL = f"""
+SELECT *, quantity * price AS total_price FROM invoice_lines WHERE {CLEAN_LINES_WHERE_SQL}
+"""
+HISTORICAL_CLEAN_LINES_SQL = f"""
+SELECT *, quantity * price AS total_price FROM invoice_lines
+WHERE {CLEAN_LINES_WHERE_SQL} AND quantity > 0
+"""
+POSITIVE_LINES_SQL = f"""
+SELECT * FROM invoice_lines WHERE {CLEAN_LINES_WHERE_SQL} AND quantity > 0 AND price > 0
+"""
+OUTLIER_FENCES_SQL = f"""
+WITH kept AS ({POSITIVE_LINES_SQL}),
+q AS (
+  SELECT 'quantity' AS variable, quantile_cont(quantity, 0.01) AS p1, quantile_cont(quantity, 0.99) AS p99 FROM kept
+  UNION ALL
+  SELECT 'price', quantile_cont(price, 0.01), quantile_cont(price, 0.99) FROM kept
+)
+SELECT variable, p1, p99, p1 - 1.5 * (p99 - p1) AS lower, p99 + 1.5 * (p99 - p1) AS upper FROM q
+"""
+PREDICTED_CLEAN_LINES_SQL = f"""
+WITH kept AS ({POSITIVE_LINES_SQL}),
+f AS (
+  SELECT quantile_cont(quantity, 0.99) + 1.5 * (quantile_cont(quantity, 0.99) - quantile_cont(quantity, 0.01)) AS uq,
+         quantile_cont(price, 0.99) + 1.5 * (quantile_cont(price, 0.99) - quantile_cont(price, 0.01)) AS up
+  FROM kept
+),
+capped AS (
+  SELECT invoice, stock_code, description,
+         CASE WHEN quantity > uq THEN uq ELSE CAST(quantity AS DOUBLE) END AS quantity,
+         invoice_date,
+         CASE WHEN price > up THEN up ELSE price END AS price,
+         customer_id, country, loaded_at
+  FROM kept, f
+)
+SELECT *, quantity * price AS total_price FROM capped
+"""

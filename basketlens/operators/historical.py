@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import value_tier
+from basketlens.functions.columns import CLEAN_LINES_WHERE_SQL, bucket_sql, value_tier
 from basketlens.operators.ranking import bucket_from_thresholds, rank_bucket_thresholds
 from basketlens.operators.rfm import invoice_partials
 from basketlens.session import materialize
@@ -130,3 +130,77 @@ def top_by(df: DataFrame, value: str, k: int, columns, descending: bool = True)
         .limit(k)
         .select(*columns)
     )
+
+
+# Reference SQL (DuckDB).
+CUSTOMER_TOTALS_SQL = f"""
+SELECT customer_id, count(DISTINCT invoice) AS total_transaction,
+       CAST(sum(quantity) AS BIGINT) AS total_unit, CAST(sum(quantity * price) AS DOUBLE) AS total_price
+FROM invoice_lines WHERE {CLEAN_LINES_WHERE_SQL} AND quantity > 0
+GROUP BY customer_id
+"""
+REPEAT_CHURN_RATE_SQL = """
+SELECT count(*) AS customers, count(*) FILTER (WHERE total_transaction > 1) AS repeat_customers,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE total_transaction > 1) / count(*) END AS repeat_rate,
+       CASE WHEN count(*) > 0 THEN 1 - count(*) FILTER (WHERE total_transaction > 1) / count(*) END AS churn_rate
+FROM customer_totals
+"""
+
+
+def _historical_sql(totals: str, profit: float = 0.10) -> str:
+    return f"""
+WITH t AS (SELECT customer_id, total_transaction, total_unit, total_price FROM ({totals})),
+s AS (SELECT count(*) AS n, count(*) FILTER (WHERE total_transaction = 1) AS one_timers FROM t),
+v AS (
+  SELECT t.*, total_price / total_transaction AS average_order_value,
+         total_transaction / CAST(n AS DOUBLE) AS purchase_frequency,
+         {profit} * total_price AS profit_margin,
+         total_price / CAST(n AS DOUBLE) AS customer_value,
+         CASE WHEN one_timers > 0 THEN {profit} * total_price * total_price / one_timers END AS cltv
+  FROM t, s
+),
+k AS (
+  SELECT v.*, count(cltv) OVER () AS nn,
+         CASE WHEN cltv IS NOT NULL THEN rank() OVER (ORDER BY cltv) END AS kk
+  FROM v
+)
+SELECT customer_id, total_transaction, total_unit, total_price, average_order_value, purchase_frequency,
+       profit_margin, customer_value, cltv,
+       CASE WHEN cltv IS NULL THEN NULL
+            ELSE ['D', 'C', 'B', 'A'][{bucket_sql('kk', 'nn', 4)}] END AS segment
+FROM k
+"""
+
+
+HISTORICAL_VALUE_FROM_TOTALS_SQL = _historical_sql("SELECT * FROM customer_totals")
+HISTORICAL_VALUE_SQL = _historical_sql(CUSTOMER_TOTALS_SQL)
+VALUE_TIERS_SQL = f"""
+WITH k AS (
+  SELECT customer_id, total_price, count(total_price) OVER () AS nn,
+         CASE WHEN total_price IS NOT NULL THEN rank() OVER (ORDER BY total_price) END AS kk
+  FROM customer_totals
+)
+SELECT customer_id, total_price,
+       CASE WHEN total_price IS NULL THEN NULL ELSE ['D', 'C', 'B', 'A'][{bucket_sql('kk', 'nn', 4)}] END AS tier
+FROM k
+"""
+HISTORICAL_TIER_SUMMARY_SQL = f"""
+SELECT segment, count(*) AS customers,
+  avg(total_transaction) AS total_transaction_mean, CAST(sum(total_transaction) AS BIGINT) AS total_transaction_sum,
+  avg(total_unit) AS total_unit_mean, CAST(sum(total_unit) AS BIGINT) AS total_unit_sum,
+  avg(total_price) AS total_price_mean, sum(total_price) AS total_price_sum,
+  avg(average_order_value) AS average_order_value_mean, sum(average_order_value) AS average_order_value_sum,
+  avg(purchase_frequency) AS purchase_frequency_mean, sum(purchase_frequency) AS purchase_frequency_sum,
+  avg(profit_margin) AS profit_margin_mean, sum(profit_margin) AS profit_margin_sum,
+  avg(customer_value) AS customer_value_mean, sum(customer_value) AS customer_value_sum,
+  avg(cltv) AS cltv_mean, sum(cltv) AS cltv_sum
+FROM ({HISTORICAL_VALUE_FROM_TOTALS_SQL}) GROUP BY segment
+"""
+TOP_HISTORICAL_VALUE_SQL = f"""
+SELECT customer_id, total_price, cltv FROM ({HISTORICAL_VALUE_FROM_TOTALS_SQL})
+WHERE cltv IS NOT NULL ORDER BY cltv DESC, customer_id LIMIT 5
+"""
+BOTTOM_HISTORICAL_VALUE_SQL = f"""
+SELECT customer_id, total_price, cltv FROM ({HISTORICAL_VALUE_FROM_TOTALS_SQL})
+WHERE cltv IS NOT NULL ORDER BY cltv, customer_id LIMIT 5
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import DAYS_PER_WEEK, as_timestamp, elapsed_days
+from basketlens.operators.cleaning import PREDICTED_CLEAN_LINES_SQL
 from basketlens.operators.rfm import DEFAULT_AS_OF, invoice_partials
 
 LIFETIME_COLUMNS = ("customer_id", "recency", "T", "frequency", "monetary")
@@ -35,3 +36,20 @@ def lifetime_summary(capped_lines: DataFrame, as_of=DEFAULT_AS_OF, repeat_only:
 def repeat_customers(summary: DataFrame) -> DataFrame:
     """Customers with more than one invoice."""
     return summary.where(F.col("frequency") > 1)
+
+
+# Reference SQL (DuckDB): capped forecasting lines summarised per customer.
+LIFETIME_SUMMARY_SQL = f"""
+WITH lines AS ({PREDICTED_CLEAN_LINES_SQL}),
+c AS (
+  SELECT customer_id, min(invoice_date) AS first_date, max(invoice_date) AS last_date,
+         count(DISTINCT invoice) AS frequency, sum(total_price) AS spend
+  FROM lines GROUP BY customer_id
+)
+SELECT customer_id,
+       floor((epoch_us(last_date) - epoch_us(first_date)) / 86400000000.0) / 7.0 AS recency,
+       floor((epoch_us(TIMESTAMP '{DEFAULT_AS_OF}') - epoch_us(first_date)) / 86400000000.0) / 7.0 AS "T",
+       frequency, spend / frequency AS monetary
+FROM c WHERE frequency > 1
+"""
+REPEAT_CUSTOMERS_SQL = "SELECT * FROM lifetime_summary WHERE frequency > 1"

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketlens.functions.columns import LINE_VALUE_COLUMNS, MICROS_PER_DAY, is_cancelled, is_complete
+from basketlens.functions.columns import (
+    CLEAN_LINES_WHERE_SQL,
+    LINE_VALUE_COLUMNS,
+    MICROS_PER_DAY,
+    is_cancelled,
+    nan_sql,
+    is_complete,
+)
 from basketlens.operators.ranking import exact_quantiles
 
 DESCRIBE_SCHEMA = T.StructType(
@@ -253,3 +260,79 @@ __all__ = [
     "preview_lines",
     "line_quality_report",
 ]
+
+
+# Reference SQL (DuckDB) over the raw invoice lines.
+TABLE_SHAPE_SQL = "SELECT count(*) AS rows, CAST(9 AS INTEGER) AS columns FROM invoice_lines"
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, count(*) FILTER (WHERE {c} IS NULL"
+    + (" OR " + nan_sql("price") if c == "price" else "")
+    + ") AS missing FROM invoice_lines"
+    for c in (*LINE_VALUE_COLUMNS, "loaded_at")
+)
+DISTINCT_COUNTS_SQL = """
+SELECT count(DISTINCT description) AS distinct_descriptions, count(DISTINCT invoice) AS distinct_invoices
+FROM invoice_lines
+"""
+PRODUCT_LINE_COUNTS_SQL = """
+SELECT description, count(*) AS lines FROM invoice_lines WHERE description IS NOT NULL
+GROUP BY description ORDER BY lines DESC, description LIMIT 5
+"""
+PRODUCT_QUANTITIES_SQL = """
+SELECT description, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity
+FROM invoice_lines WHERE description IS NOT NULL GROUP BY description
+"""
+TOP_PRODUCTS_SQL = f"SELECT * FROM ({PRODUCT_QUANTITIES_SQL}) ORDER BY quantity DESC, description LIMIT 5"
+INVOICE_TOTALS_SQL = f"""
+SELECT invoice,
+       coalesce(sum(CASE WHEN quantity IS NOT NULL AND price IS NOT NULL AND NOT {nan_sql("price")}
+                         THEN quantity * price END), 0.0) AS total_price
+FROM invoice_lines WHERE invoice IS NOT NULL GROUP BY invoice
+"""
+LATEST_INVOICE_DATE_SQL = f"""
+SELECT max(invoice_date) AS latest_invoice_date FROM invoice_lines
+WHERE {CLEAN_LINES_WHERE_SQL}
+"""
+PREVIEW_LINES_SQL = """
+SELECT * FROM invoice_lines
+ORDER BY loaded_at NULLS FIRST, invoice_date NULLS FIRST, invoice NULLS FIRST, stock_code NULLS FIRST,
+         description NULLS FIRST, quantity NULLS FIRST, price NULLS FIRST, customer_id NULLS FIRST,
+         country NULLS FIRST
+LIMIT 5
+"""
+
+
+def _describe_sql(table: str, columns) -> str:
+    parts = []
+    for c in columns:
+        values = f"(SELECT CAST({c} AS DOUBLE) AS v FROM {table} WHERE {c} IS NOT NULL AND NOT {nan_sql(c)})"
+        parts.append(
+            f"SELECT '{c}' AS column, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std,"
+            f" min(v) AS min, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50,"
+            f" quantile_cont(v, 0.75) AS p75, max(v) AS max FROM {values}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+DESCRIBE_COLUMNS_SQL = _describe_sql("invoice_lines", LINE_NUMERIC_COLUMNS)
+DESCRIBE_RFM_METRICS_SQL = _describe_sql("rfm_metrics", ("recency", "frequency", "monetary"))
+LINE_QUALITY_REPORT_SQL = f"""
+WITH c AS (
+  SELECT count(*) AS lines,
+    count(*) FILTER (WHERE customer_id IS NULL) AS null_customer,
+    count(*) FILTER (WHERE description IS NULL) AS null_description,
+    count(*) FILTER (WHERE NOT coalesce({CLEAN_LINES_WHERE_SQL.replace(" AND strpos(invoice, 'C') = 0", "")}, false)) AS incomplete,
+    count(*) FILTER (WHERE strpos(invoice, 'C') > 0) AS cancelled,
+    count(*) FILTER (WHERE quantity < 0 AND (invoice IS NULL OR strpos(invoice, 'C') = 0)) AS negative_quantity_not_cancelled,
+    count(*) FILTER (WHERE quantity <= 0) AS nonpositive_quantity,
+    count(*) FILTER (WHERE price <= 0 AND NOT {nan_sql("price")}) AS nonpositive_price,
+    count(*) FILTER (WHERE {nan_sql("price")}) AS nan_price,
+    count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM invoice_lines)) AS repeated_rows,
+    count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(invoice_date) > 86400000000) AS late_lines
+  FROM invoice_lines
+)
+SELECT u.name AS check, u.value AS lines_affected,
+       CASE WHEN c.lines > 0 THEN u.value / CAST(c.lines AS DOUBLE) END AS share
+FROM c, (FROM c UNPIVOT (value FOR name IN (lines, null_customer, null_description, incomplete, cancelled,
+  negative_quantity_not_cancelled, nonpositive_quantity, nonpositive_price, nan_price, repeated_rows, late_lines))) u
+"""

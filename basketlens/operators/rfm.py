@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import (
+    CLEAN_LINES_WHERE_SQL,
+    SEGMENT_CASE_SQL,
     as_timestamp,
+    bucket_sql,
     elapsed_days,
     rfm_score_code,
     rfm_segment,
@@ -118,3 +121,73 @@ def segment_summary(scored: DataFrame) -> DataFrame:
     for c in ("recency", "frequency", "monetary"):
         aggs += [F.avg(c).alias(f"{c}_mean"), F.count(c).alias(f"{c}_count")]
     return scored.groupBy("segment").agg(*aggs)
+
+
+# Reference SQL (DuckDB). Whole days are the floor of the microsecond gap.
+RFM_METRICS_SQL = f"""
+SELECT customer_id,
+       CAST(floor((epoch_us(TIMESTAMP '{DEFAULT_AS_OF}') - epoch_us(max(invoice_date))) / 86400000000.0) AS BIGINT) AS recency,
+       count(DISTINCT invoice) AS frequency,
+       CAST(sum(quantity * price) AS DOUBLE) AS monetary
+FROM invoice_lines WHERE {CLEAN_LINES_WHERE_SQL}
+GROUP BY customer_id
+"""
+
+
+def _scores_sql(metrics: str) -> str:
+    return f"""
+WITH kept AS (SELECT customer_id, recency, frequency, monetary FROM ({metrics}) WHERE monetary > 0),
+ranked AS (
+  SELECT *, count(*) OVER () AS n,
+         rank() OVER (ORDER BY recency) AS kr,
+         row_number() OVER (ORDER BY frequency, customer_id) AS kf,
+         rank() OVER (ORDER BY monetary) AS km
+  FROM kept
+),
+scored AS (
+  SELECT customer_id, recency, frequency, monetary,
+         6 - {bucket_sql('kr', 'n', 5)} AS r,
+         {bucket_sql('kf', 'n', 5)} AS f,
+         {bucket_sql('km', 'n', 5)} AS m
+  FROM ranked
+)
+SELECT customer_id, recency, frequency, monetary,
+       CAST(r AS INTEGER) AS recency_score, f AS frequency_score, m AS monetary_score,
+       CAST(r AS VARCHAR) || CAST(f AS VARCHAR) AS rfm_score,
+       {SEGMENT_CASE_SQL} AS segment
+FROM scored
+"""
+
+
+RFM_SCORES_SQL = _scores_sql(RFM_METRICS_SQL)
+RFM_SEGMENTS_SQL = f"SELECT customer_id, recency, frequency, monetary, segment FROM ({RFM_SCORES_SQL})"
+RFM_SCORES_FROM_METRICS_SQL = _scores_sql("SELECT * FROM rfm_metrics")
+POSITIVE_SPENDERS_SQL = "SELECT * FROM rfm_metrics WHERE monetary > 0"
+FREQUENCY_RANK_SQL = """
+SELECT customer_id, frequency, row_number() OVER (ORDER BY frequency, customer_id) AS frequency_rank
+FROM rfm_metrics
+"""
+RECENCY_SCORE_SQL = f"SELECT customer_id, recency, recency_score FROM ({RFM_SCORES_FROM_METRICS_SQL})"
+FREQUENCY_SCORE_SQL = f"SELECT customer_id, frequency, frequency_score FROM ({RFM_SCORES_FROM_METRICS_SQL})"
+MONETARY_SCORE_SQL = f"SELECT customer_id, monetary, monetary_score FROM ({RFM_SCORES_FROM_METRICS_SQL})"
+CUSTOMERS_BY_SCORE_SQL = f"""
+SELECT customer_id, recency, frequency, monetary, rfm_score
+FROM ({RFM_SCORES_FROM_METRICS_SQL}) WHERE rfm_score = '55'
+"""
+CUSTOMERS_BY_SEGMENT_SQL = f"""
+SELECT customer_id, recency, frequency, monetary, segment
+FROM ({RFM_SCORES_FROM_METRICS_SQL}) WHERE segment = 'need_attention'
+"""
+SEGMENT_CUSTOMER_IDS_SQL = f"""
+SELECT customer_id AS new_customer_id FROM ({RFM_SCORES_FROM_METRICS_SQL}) WHERE segment = 'new_customers'
+"""
+RFM_SEGMENT_SUMMARY_SQL = f"""
+SELECT segment,
+       avg(recency) AS recency_mean, count(recency) AS recency_count,
+       avg(frequency) AS frequency_mean, count(frequency) AS frequency_count,
+       avg(monetary) AS monetary_mean, count(monetary) AS monetary_count
+FROM ({RFM_SCORES_FROM_METRICS_SQL}) GROUP BY segment
+"""
+SEGMENT_CAMPAIGN_EXPORT_SQL = f"""
+SELECT segment, customer_id AS new_customer_id FROM ({RFM_SCORES_SQL})
+"""
