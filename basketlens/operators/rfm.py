@@ -62,7 +62,7 @@ def positive_spenders(metrics: DataFrame) -> DataFrame:
     return metrics.where(F.col("monetary") > 0)
 
 
-def score_rfm(metrics: DataFrame, block_rows: int | None = None) -> DataFrame:
+def score_rfm(metrics: DataFrame, block_rows: int | None = None, keep: tuple = ()) -> DataFrame:
     """Scores and segment of every customer with positive spend.
 
     * ``recency_score``: 6 minus the rank quintile of recency, so the most
@@ -73,9 +73,10 @@ def score_rfm(metrics: DataFrame, block_rows: int | None = None) -> DataFrame:
     * ``rfm_score`` and ``segment`` from the recency and frequency scores.
 
     Exact at any size: the two rank quintiles become four cut values each,
-    and the position quintile uses blocked global positions.
+    and the position quintile uses blocked global positions. Columns named
+    in ``keep`` pass through after the segment.
     """
-    kept = materialize(positive_spenders(metrics).select(*RFM_COLUMNS))
+    kept = materialize(positive_spenders(metrics).select(*RFM_COLUMNS, *keep))
     n = kept.count()
     recency_cuts = rank_bucket_thresholds(kept, "recency", 5, n, block_rows)
     monetary_cuts = rank_bucket_thresholds(kept, "monetary", 5, n, block_rows)
@@ -92,6 +93,7 @@ def score_rfm(metrics: DataFrame, block_rows: int | None = None) -> DataFrame:
         "monetary_score",
         rfm_score_code(F.col("recency_score"), F.col("frequency_score")).alias("rfm_score"),
         rfm_segment(F.col("recency_score"), F.col("frequency_score")).alias("segment"),
+        *keep,
     )
 
 

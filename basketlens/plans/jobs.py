@@ -427,3 +427,22 @@ def rfm_segment_summary_from_lines_job(spark, tables_dir):
     """Customers, mean recency, frequency and spend per RFM segment, from raw
     invoice lines: the flagship question of the library."""
     return rfm.segment_summary(rfm_scores_pipeline(_lines(spark, tables_dir)))
+
+
+# --------------------------------------------------------------------------
+# Daily merges
+
+
+def customer_totals_upsert_job(spark, tables_dir):
+    """Merge every load day of the lines into the customer totals ledger."""
+    from basketlens.plans.upserts import customer_totals_upsert
+
+    return customer_totals_upsert(_lines(spark, tables_dir), new_output_path(spark, "customer_totals_ledger"))
+
+
+def rfm_segment_upsert_job(spark, tables_dir):
+    """Merge every load day of the lines and re-score the segment table."""
+    from basketlens.plans.upserts import rfm_segment_upsert
+
+    table = rfm_segment_upsert(_lines(spark, tables_dir), new_output_path(spark, "rfm_segment_ledger"))
+    return io.write_job_table(spark, table, "rfm_segment_upsert")

@@ -1,0 +1,182 @@
+"""Incremental customer tables kept as a ledger of per-batch partials.
+
+Every batch of new lines (a streaming micro-batch or a day of loaded lines)
+is reduced to one row per (customer, invoice) and one row per invoice, and
+written into its own batch folder. Writing a batch replaces exactly its own
+folder, so re-running a batch changes nothing and a restarted stream neither
+loses nor repeats one. The current tables are aggregations over the ledger:
+
+* distinct invoices per customer are distinct (customer, invoice) keys, even
+  when an invoice's lines arrive in different batches;
+* sums add up over batches, latest dates are maxima.
+
+Per-batch work is proportional to the batch. Reading a current table is one
+aggregation over the ledger, which combines map-side; a deployment compacts
+old batch folders by rewriting their aggregate (see :func:`compact`).
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from basketlens.functions.columns import as_timestamp, elapsed_days, is_cancelled, is_complete
+
+PAIRS = "pairs"
+INVOICES = "invoices"
+
+
+def pair_partials(lines: DataFrame, batch_cols: list[str]) -> DataFrame:
+    """Complete, uncancelled lines reduced to one row per batch, customer and
+    invoice, with what both the RFM and the totals tables need."""
+    clean = lines.where(is_complete() & ~is_cancelled())
+    positive = F.col("quantity") > 0
+    spend = F.col("quantity").cast("double") * F.col("price")
+    return clean.groupBy(*batch_cols, "customer_id", "invoice").agg(
+        F.sum(spend).alias("spend"),
+        F.max("invoice_date").alias("last_date"),
+        F.max("loaded_at").alias("last_loaded"),
+        F.count_if(positive).alias("positive_lines"),
+        F.sum(F.when(positive, F.col("quantity"))).alias("positive_units"),
+        F.sum(F.when(positive, spend)).alias("positive_spend"),
+        F.max(F.when(positive, F.col("loaded_at"))).alias("positive_last_loaded"),
+    )
+
+
+def invoice_partials(lines: DataFrame, batch_cols: list[str]) -> DataFrame:
+    """Raw lines reduced to one row per batch and non-null invoice."""
+    price = F.col("price")
+    valid = F.col("quantity").isNotNull() & price.isNotNull() & ~F.isnan(price)
+    return (
+        lines.where(F.col("invoice").isNotNull())
+        .groupBy(*batch_cols, "invoice")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum(F.when(valid, F.col("quantity").cast("double") * price)).alias("spend"),
+            F.min("loaded_at").alias("first_loaded"),
+            F.max("loaded_at").alias("last_loaded"),
+        )
+    )
+
+
+def write_batch(df: DataFrame, ledger_dir: str, part: str, batch_col: str, batch_value) -> None:
+    """Replace one batch folder of a ledger part with ``df``."""
+    path = os.path.join(ledger_dir, part, f"{batch_col}={batch_value}")
+    df.drop(batch_col).write.mode("overwrite").parquet(path)
+
+
+def write_batches(df: DataFrame, ledger_dir: str, part: str, batch_col: str) -> None:
+    """Replace the folders of every batch present in ``df`` (other batches stay).
+
+    Rows are range-partitioned on the batch and the next column first, so each
+    task writes a few adjacent batch folders and a large batch still spreads
+    over several tasks.
+    """
+    second = [c for c in df.columns if c != batch_col][:1]
+    (
+        df.repartitionByRange(F.col(batch_col), *[F.col(c) for c in second])
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(batch_col)
+        .parquet(os.path.join(ledger_dir, part))
+    )
+
+
+def _read(spark: SparkSession, ledger_dir: str, part: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(ledger_dir, part))
+
+
+def _current_pairs(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    return (
+        _read(spark, ledger_dir, PAIRS)
+        .groupBy("customer_id", "invoice")
+        .agg(
+            F.sum("spend").alias("spend"),
+            F.max("last_date").alias("last_date"),
+            F.max("last_loaded").alias("last_loaded"),
+            F.sum("positive_lines").alias("positive_lines"),
+            F.sum("positive_units").alias("positive_units"),
+            F.sum("positive_spend").alias("positive_spend"),
+            F.max("positive_last_loaded").alias("positive_last_loaded"),
+        )
+    )
+
+
+def current_customer_totals(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Per customer with a line of positive quantity: distinct invoices,
+    units, spend and the latest load time of those lines."""
+    return (
+        _current_pairs(spark, ledger_dir)
+        .where(F.col("positive_lines") > 0)
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("total_transaction"),
+            F.sum("positive_units").cast("long").alias("total_unit"),
+            F.sum("positive_spend").cast("double").alias("total_price"),
+            F.max("positive_last_loaded").alias("last_loaded"),
+        )
+    )
+
+
+def current_rfm_metrics(spark: SparkSession, ledger_dir: str, as_of) -> DataFrame:
+    """Per customer with a complete, uncancelled line: last purchase, whole
+    days from it to ``as_of``, distinct invoices, net spend and the latest
+    load time of its lines."""
+    per_customer = (
+        _current_pairs(spark, ledger_dir)
+        .groupBy("customer_id")
+        .agg(
+            F.max("last_date").alias("last_purchase"),
+            F.count(F.lit(1)).alias("frequency"),
+            F.sum("spend").cast("double").alias("monetary"),
+            F.max("last_loaded").alias("changed_at"),
+        )
+    )
+    return per_customer.select(
+        "customer_id",
+        "last_purchase",
+        elapsed_days(F.col("last_purchase"), as_timestamp(as_of)).alias("recency"),
+        "frequency",
+        "monetary",
+        "changed_at",
+    )
+
+
+def current_invoice_totals(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Per invoice over all its raw lines: lines, value (0 when no line has
+    quantity and price), first and last load time."""
+    return (
+        _read(spark, ledger_dir, INVOICES)
+        .groupBy("invoice")
+        .agg(
+            F.sum("lines").cast("long").alias("lines"),
+            F.coalesce(F.sum("spend"), F.lit(0.0)).alias("total_price"),
+            F.min("first_loaded").alias("first_loaded"),
+            F.max("last_loaded").alias("last_loaded"),
+        )
+    )
+
+
+def compact(spark: SparkSession, ledger_dir: str, part: str, batch_col: str, up_to, out_dir: str) -> DataFrame:
+    """Aggregate the batches ``<= up_to`` of a ledger part into one folder
+    under ``out_dir`` (a new location; the caller swaps it in). Keeps reads
+    of the current tables short on long-running ledgers."""
+    rows = _read(spark, ledger_dir, part).where(F.col(batch_col) <= F.lit(up_to))
+    keys = ["customer_id", "invoice"] if part == PAIRS else ["invoice"]
+    if part == PAIRS:
+        merged = rows.groupBy(*keys).agg(
+            F.sum("spend").alias("spend"), F.max("last_date").alias("last_date"),
+            F.max("last_loaded").alias("last_loaded"), F.sum("positive_lines").alias("positive_lines"),
+            F.sum("positive_units").alias("positive_units"), F.sum("positive_spend").alias("positive_spend"),
+            F.max("positive_last_loaded").alias("positive_last_loaded"),
+        )
+    else:
+        merged = rows.groupBy(*keys).agg(
+            F.sum("lines").alias("lines"), F.sum("spend").alias("spend"),
+            F.min("first_loaded").alias("first_loaded"), F.max("last_loaded").alias("last_loaded"),
+        )
+    path = os.path.join(out_dir, part, f"{batch_col}={up_to}")
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
