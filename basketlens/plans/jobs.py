@@ -446,3 +446,18 @@ def rfm_segment_upsert_job(spark, tables_dir):
 
     table = rfm_segment_upsert(_lines(spark, tables_dir), new_output_path(spark, "rfm_segment_ledger"))
     return io.write_job_table(spark, table, "rfm_segment_upsert")
+
+
+# --------------------------------------------------------------------------
+# Workbooks
+
+
+def workbook_ingest_job(spark, tables_dir):
+    """Type raw sheet rows into invoice lines; unreadable rows go to a
+    quarantine table with their position and reason."""
+    from basketlens.sources.workbook import type_sheet_rows
+
+    rows = spark.read.parquet(io.table_path(tables_dir, "sheet_rows"))
+    lines, quarantine = type_sheet_rows(rows)
+    io.write_job_table(spark, quarantine, "workbook_quarantine")
+    return io.write_job_table(spark, lines, "workbook_lines")
