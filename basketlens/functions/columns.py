@@ -60,12 +60,27 @@ def line_total() -> Column:
     return (F.col("quantity").cast("double") * F.col("price")).alias("total_price")
 
 
+def _micros_of_day(ts: Column) -> Column:
+    seconds = F.date_part(F.lit("SECOND"), ts)  # seconds with their fraction
+    whole = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * 1_000_000
+    return whole + (seconds * 1_000_000).cast("long")
+
+
+def elapsed_micros(start, end) -> Column:
+    """Microseconds from ``start`` to ``end`` (``timestamp_ntz``), from the
+    calendar dates and times of day, so no time zone or clock change enters."""
+    start = as_timestamp(start) if not isinstance(start, Column) else start
+    end = as_timestamp(end) if not isinstance(end, Column) else end
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("long")
+    return days * MICROS_PER_DAY + _micros_of_day(end) - _micros_of_day(start)
+
+
 def elapsed_days(start, end) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, rounded down.
 
     Negative spans round down too, so one minute after gives -1.
     """
-    micros = F.timestamp_diff("MICROSECOND", start, end)
+    micros = elapsed_micros(start, end)
     return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("long")
 
 

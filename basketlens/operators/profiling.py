@@ -13,6 +13,7 @@ from basketlens.functions.columns import (
     CLEAN_LINES_WHERE_SQL,
     LINE_VALUE_COLUMNS,
     MICROS_PER_DAY,
+    elapsed_micros,
     is_cancelled,
     nan_sql,
     is_complete,
@@ -208,7 +209,7 @@ def line_quality_report(lines: DataFrame) -> DataFrame:
     """
     price = F.col("price")
     cancelled = F.coalesce(is_cancelled(), F.lit(False))
-    late = F.timestamp_diff("MICROSECOND", F.col("invoice_date"), F.col("loaded_at")) > MICROS_PER_DAY
+    late = elapsed_micros(F.col("invoice_date"), F.col("loaded_at")) > MICROS_PER_DAY
     conditions = {
         "null_customer": F.col("customer_id").isNull(),
         "null_description": F.col("description").isNull(),

@@ -155,13 +155,11 @@ def value_histogram(df: DataFrame, column: str) -> DataFrame:
 
 
 def ranked_histogram(
-    df: DataFrame, column: str, block_rows: int | None = None
+    hist: DataFrame, column: str, block_rows: int | None = None
 ) -> DataFrame:
-    """Histogram of ``column`` with ``_before``: rows holding a smaller value.
-
-    The rank of a value, with ties sharing the lowest rank, is ``_before + 1``.
-    """
-    hist = value_histogram(df, column).persist()
+    """Add ``_before`` to a histogram of ``column`` (see :func:`value_histogram`):
+    rows holding a smaller value. The rank of a value, with ties sharing the
+    lowest rank, is ``_before + 1``."""
     return with_rows_before(hist, [column], weight="_count", block_rows=block_rows)
 
 
@@ -175,12 +173,16 @@ def rank_bucket_thresholds(
     """
     if n == 0:
         return [None] * (q - 1)
-    ranked = ranked_histogram(df, column, block_rows)
-    aggs = []
-    for b in range(2, q + 1):
-        k_b = first_position_of_bucket(b, n, q)
-        aggs.append(F.min(F.when(F.col("_before") + 1 >= k_b, F.col(column))).alias(f"t{b}"))
-    row = ranked.agg(*aggs).collect()[0]
+    hist = value_histogram(df, column).persist()
+    try:
+        ranked = ranked_histogram(hist, column, block_rows)
+        aggs = []
+        for b in range(2, q + 1):
+            k_b = first_position_of_bucket(b, n, q)
+            aggs.append(F.min(F.when(F.col("_before") + 1 >= k_b, F.col(column))).alias(f"t{b}"))
+        row = ranked.agg(*aggs).collect()[0]
+    finally:
+        hist.unpersist()
     return [row[f"t{b}"] for b in range(2, q + 1)]
 
 

@@ -72,3 +72,28 @@ def test_empty_input_keeps_schema(spark):
     assert scored.columns[:4] == ["customer_id", "recency", "frequency", "monetary"]
     valued = historical_value_pipeline(empty)
     assert valued.count() == 0 and "segment" in valued.columns
+
+
+def test_elapsed_days_rounds_down_and_ignores_time_zones(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from basketlens.functions.columns import elapsed_days
+
+    a, b = dt.datetime(2010, 12, 9, 20, 1), dt.datetime(2010, 12, 11, 0, 0)
+    df = spark.createDataFrame([(a, b)], "s timestamp_ntz, e timestamp_ntz")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = df.select(elapsed_days(F.col("s"), F.col("e")).alias("f"),
+                            elapsed_days(F.col("e"), F.col("s")).alias("r")).collect()[0]
+            assert (row["f"], row["r"]) == (1, -2)
+        # Across a clock change: 2024-03-10 00:30 to 2024-03-11 00:30 is one day.
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        dst = spark.createDataFrame([(dt.datetime(2024, 3, 10, 0, 30), dt.datetime(2024, 3, 11, 0, 30))],
+                                    "s timestamp_ntz, e timestamp_ntz")
+        assert dst.select(elapsed_days(F.col("s"), F.col("e"))).collect()[0][0] == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
