@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.columns import DAYS_PER_WEEK, as_timestamp
 from basketlens.operators import cleaning, forecast, historical, lifetime, rfm
 from basketlens.operators.models import fit_purchase_model, with_expected_purchases
+from basketlens.operators.snapshots import score_snapshots, snapshot_metrics
 from basketlens.session import materialize
 
 DEFAULT_AS_OF = rfm.DEFAULT_AS_OF
@@ -81,30 +82,26 @@ def segment_value_crosstab(lines: DataFrame, as_of=DEFAULT_AS_OF, profit: float
     )
 
 
-def _segments_before(lines: DataFrame, as_of) -> DataFrame:
-    """RFM segments as they stood at ``as_of``: only lines dated before it."""
-    earlier = lines.where(F.col("invoice_date") < as_timestamp(as_of))
-    return rfm.segments(rfm_scores_pipeline(earlier, as_of))
-
-
 def segment_migration(
     lines: DataFrame,
     first_as_of="2025-06-21 00:00:00",
     second_as_of="2025-12-21 00:00:00",
+    block_rows: int | None = None,
 ) -> DataFrame:
     """How many customers moved from each segment at the first date to each
-    segment at the second; a customer absent at one date has a null there."""
-    before = _segments_before(lines, first_as_of).select(
-        "customer_id", F.col("segment").alias("from_segment")
-    )
-    after = _segments_before(lines, second_as_of).select(
-        "customer_id", F.col("segment").alias("to_segment")
-    )
-    return (
-        before.join(after, "customer_id", "full_outer")
-        .groupBy("from_segment", "to_segment")
-        .agg(F.count(F.lit(1)).alias("customers"))
+    segment at the second; a customer absent at one date has a null there.
+
+    Both dates are scored in one grouped pass; each customer then has at most
+    two rows, pivoted by a grouping on the customer key."""
+    dates = [dt.datetime.fromisoformat(str(first_as_of)), dt.datetime.fromisoformat(str(second_as_of))]
+    order = sorted(dates)
+    from_idx, to_idx = order.index(dates[0]), order.index(dates[1])
+    scored = score_snapshots(snapshot_metrics(cleaning.rfm_lines(lines), order), block_rows)
+    per_customer = scored.groupBy("customer_id").agg(
+        F.max(F.when(F.col("snapshot") == from_idx, F.col("segment"))).alias("from_segment"),
+        F.max(F.when(F.col("snapshot") == to_idx, F.col("segment"))).alias("to_segment"),
     )
+    return per_customer.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
 
 
 def month_starts(first: str = "2024-02-01", last: str = "2026-01-01") -> list[dt.datetime]:
@@ -119,13 +116,25 @@ def month_starts(first: str = "2024-02-01", last: str = "2026-01-01") -> list[dt
     return out
 
 
-def monthly_segment_counts(lines: DataFrame, snapshots=None) -> DataFrame:
+def monthly_segment_counts(lines: DataFrame, snapshots=None, block_rows: int | None = None) -> DataFrame:
     """Segment sizes and spend at the start of every month, each snapshot
-    scored over the customers known at that date.
+    scored over the customers known at that date (lines dated before it).
 
-    The cleaned lines are written once and every snapshot reads them.
+    All snapshots are computed together: one pass tags lines with the first
+    snapshot they count for, and the rankings run within each snapshot.
     """
     snapshots = snapshots or month_starts()
+    metrics = snapshot_metrics(cleaning.rfm_lines(lines), snapshots)
+    scored = score_snapshots(metrics, block_rows)
+    return scored.groupBy("as_of", "segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("monetary").alias("monetary")
+    )
+
+
+def monthly_segment_counts_by_snapshot(lines: DataFrame, snapshots=None) -> DataFrame:
+    """The same counts computed one snapshot at a time with the single-date
+    RFM job; slower, kept as an independent check of the grouped version."""
+    snapshots = snapshots or month_starts()
     clean = materialize(cleaning.rfm_lines(lines))
     parts = []
     for d in snapshots:
