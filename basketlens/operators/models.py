@@ -371,6 +371,15 @@ def _minimise(evaluate, phi0: list[float], gtol: float, max_iter: int, what: str
     raise ModelFitError(f"{what} fit did not converge in {max_iter} steps; gradient {g}")
 
 
+def _spread(frame: DataFrame) -> DataFrame:
+    """The fit table over at least as many partitions as the cluster has
+    cores, since every pass of a fit reads all of it."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < cores:
+        frame = frame.repartition(cores)
+    return frame.persist()
+
+
 def _trial_param(name: str) -> Column:
     return F.col(f"trial.{name}")
 
@@ -403,11 +412,11 @@ def fit_purchase_model(
     if scale <= 0:
         raise ModelFitError("purchase model: every customer has age 0")
     names = ("r", "al", "a", "b")
-    frame = summary.select(
+    frame = _spread(summary.select(
         F.col("frequency").cast("double").alias("x"),
         (F.col("recency") / scale).alias("tx"),
         (F.col("T") / scale).alias("T"),
-    ).persist()
+    ))
 
     # Per-customer terms: the log of the two-branch likelihood and its
     # derivatives, with the parameters read from the trial struct.
@@ -500,12 +509,12 @@ def fit_spend_model(
         )
     n = int(check["n"])
     names = ("p", "q", "v")
-    frame = summary.select(
+    frame = _spread(summary.select(
         F.col("frequency").cast("double").alias("x"),
         F.col("monetary").alias("m"),
         F.log("monetary").alias("lm"),
         F.log(F.col("frequency").cast("double")).alias("lx"),
-    ).persist()
+    ))
     p, q, v = (_trial_param(n_) for n_ in names)
     x, m, lm, lx = F.col("x"), F.col("m"), F.col("lm"), F.col("lx")
     lv = F.log(x * m + v)

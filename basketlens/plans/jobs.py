@@ -455,9 +455,9 @@ def rfm_segment_upsert_job(spark, tables_dir):
 def workbook_ingest_job(spark, tables_dir):
     """Type raw sheet rows into invoice lines; unreadable rows go to a
     quarantine table with their position and reason."""
-    from basketlens.sources.workbook import type_sheet_rows
+    from basketlens.sources.workbook import mark_sheet_rows, split_marked
 
     rows = spark.read.parquet(io.table_path(tables_dir, "sheet_rows"))
-    lines, quarantine = type_sheet_rows(rows)
+    lines, quarantine = split_marked(materialize(mark_sheet_rows(rows)))
     io.write_job_table(spark, quarantine, "workbook_quarantine")
     return io.write_job_table(spark, lines, "workbook_lines")

@@ -98,7 +98,14 @@ def parse_invoice_date(c: Column) -> Column:
 
 
 def type_sheet_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed invoice lines and the quarantined rows of raw sheet rows.
+    """Typed invoice lines and the quarantined rows of raw sheet rows
+    (:func:`mark_sheet_rows` then :func:`split_marked`)."""
+    return split_marked(mark_sheet_rows(rows))
+
+
+def mark_sheet_rows(rows: DataFrame) -> DataFrame:
+    """Raw sheet rows with typed columns, their cleaned cells and ``reason``:
+    null for a good row, else why the row is set aside.
 
     Rows whose eight cells are all empty are skipped. A row is quarantined
     when its invoice cell is a header or total label, or when a present
@@ -134,7 +141,12 @@ def type_sheet_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(cust.isNotNull() & F.col("customer_id").isNull(), F.lit("unreadable customer"))
         .when(date.isNotNull() & F.col("invoice_date").isNull(), F.lit("unreadable date"))
     )
-    marked = typed.withColumn("reason", reason)
+    return typed.withColumn("reason", reason)
+
+
+def split_marked(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed invoice lines (good rows) and quarantine rows (position, reason
+    and the cells as read) of :func:`mark_sheet_rows`."""
     lines = marked.where(F.col("reason").isNull()).select(
         *POSITION_COLUMNS, "invoice", "stock_code", "description", "quantity",
         "invoice_date", "price", "customer_id", "country",
