@@ -1,6 +1,6 @@
 """Special functions as Spark column expressions and plain Python floats.
 
-Spark SQL has no log-gamma or digamma function. Both are written here with the
+Spark SQL has no log-gamma, digamma or trigamma function. They are written here with the
 recurrence ``f(z) = f(z + s) - (shift terms)`` followed by the asymptotic
 Stirling series, which is accurate to about 1e-14 once ``z + s >= 10``. They
 are ordinary arithmetic, so they run inside generated code.
@@ -19,6 +19,9 @@ _HALF_LOG_2PI = 0.5 * math.log(2.0 * math.pi)
 _LGAMMA_COEFS = (1 / 12, -1 / 360, 1 / 1260, -1 / 1680, 1 / 1188, -691 / 360360)
 # Asymptotic series coefficients of 1/w^2, 1/w^4, ..., 1/w^12 for digamma.
 _DIGAMMA_COEFS = (-1 / 12, 1 / 120, -1 / 252, 1 / 240, -1 / 132, 691 / 32760)
+# Bernoulli numbers B2, B4, ..., B14: trigamma's series coefficients of
+# 1/w^3, 1/w^5, ..., 1/w^15.
+_TRIGAMMA_COEFS = (1 / 6, -1 / 30, 1 / 42, -1 / 30, 5 / 66, -691 / 2730, 7 / 6)
 
 
 def _as_col(z) -> Column:
@@ -57,6 +60,36 @@ def digamma(z) -> Column:
     return asym - shift
 
 
+def trigamma(z) -> Column:
+    """ψ'(z), the derivative of digamma, for z > 0."""
+    z = _as_col(z)
+    w = z + _SHIFT
+    inv = 1.0 / w
+    inv2 = inv * inv
+    series = F.lit(0.0)
+    for c in reversed(_TRIGAMMA_COEFS):
+        series = series * inv2 + c
+    asym = inv + 0.5 * inv2 + series * inv2 * inv
+    shift = 1.0 / (z * z)
+    for k in range(1, _SHIFT):
+        shift = shift + 1.0 / ((z + k) * (z + k))
+    return asym + shift
+
+
+def py_trigamma(z: float) -> float:
+    """ψ'(z) for a Python float z > 0."""
+    shift = 0.0
+    while z < _SHIFT:
+        shift += 1.0 / (z * z)
+        z += 1.0
+    inv = 1.0 / z
+    inv2 = inv * inv
+    series = 0.0
+    for c in reversed(_TRIGAMMA_COEFS):
+        series = series * inv2 + c
+    return inv + 0.5 * inv2 + series * inv2 * inv + shift
+
+
 def py_digamma(z: float) -> float:
     """ψ(z) for a Python float z > 0."""
     shift = 0.0

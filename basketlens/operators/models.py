@@ -1,8 +1,8 @@
 """Purchase (BG/NBD) and spend (gamma-gamma) models on Spark.
 
-Scoring is column arithmetic. Fitting is a quasi-Newton (BFGS) search over
-the logarithms of the parameters in which every step is **one** Spark
-aggregation: the objective and its gradient are summed over customers for a
+Scoring is column arithmetic. Fitting is a Newton search over the logarithms
+of the parameters in which every step is **one** Spark aggregation: the
+objective, its gradient and its Hessian are summed over customers for a
 handful of trial step lengths at once, and only those few sums reach the
 driver. Customer rows never leave the executors.
 
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import WEEKS_PER_MONTH
-from basketlens.functions.special import digamma, log_gamma, py_digamma
+from basketlens.functions.special import digamma, log_gamma, py_digamma, py_trigamma, trigamma
 
 class ModelFitError(RuntimeError):
     """Raised when a model cannot be fitted to the given customers."""
@@ -228,19 +228,36 @@ def _trial_rows(frame: DataFrame, thetas: list[list[float]], names: tuple[str, .
     same compiled code. Passes always carry ``TRIALS_PER_PASS`` trials.
     """
     padded = list(thetas) + [thetas[-1]] * (TRIALS_PER_PASS - len(thetas))
-    trials = F.array(
-        *[
-            F.struct(F.lit(k).alias("k"), *[F.lit(float(v)).alias(n) for n, v in zip(names, th)])
+    if all(math.isfinite(v) for th in padded for v in th):
+        # One SQL expression is built with a single call, where column
+        # functions would need one call per literal.
+        trials = F.expr("array({})".format(", ".join(
+            "named_struct('k', {}, {})".format(
+                k, ", ".join(f"'{n}', {float(v):.17e}D" for n, v in zip(names, th))
+            )
             for k, th in enumerate(padded)
-        ]
-    )
+        )))
+    else:
+        trials = F.array(
+            *[
+                F.struct(F.lit(k).alias("k"), *[F.lit(float(v)).alias(n) for n, v in zip(names, th)])
+                for k, th in enumerate(padded)
+            ]
+        )
     return frame.select("*", F.explode(trials).alias("trial"))
 
 
-def _trial_sums(frame: DataFrame, thetas, names, sums: dict[str, Column]) -> list[dict]:
-    """Sum each expression per trial; one small row per trial."""
+def _trial_sums(frame: DataFrame, thetas, names, sums: dict[str, Column], terms=()) -> list[dict]:
+    """Sum each expression per trial; one small row per trial.
+
+    ``terms`` is a sequence of ``{name: column}`` steps computed per row
+    before the sums, so that a term several sums share is evaluated once.
+    """
+    rows = _trial_rows(frame, thetas, names)
+    for step in terms:
+        rows = rows.select("*", *[c.alias(n) for n, c in step.items()])
     rows = (
-        _trial_rows(frame, thetas, names)
+        rows
         .groupBy(F.col("trial.k").alias("k"))
         .agg(*[F.sum(c).alias(n) for n, c in sums.items()])
         .collect()
@@ -284,93 +301,125 @@ class _CountHistogram:
 
 # Largest |log parameter| a fit may reach before it is declared divergent.
 MAX_LOG_PARAM = 25.0
-WOLFE_C1 = 1e-4
-WOLFE_C2 = 0.9
+ARMIJO_C1 = 1e-4
+# Longest Newton step in log-parameter space; longer steps keep their direction.
+MAX_STEP = 4.0
+# Step lengths tried in one pass, as fractions of the Newton step.
+STEP_FRACTIONS = (1.0, 0.5, 0.25, 0.1, 0.03, 0.01)
+
+
+def _cholesky(m: list[list[float]]):
+    """Lower-triangular factor of a small symmetric matrix, or None when it is
+    not positive definite."""
+    n = len(m)
+    low = [[0.0] * n for _ in range(n)]
+    for i in range(n):
+        for j in range(i + 1):
+            acc = m[i][j] - sum(low[i][k] * low[j][k] for k in range(j))
+            if i == j:
+                if not acc > 0:
+                    return None
+                low[i][i] = math.sqrt(acc)
+            else:
+                low[i][j] = acc / low[j][j]
+    return low
+
+
+def _newton_direction(g: list[float], hess: list[list[float]]) -> list[float]:
+    """Solve ``(H + tau I) d = -g`` with the smallest ``tau >= 0`` from a
+    doubling sequence that makes the matrix positive definite."""
+    n = len(g)
+    if not all(math.isfinite(v) for row in hess for v in row):
+        return [-gi for gi in g]
+    diag_min = min(hess[i][i] for i in range(n))
+    tau = 0.0 if diag_min > 0 else -diag_min + 1e-3
+    scale = max(1e-3, max(abs(hess[i][i]) for i in range(n)))
+    for _ in range(80):
+        low = _cholesky([[hess[i][j] + (tau if i == j else 0.0) for j in range(n)] for i in range(n)])
+        if low is not None:
+            y = [0.0] * n
+            for i in range(n):
+                y[i] = (-g[i] - sum(low[i][k] * y[k] for k in range(i))) / low[i][i]
+            d = [0.0] * n
+            for i in reversed(range(n)):
+                d[i] = (y[i] - sum(low[k][i] * d[k] for k in range(i + 1, n))) / low[i][i]
+            return d
+        tau = max(2.0 * tau, 1e-3 * scale)
+    return [-gi for gi in g]
 
 
 def _minimise(evaluate, phi0: list[float], gtol: float, max_iter: int, what: str):
-    """BFGS over ``phi`` where ``evaluate(points)`` returns ``[(f, grad)]`` for
-    several points in one distributed pass.
-
-    Follows the textbook BFGS path: identity start, first step of length
-    about 1 along the steepest descent, later initial steps from the last
-    decrease, and steps accepted on the strong Wolfe conditions. Each pass
-    evaluates a small bracket of step lengths around the initial one, so the
-    line search rarely needs a second pass.
+    """Newton's method over ``phi`` where ``evaluate(points)`` returns
+    ``[(f, grad, hessian)]`` for several points in one distributed pass.
+
+    Each pass tries several fractions of the (modified) Newton step and keeps
+    the longest one that decreases the objective enough (Armijo); the Hessian
+    at the kept point comes with it, so an iteration costs one pass. Near the
+    minimum the full step is taken and convergence is quadratic.
     """
     n = len(phi0)
     phi = list(phi0)
-    (f, g), = evaluate([phi])
+    (f, g, hess), = evaluate([phi])
     if not math.isfinite(f):
         raise ModelFitError(f"{what}: objective is not finite at the start")
-    eye = [[1.0 if i == j else 0.0 for j in range(n)] for i in range(n)]
-    H = [row[:] for row in eye]
-    f_prev = f + math.sqrt(sum(gi * gi for gi in g)) / 2.0
     for it in range(1, max_iter + 1):
         if max(abs(x) for x in g) < gtol:
             return phi, f, it
-        d = [-sum(H[i][j] * g[j] for j in range(n)) for i in range(n)]
+        d = _newton_direction(g, hess)
         slope = sum(gi * di for gi, di in zip(g, d))
         if not slope < 0:
-            H = [row[:] for row in eye]
             d = [-gi for gi in g]
             slope = -sum(gi * gi for gi in g)
-        step0 = min(1.0, 1.01 * 2.0 * (f - f_prev) / slope) if f_prev > f else 1.0
-        if not step0 > 0:
-            step0 = 1.0
+        longest = max(abs(di) for di in d)
+        if longest > MAX_STEP:
+            d = [di * MAX_STEP / longest for di in d]
+            slope *= MAX_STEP / longest
         accepted = None
-        for shrink in (1.0, 1e-2, 1e-4):
-            steps = [step0 * shrink * m for m in (1.0, 2.0, 4.0, 0.5, 0.25, 0.1)]
+        for shrink in (1.0, 1e-3, 1e-6):
+            steps = [shrink * m for m in STEP_FRACTIONS]
             points = [[p + st * di for p, di in zip(phi, d)] for st in steps]
-            results = evaluate(points)
-            armijo = []
-            for st, pt, (fs, gs) in zip(steps, points, results):
+            for st, pt, (fs, gs, hs) in zip(steps, points, evaluate(points)):
                 if not (math.isfinite(fs) and all(math.isfinite(x) for x in gs)):
                     continue
-                if fs <= f + WOLFE_C1 * st * slope:
-                    armijo.append((st, pt, fs, gs))
-            wolfe = [
-                c for c in armijo
-                if abs(sum(gi * di for gi, di in zip(c[3], d))) <= WOLFE_C2 * abs(slope)
-            ]
-            if wolfe:
-                # The step nearest the initial one, as a bracketing search
-                # starting there would find first.
-                accepted = min(wolfe, key=lambda c: abs(math.log(c[0] / (step0 * shrink))))
-            elif armijo:
-                accepted = max(armijo, key=lambda c: c[0])
+                if fs <= f + ARMIJO_C1 * st * slope:
+                    accepted = (pt, fs, gs, hs)
+                    break
             if accepted is not None:
                 break
         if accepted is None:
             if max(abs(x) for x in g) < max(gtol, 1e-6):
                 return phi, f, it
             raise ModelFitError(f"{what}: line search failed with gradient {g}")
-        _, new_phi, new_f, new_g = accepted
+        new_phi, f, g, hess = accepted
         if max(abs(p) for p in new_phi) > MAX_LOG_PARAM:
             raise ModelFitError(
                 f"{what}: the likelihood has no interior maximum on this data; parameters "
                 f"diverge to {[math.exp(p) for p in new_phi]}"
             )
-        s_vec = [a - b for a, b in zip(new_phi, phi)]
-        y_vec = [a - b for a, b in zip(new_g, g)]
-        sy = sum(a * b for a, b in zip(s_vec, y_vec))
-        if sy > 1e-300:
-            Hy = [sum(H[i][j] * y_vec[j] for j in range(n)) for i in range(n)]
-            yHy = sum(y_vec[i] * Hy[i] for i in range(n))
-            H = [
-                [
-                    H[i][j]
-                    + (sy + yHy) * s_vec[i] * s_vec[j] / (sy * sy)
-                    - (Hy[i] * s_vec[j] + s_vec[i] * Hy[j]) / sy
-                    for j in range(n)
-                ]
-                for i in range(n)
-            ]
-        f_prev = f
-        phi, f, g = new_phi, new_f, new_g
+        phi = new_phi
     raise ModelFitError(f"{what} fit did not converge in {max_iter} steps; gradient {g}")
 
 
+def _log_space(theta, grad_f, hess_f):
+    """Gradient and Hessian of ``f`` in ``phi = log(theta)`` from those in
+    ``theta``."""
+    n = len(theta)
+    g = [t * gi for t, gi in zip(theta, grad_f)]
+    h = [
+        [theta[i] * theta[j] * hess_f[i][j] + (g[i] if i == j else 0.0) for j in range(n)]
+        for i in range(n)
+    ]
+    return g, h
+
+
+def _matrix(tot: dict, names: tuple[str, ...]) -> list[list[float]]:
+    """Symmetric matrix from sums named ``h_<row>_<col>`` (either order)."""
+    return [
+        [tot.get(f"h_{ri}_{cj}", tot.get(f"h_{cj}_{ri}", 0.0)) for cj in names]
+        for ri in names
+    ]
+
+
 def _spread(frame: DataFrame) -> DataFrame:
     """The fit table over at least as many partitions as the cluster has
     cores, since every pass of a fit reads all of it."""
@@ -422,20 +471,59 @@ def fit_purchase_model(
     # derivatives, with the parameters read from the trial struct.
     r, al, a, b = (_trial_param(n_) for n_ in names)
     x, tx, T = F.col("x"), F.col("tx"), F.col("T")
-    l1 = -(x + r) * F.log(al + T)
-    l2 = F.log(a) - F.log(b + x - 1.0) - (x + r) * F.log(al + tx)
     has_repeat = x > 0
-    top = F.when(has_repeat, F.greatest(l1, l2)).otherwise(l1)
-    lse = top + F.log(F.exp(l1 - top) + F.when(has_repeat, F.exp(l2 - top)).otherwise(0.0))
-    w1 = F.exp(l1 - lse)
-    w2 = F.when(has_repeat, F.exp(l2 - lse)).otherwise(0.0)
+    c = F.col
+    # Per-row terms, each computed once: the two likelihood branches l1, l2,
+    # their log-sum-exp, the branch weights w1, w2, and the differences of
+    # the branch derivatives. The Hessian of log(e^l1 + e^l2) is
+    # w1 H1 + w2 H2 + w1 w2 (d1 - d2)(d1 - d2)'.
+    terms = (
+        {
+            "xr": x + r,
+            "lat": F.log(al + T),
+            "latx": F.log(al + tx),
+            "inv_t": 1.0 / (al + T),
+            "inv_tx": 1.0 / (al + tx),
+            "inv_bx": F.when(has_repeat, 1.0 / (b + x - 1.0)).otherwise(0.0),
+        },
+        {
+            "l1": -c("xr") * c("lat"),
+            "l2": F.when(has_repeat, F.log(a) - F.log(b + x - 1.0) - c("xr") * c("latx")),
+        },
+        {"top": F.when(has_repeat, F.greatest(c("l1"), c("l2"))).otherwise(c("l1"))},
+        {
+            "lse": c("top") + F.log(
+                F.exp(c("l1") - c("top")) + F.when(has_repeat, F.exp(c("l2") - c("top"))).otherwise(0.0)
+            )
+        },
+        {
+            "w1": F.exp(c("l1") - c("lse")),
+            "w2": F.when(has_repeat, F.exp(c("l2") - c("lse"))).otherwise(0.0),
+        },
+        {
+            "w12": c("w1") * c("w2"),
+            "d_r": c("latx") - c("lat"),
+            "d_al": c("xr") * (c("inv_tx") - c("inv_t")),
+        },
+    )
+    w1, w2, w12, inv_t, inv_tx, inv_bx = (c(k) for k in ("w1", "w2", "w12", "inv_t", "inv_tx", "inv_bx"))
+    diff = {"r": c("d_r"), "al": c("d_al"), "a": -1.0 / a, "b": inv_bx}
     customer_sums = {
-        "ll": lse,
-        "dr": -w1 * F.log(al + T) - w2 * F.log(al + tx),
-        "dal": -(x + r) * (w1 / (al + T) + w2 / (al + tx)),
+        "ll": c("lse"),
+        "dr": -w1 * c("lat") - w2 * c("latx"),
+        "dal": -c("xr") * (w1 * inv_t + w2 * inv_tx),
         "da": w2 / a,
-        "db": -w2 / (b + x - 1.0),
+        "db": -w2 * inv_bx,
+        "h_al_al": c("xr") * (w1 * inv_t * inv_t + w2 * inv_tx * inv_tx) + w12 * diff["al"] ** 2,
+        "h_r_al": -(w1 * inv_t + w2 * inv_tx) + w12 * diff["r"] * diff["al"],
+        "h_a_a": -w2 / (a * a) + w12 * diff["a"] ** 2,
+        "h_b_b": w2 * inv_bx * inv_bx + w12 * diff["b"] ** 2,
     }
+    for i, ni in enumerate(names):
+        for nj in names[i:]:
+            key = f"h_{ni}_{nj}"
+            if key not in customer_sums:
+                customer_sums[key] = w12 * diff[ni] * diff[nj]
     wt = F.col("w")
     histogram = _CountHistogram(
         summary,
@@ -445,24 +533,35 @@ def fit_purchase_model(
             "dr": wt * digamma(x + r),
             "da": -wt * digamma(x + a + b),
             "db": wt * (digamma(x + b) - digamma(x + a + b)),
+            "h_r_r": wt * trigamma(x + r),
+            "h_a_a": -wt * trigamma(x + a + b),
+            "h_a_b": -wt * trigamma(x + a + b),
+            "h_b_b": wt * (trigamma(x + b) - trigamma(x + a + b)),
         },
     )
 
     def local_terms(xv, r_, al_, a_, b_):
+        tg_ab = py_trigamma(xv + a_ + b_)
         return {
             "ll": math.lgamma(xv + r_) + math.lgamma(xv + b_) - math.lgamma(xv + a_ + b_),
             "dr": py_digamma(xv + r_),
             "da": -py_digamma(xv + a_ + b_),
             "db": py_digamma(xv + b_) - py_digamma(xv + a_ + b_),
+            "h_r_r": py_trigamma(xv + r_),
+            "h_a_a": -tg_ab,
+            "h_a_b": -tg_ab,
+            "h_b_b": py_trigamma(xv + b_) - tg_ab,
         }
 
     def evaluate(points):
         thetas = [[math.exp(p) for p in pt] for pt in points]
-        cust = _trial_sums(frame, thetas, names, customer_sums)
+        cust = _trial_sums(frame, thetas, names, customer_sums, terms)
         hist = histogram.totals(thetas, local_terms)
         out = []
         for k, (r_, al_, a_, b_) in enumerate(thetas):
-            tot = {key: cust[k].get(key, 0.0) + hist[k].get(key, 0.0) for key in customer_sums}
+            tot = dict(cust[k])
+            for key, value in hist[k].items():
+                tot[key] = tot.get(key, 0.0) + value
             ll = tot["ll"] + n * (
                 -math.lgamma(r_) + math.lgamma(a_ + b_) - math.lgamma(b_) + r_ * math.log(al_)
             )
@@ -472,10 +571,22 @@ def fit_purchase_model(
                 tot["da"] + n * py_digamma(a_ + b_),
                 tot["db"] + n * (py_digamma(a_ + b_) - py_digamma(b_)),
             ]
+            tg_ab = py_trigamma(a_ + b_)
+            tot["h_r_r"] += -n * py_trigamma(r_)
+            tot["h_r_al"] += n / al_
+            tot["h_al_al"] += -n * r_ / (al_ * al_)
+            tot["h_a_a"] += n * tg_ab
+            tot["h_a_b"] += n * tg_ab
+            tot["h_b_b"] += n * (tg_ab - py_trigamma(b_))
             theta = (r_, al_, a_, b_)
             f = -ll / n + penalty * sum(t * t for t in theta)
-            g = [t * (-gi / n + 2.0 * penalty * t) for t, gi in zip(theta, grad)]
-            out.append((f, g))
+            grad_f = [-gi / n + 2.0 * penalty * t for t, gi in zip(theta, grad)]
+            hess_f = [
+                [-v / n + (2.0 * penalty if i == j else 0.0) for j, v in enumerate(row)]
+                for i, row in enumerate(_matrix(tot, names))
+            ]
+            g, h = _log_space(theta, grad_f, hess_f)
+            out.append((f, g, h))
         return out
 
     try:
@@ -517,13 +628,16 @@ def fit_spend_model(
     ))
     p, q, v = (_trial_param(n_) for n_ in names)
     x, m, lm, lx = F.col("x"), F.col("m"), F.col("lm"), F.col("lx")
-    lv = F.log(x * m + v)
-    px = x * p
+    terms = ({"lv": F.log(x * m + v), "inv_v": 1.0 / (x * m + v)},)
+    lv, inv_v, px = F.col("lv"), F.col("inv_v"), x * p
     customer_sums = {
         "ll": (px - 1.0) * lm + px * lx - (px + q) * lv,
         "dp": x * lm + x * lx - x * lv,
         "dq": -lv,
-        "dv": -(px + q) / (x * m + v),
+        "dv": -(px + q) * inv_v,
+        "h_p_v": -x * inv_v,
+        "h_q_v": -inv_v,
+        "h_v_v": (px + q) * inv_v * inv_v,
     }
     wt = F.col("w")
     histogram = _CountHistogram(
@@ -533,33 +647,50 @@ def fit_spend_model(
             "ll": wt * (log_gamma(px + q) - log_gamma(px)),
             "dp": wt * x * (digamma(px + q) - digamma(px)),
             "dq": wt * digamma(px + q),
+            "h_p_p": wt * x * x * (trigamma(px + q) - trigamma(px)),
+            "h_p_q": wt * x * trigamma(px + q),
+            "h_q_q": wt * trigamma(px + q),
         },
     )
 
     def local_terms(xv, p_, q_, v_):
+        tg = py_trigamma(xv * p_ + q_)
         return {
             "ll": math.lgamma(xv * p_ + q_) - math.lgamma(xv * p_),
             "dp": xv * (py_digamma(xv * p_ + q_) - py_digamma(xv * p_)),
             "dq": py_digamma(xv * p_ + q_),
+            "h_p_p": xv * xv * (tg - py_trigamma(xv * p_)),
+            "h_p_q": xv * tg,
+            "h_q_q": tg,
         }
 
     def evaluate(points):
         thetas = [[math.exp(t) for t in pt] for pt in points]
-        cust = _trial_sums(frame, thetas, names, customer_sums)
+        cust = _trial_sums(frame, thetas, names, customer_sums, terms)
         hist = histogram.totals(thetas, local_terms)
         out = []
         for k, (p_, q_, v_) in enumerate(thetas):
-            tot = {key: cust[k].get(key, 0.0) + hist[k].get(key, 0.0) for key in customer_sums}
+            tot = dict(cust[k])
+            for key, value in hist[k].items():
+                tot[key] = tot.get(key, 0.0) + value
             ll = tot["ll"] + n * (-math.lgamma(q_) + q_ * math.log(v_))
             grad = [
                 tot["dp"],
                 tot["dq"] + n * (-py_digamma(q_) + math.log(v_)),
                 tot["dv"] + n * q_ / v_,
             ]
+            tot["h_q_q"] += -n * py_trigamma(q_)
+            tot["h_q_v"] += n / v_
+            tot["h_v_v"] += -n * q_ / (v_ * v_)
             theta = (p_, q_, v_)
             f = -ll / n + penalty * sum(t * t for t in theta)
-            g = [t * (-gi / n + 2.0 * penalty * t) for t, gi in zip(theta, grad)]
-            out.append((f, g))
+            grad_f = [-gi / n + 2.0 * penalty * t for t, gi in zip(theta, grad)]
+            hess_f = [
+                [-val / n + (2.0 * penalty if i == j else 0.0) for j, val in enumerate(row)]
+                for i, row in enumerate(_matrix(tot, names))
+            ]
+            g, h = _log_space(theta, grad_f, hess_f)
+            out.append((f, g, h))
         return out
 
     try:
