@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.functions.special import digamma, log_gamma, py_digamma
+from basketlens.functions.special import digamma, log_gamma, py_digamma, py_trigamma, trigamma
 from basketlens.operators import models
 from basketlens.operators.lifetime import repeat_customers
 from basketlens.sources.lines import read_lifetime_summary
@@ -85,6 +85,47 @@ def test_special_functions(spark):
     assert py_digamma(1.0) == pytest.approx(-0.5772156649015329, rel=1e-13)
 
 
+def test_trigamma(spark):
+    zs = [0.03, 0.5, 1.0, 3.3, 12.0, 150.0]
+    rows = spark.createDataFrame([(z,) for z in zs], "z double").select(
+        "z", trigamma(F.col("z")).alias("tg")
+    ).collect()
+    for r in rows:
+        z = r["z"]
+        assert r["tg"] == pytest.approx(py_trigamma(z), rel=1e-12)
+        h = 1e-5 * z
+        assert py_trigamma(z) == pytest.approx((py_digamma(z + h) - py_digamma(z - h)) / (2 * h), rel=1e-7)
+    # trigamma(1) = pi^2 / 6 and trigamma(1/2) = pi^2 / 2
+    assert py_trigamma(1.0) == pytest.approx(math.pi ** 2 / 6, rel=1e-14)
+    assert py_trigamma(0.5) == pytest.approx(math.pi ** 2 / 2, rel=1e-14)
+
+
+def _rosenbrock(points):
+    out = []
+    for u, v in points:
+        f = (1 - u) ** 2 + 100 * (v - u * u) ** 2
+        g = [-2 * (1 - u) - 400 * u * (v - u * u), 200 * (v - u * u)]
+        h = [[2 - 400 * (v - u * u) + 800 * u * u, -400 * u], [-400 * u, 200.0]]
+        out.append((f, g, h))
+    return out
+
+
+def test_newton_search_handles_negative_curvature():
+    # The start lies where the Hessian is indefinite, so the step must be
+    # shifted to a descent direction before it can converge.
+    phi, f, _ = models._minimise(_rosenbrock, [-1.2, 1.0], 1e-10, 300, "test")
+    assert phi == pytest.approx([1.0, 1.0], abs=1e-8)
+    assert f == pytest.approx(0.0, abs=1e-15)
+
+
+def test_newton_search_reports_divergence():
+    def unbounded(points):
+        return [(-p[0], [-1.0], [[0.0]]) for p in points]
+
+    with pytest.raises(models.ModelFitError):
+        models._minimise(unbounded, [0.0], 1e-10, 300, "test")
+
+
 def _numeric_objective(rows, theta, penalty):
     r, al, a, b = theta
     s = max(T for _, _, T in rows)
