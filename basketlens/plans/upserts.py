@@ -14,10 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.operators import rfm
+from basketlens.operators.cleaning import CLEAN_LINES_WHERE_SQL
 from basketlens.streaming import ledger
 
 DAY = "load_day"
 
+# The customer totals table after every day is merged, stated over all lines
+# at once: the daily merges must add up to it.
+CUSTOMER_TOTALS_AFTER_MERGES_SQL = f"""
+SELECT customer_id, count(DISTINCT invoice) AS total_transaction, sum(quantity) AS total_unit,
+       sum(quantity * price) AS total_price, max(loaded_at) AS last_loaded
+FROM invoice_lines
+WHERE {CLEAN_LINES_WHERE_SQL} AND quantity > 0
+GROUP BY customer_id
+"""
+
 
 def merge_daily_batches(lines: DataFrame, ledger_dir: str, days=None) -> None:
     """Merge the lines of the given load days (all days when None)."""

@@ -72,11 +72,15 @@ def write_batches(df: DataFrame, ledger_dir: str, part: str, batch_col: str) ->
 
     Rows are range-partitioned on the batch and the next column first, so each
     task writes a few adjacent batch folders and a large batch still spreads
-    over several tasks.
+    over several tasks. The number of ranges is the session's shuffle
+    partition count and is given explicitly: adaptive execution would
+    otherwise merge small ranges by bytes and leave one task to write every
+    folder, when the cost here is per folder.
     """
     second = [c for c in df.columns if c != batch_col][:1]
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartitionByRange(F.col(batch_col), *[F.col(c) for c in second])
+        df.repartitionByRange(ranges, F.col(batch_col), *[F.col(c) for c in second])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(batch_col)

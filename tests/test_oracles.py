@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from basketlens.operators import cleaning, historical, lifetime, profiling, rfm
-from basketlens.plans import jobs
+from basketlens.plans import jobs, upserts
 
 TABLES = ("invoice_lines", "rfm_metrics", "customer_totals", "lifetime_summary", "model_params")
 
@@ -47,6 +47,7 @@ CASES = {
     "segment_customer_ids": (jobs.segment_customer_ids_job, rfm.SEGMENT_CUSTOMER_IDS_SQL),
     "rfm_segment_summary": (jobs.rfm_segment_summary_job, rfm.RFM_SEGMENT_SUMMARY_SQL),
     "customer_totals": (jobs.customer_totals_job, historical.CUSTOMER_TOTALS_SQL),
+    "customer_totals_upsert": (jobs.customer_totals_upsert_job, upserts.CUSTOMER_TOTALS_AFTER_MERGES_SQL),
     "repeat_churn_rate": (jobs.repeat_churn_rate_job, historical.REPEAT_CHURN_RATE_SQL),
     "historical_value": (jobs.historical_value_job, historical.HISTORICAL_VALUE_SQL),
     "historical_value_from_totals": (jobs.historical_value_from_totals_job, historical.HISTORICAL_VALUE_FROM_TOTALS_SQL),
