@@ -156,6 +156,9 @@ def test_purchase_fit_is_a_minimum(spark, small_tables):
             moved[i] *= step
             assert _numeric_objective(rows, moved, 0.001) >= f0 - 1e-12
     assert fit.customers == len(rows)
+    # Newton steps with exact second derivatives converge in a few passes; a
+    # wrong Hessian would still end here, but only after many more.
+    assert fit.iterations <= 15
 
 
 def test_spend_fit_recovers_known_parameters(spark):
@@ -171,6 +174,7 @@ def test_spend_fit_recovers_known_parameters(spark):
         rows.append((cid, 1.0, 2.0, x, float(m)))
     df = spark.createDataFrame(rows, "customer_id bigint, recency double, T double, frequency bigint, monetary double")
     fit = models.fit_spend_model(df, penalty=0.0)
+    assert fit.iterations <= 15
     assert fit.p == pytest.approx(p, rel=0.15)
     assert fit.q == pytest.approx(q, rel=0.25)
     assert fit.v == pytest.approx(v, rel=0.3)
