@@ -214,7 +214,9 @@ class SpendModel:
     iterations: int
 
 
-TRIALS_PER_PASS = 6
+# Step lengths tried in one pass, as fractions of the Newton step.
+STEP_FRACTIONS = (1.0, 0.5, 0.25, 0.1, 0.03, 0.01)
+TRIALS_PER_PASS = len(STEP_FRACTIONS)
 # Largest number of distinct purchase counts whose log-gamma terms are summed
 # on the driver; beyond it they are summed by Spark.
 DRIVER_HISTOGRAM_LIMIT = 200_000
@@ -304,8 +306,6 @@ MAX_LOG_PARAM = 25.0
 ARMIJO_C1 = 1e-4
 # Longest Newton step in log-parameter space; longer steps keep their direction.
 MAX_STEP = 4.0
-# Step lengths tried in one pass, as fractions of the Newton step.
-STEP_FRACTIONS = (1.0, 0.5, 0.25, 0.1, 0.03, 0.01)
 
 
 def _cholesky(m: list[list[float]]):
