@@ -271,22 +271,35 @@ def _trial_sums(frame: DataFrame, thetas, names, sums: dict[str, Column], terms=
 class _CountHistogram:
     """Customers per purchase count ``x``, for the terms that depend on ``x``
     alone. Summed on the driver when the number of distinct counts is within
-    a checked bound, otherwise by a Spark aggregation over the histogram."""
+    a checked bound, otherwise by a Spark aggregation over the histogram.
 
-    def __init__(self, customers: DataFrame, names: tuple[str, ...], sums: dict):
+    The same aggregation computes the fit's input checks: ``checks`` maps a
+    name to a per-count aggregate and how counts combine (``"sum"`` or
+    ``"max"``), so checking the input costs no extra scan. ``n`` is always
+    the number of customers.
+    """
+
+    def __init__(self, customers: DataFrame, checks: dict[str, tuple[Column, str]]):
         hist = customers.groupBy(F.col("frequency").cast("double").alias("x")).agg(
-            F.count(F.lit(1)).alias("w")
+            F.count(F.lit(1)).alias("w"), *[agg.alias(k) for k, (agg, _) in checks.items()]
         )
         rows = hist.limit(DRIVER_HISTOGRAM_LIMIT + 1).collect()
-        self.names, self.spark_sums = names, sums
+        combine = {"sum": F.sum, "max": F.max}
         if len(rows) <= DRIVER_HISTOGRAM_LIMIT:
             self.rows, self.frame = [(r["x"], r["w"]) for r in rows], None
+            self.check = {"n": sum(r["w"] for r in rows)}
+            for k, (_, how) in checks.items():
+                values = [r[k] for r in rows if r[k] is not None]
+                self.check[k] = (sum(values) if how == "sum" else max(values)) if values else None
         else:
             self.rows, self.frame = None, hist.persist()
+            self.check = hist.agg(
+                F.sum("w").alias("n"), *[combine[how](k).alias(k) for k, (_, how) in checks.items()]
+            ).collect()[0].asDict()
 
-    def totals(self, thetas, local_terms) -> list[dict]:
+    def totals(self, thetas, names, spark_sums: dict, local_terms) -> list[dict]:
         if self.frame is not None:
-            return _trial_sums(self.frame, thetas, self.names, self.spark_sums)
+            return _trial_sums(self.frame, thetas, names, spark_sums)
         out = []
         for theta in thetas:
             acc: dict[str, float] = {}
@@ -442,23 +455,26 @@ def fit_purchase_model(
     divided by the largest ``T`` during the fit; ``alpha`` is scaled back.
     Raises :class:`ModelFitError` on no rows, invalid rows or no convergence.
     """
-    check = summary.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max("T").alias("max_t"),
-        F.count_if(
+    histogram = _CountHistogram(summary, {
+        "max_t": (F.max("T"), "max"),
+        "bad": (F.count_if(
             F.col("frequency").isNull() | F.col("recency").isNull() | F.col("T").isNull()
             | (F.col("frequency") < 0) | (F.col("recency") < 0)
             | (F.col("recency") > F.col("T")) | F.isnan("recency") | F.isnan("T")
-        ).alias("bad"),
-    ).collect()[0]
-    if check["n"] == 0:
+        ), "sum"),
+    })
+    check = histogram.check
+    if not check["n"]:
+        histogram.release()
         raise ModelFitError("purchase model: no customers to fit")
     if check["bad"]:
+        histogram.release()
         raise ModelFitError(
             f"purchase model: {check['bad']} rows with missing values or recency outside [0, T]"
         )
     n, scale = int(check["n"]), float(check["max_t"])
     if scale <= 0:
+        histogram.release()
         raise ModelFitError("purchase model: every customer has age 0")
     names = ("r", "al", "a", "b")
     frame = _spread(summary.select(
@@ -525,20 +541,16 @@ def fit_purchase_model(
             if key not in customer_sums:
                 customer_sums[key] = w12 * diff[ni] * diff[nj]
     wt = F.col("w")
-    histogram = _CountHistogram(
-        summary,
-        names,
-        {
-            "ll": wt * (log_gamma(x + r) + log_gamma(x + b) - log_gamma(x + a + b)),
-            "dr": wt * digamma(x + r),
-            "da": -wt * digamma(x + a + b),
-            "db": wt * (digamma(x + b) - digamma(x + a + b)),
-            "h_r_r": wt * trigamma(x + r),
-            "h_a_a": -wt * trigamma(x + a + b),
-            "h_a_b": -wt * trigamma(x + a + b),
-            "h_b_b": wt * (trigamma(x + b) - trigamma(x + a + b)),
-        },
-    )
+    count_sums = {
+        "ll": wt * (log_gamma(x + r) + log_gamma(x + b) - log_gamma(x + a + b)),
+        "dr": wt * digamma(x + r),
+        "da": -wt * digamma(x + a + b),
+        "db": wt * (digamma(x + b) - digamma(x + a + b)),
+        "h_r_r": wt * trigamma(x + r),
+        "h_a_a": -wt * trigamma(x + a + b),
+        "h_a_b": -wt * trigamma(x + a + b),
+        "h_b_b": wt * (trigamma(x + b) - trigamma(x + a + b)),
+    }
 
     def local_terms(xv, r_, al_, a_, b_):
         tg_ab = py_trigamma(xv + a_ + b_)
@@ -556,7 +568,7 @@ def fit_purchase_model(
     def evaluate(points):
         thetas = [[math.exp(p) for p in pt] for pt in points]
         cust = _trial_sums(frame, thetas, names, customer_sums, terms)
-        hist = histogram.totals(thetas, local_terms)
+        hist = histogram.totals(thetas, names, count_sums, local_terms)
         out = []
         for k, (r_, al_, a_, b_) in enumerate(thetas):
             tot = dict(cust[k])
@@ -605,16 +617,18 @@ def fit_spend_model(
     unscaled, minimising ``-mean(ll) + penalty * (p^2 + q^2 + v^2)``.
     Raises :class:`ModelFitError` on no rows, ``monetary <= 0`` or no
     convergence."""
-    check = summary.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(
+    histogram = _CountHistogram(summary, {
+        "bad": (F.count_if(
             F.col("frequency").isNull() | F.col("monetary").isNull() | F.isnan("monetary")
             | (F.col("monetary") <= 0) | (F.col("frequency") <= 0)
-        ).alias("bad"),
-    ).collect()[0]
-    if check["n"] == 0:
+        ), "sum"),
+    })
+    check = histogram.check
+    if not check["n"]:
+        histogram.release()
         raise ModelFitError("spend model: no customers to fit")
     if check["bad"]:
+        histogram.release()
         raise ModelFitError(
             f"spend model: {check['bad']} rows with missing, zero or negative spend or frequency"
         )
@@ -640,18 +654,14 @@ def fit_spend_model(
         "h_v_v": (px + q) * inv_v * inv_v,
     }
     wt = F.col("w")
-    histogram = _CountHistogram(
-        summary,
-        names,
-        {
-            "ll": wt * (log_gamma(px + q) - log_gamma(px)),
-            "dp": wt * x * (digamma(px + q) - digamma(px)),
-            "dq": wt * digamma(px + q),
-            "h_p_p": wt * x * x * (trigamma(px + q) - trigamma(px)),
-            "h_p_q": wt * x * trigamma(px + q),
-            "h_q_q": wt * trigamma(px + q),
-        },
-    )
+    count_sums = {
+        "ll": wt * (log_gamma(px + q) - log_gamma(px)),
+        "dp": wt * x * (digamma(px + q) - digamma(px)),
+        "dq": wt * digamma(px + q),
+        "h_p_p": wt * x * x * (trigamma(px + q) - trigamma(px)),
+        "h_p_q": wt * x * trigamma(px + q),
+        "h_q_q": wt * trigamma(px + q),
+    }
 
     def local_terms(xv, p_, q_, v_):
         tg = py_trigamma(xv * p_ + q_)
@@ -667,7 +677,7 @@ def fit_spend_model(
     def evaluate(points):
         thetas = [[math.exp(t) for t in pt] for pt in points]
         cust = _trial_sums(frame, thetas, names, customer_sums, terms)
-        hist = histogram.totals(thetas, local_terms)
+        hist = histogram.totals(thetas, names, count_sums, local_terms)
         out = []
         for k, (p_, q_, v_) in enumerate(thetas):
             tot = dict(cust[k])
