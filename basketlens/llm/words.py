@@ -122,8 +122,6 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     n = len(words) - width + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    out = np.zeros(n, np.uint64)
-    for j in range(width):
-        out *= np.uint64(_BASE)
-        out += words[j : j + n]
-    return mix(out)
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(mix(words) * _powers(_BASE, len(words)), out=total[1:])
+    return mix((total[width:] - total[:n]) * _powers(_BASE_INVERSE, n) + np.uint64(width))
