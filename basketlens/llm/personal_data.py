@@ -15,6 +15,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -160,27 +161,46 @@ def _examples(model: VoteModel, share: float):
     return run
 
 
-def _found(weights: np.ndarray, intercept: float):
+def masked(text: str, spans: list[Span]) -> str:
+    """``text`` with each span replaced by its kind in angle brackets.
+
+    Overlapping spans are masked as one, under the kind of the first.
+    """
+    parts, upto = [], 0
+    for start, kind, end in sorted(spans):
+        if start >= upto:
+            parts += [text[upto:start], f"<{KINDS[kind]}>"]
+        upto = max(upto, end)
+    return "".join([*parts, text[upto:]])
+
+
+def _found(weights: np.ndarray, intercept: float, mask: bool):
     def run(batches):
         for batch in batches:
-            all_spans, certain_counts = [], []
+            all_spans, texts = [], []
             for text in _texts(batch):
                 certain = certain_spans(text)
                 more = [x for x in candidate_spans(text, certain) if span_features(text, x, span_votes(text, x)) @ weights + intercept >= 0] if len(weights) else []
                 all_spans.append([{"kind": KINDS[k], "start": s, "end": e, "certain": c} for s, k, e, c in sorted([(*x, True) for x in certain] + [(*x, False) for x in more])])
-            yield pa.record_batch({"record": batch["record"], "text": batch["text"], "spans": pa.array(all_spans, SPANS)})
+                if mask:
+                    texts.append(masked(text, certain + more))
+            columns = {"record": batch["record"], "spans": pa.array(all_spans, SPANS)}
+            if mask:
+                columns["text"] = pa.compute.if_else(batch["text"].is_null(), None, pa.array(texts, pa.string()))
+            yield pa.record_batch(columns)
     return run
 
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("certain", pa.bool_())]))
 
 
-def find_personal_data(docs: DataFrame, training_spans: int = TRAINING_SPANS) -> DataFrame:
+def find_personal_data(docs: DataFrame, mask: bool = False, training_spans: int = TRAINING_SPANS) -> DataFrame:
     """Add to each document the spans that hold personal data.
 
-    Returns ``record`` (the input row without its text, as a struct), ``text``
-    and ``spans``: an array of ``kind`` (one of KINDS), ``start`` and ``end``
-    in code points, end exclusive, and ``certain`` (true for strict patterns).
+    Returns ``record`` (the input row without its text, as a struct) and
+    ``spans``: an array of ``kind`` (one of KINDS), ``start`` and ``end`` in
+    code points, end exclusive, and ``certain`` (true for strict patterns).
+    With ``mask``, also ``text`` with the spans masked (see :func:`masked`).
     Certain spans of different kinds may overlap. Labeller reliabilities come
     from all documents; the classifier is trained on about ``training_spans``
     candidates. Null and empty texts have no spans; an empty table gives an
@@ -199,23 +219,7 @@ def find_personal_data(docs: DataFrame, training_spans: int = TRAINING_SPANS) ->
         weights, intercept = fitted.coefficients.toArray(), fitted.intercept
     rows = docs.select(F.struct(*(F.col(f"`{x}`") for x in docs.columns if x != "text")).alias("record"), text)
     spans = "array<struct<kind: string, start: bigint, end: bigint, certain: boolean>>"
-    return rows.mapInArrow(_found(weights, intercept), f"record {rows.schema['record'].dataType.simpleString()}, text string, spans {spans}")
-
-
-def masked(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced by its kind in angle brackets.
-
-    Overlapping spans are masked as one, under the kind of the first.
-    """
-    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("upto"))
-
-    def add(state: Column, span: Column) -> Column:
-        before = F.substring(text, (state.upto + 1).cast("int"), F.greatest(span.start - state.upto, F.lit(0)).cast("int"))
-        mark = F.when(span.start >= state.upto, F.concat(F.lit("<"), span.kind, F.lit(">"))).otherwise(F.lit(""))
-        return F.struct(F.concat(state.done, before, mark).alias("done"), F.greatest(state.upto, span.end).alias("upto"))
-
-    rest = lambda state: F.concat(state.done, F.substring(text, (state.upto + 1).cast("int"), F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, add, rest)).otherwise(text)
+    return rows.mapInArrow(_found(weights, intercept, mask), f"record {rows.schema['record'].dataType.simpleString()}, spans {spans}{', text string' if mask else ''}")
 
 
 def listed(spans: Column) -> Column:
