@@ -1,23 +1,33 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams.
 
-The join is exact. Sets whose sizes can reach the threshold share a size band.
-Within a band every set is cut into the same segments of the hashed universe,
-one more than the number of elements by which two similar sets can differ, so
-at least one segment of such a pair is equal (pigeonhole). Segments are indexed
-by one hash each. A few segments are also indexed under all their one-deletion
-neighbourhoods, which lets them stand for two differences; what that gains is
-spent on leaving out each set's lightest segments, whose hashes many unrelated
-sets share. Sets that meet in the index form clusters, and inside a cluster
-all pairs are compared exactly, in blocks, after a bit sketch that can only
-underestimate a difference has ruled out most of them.
+The join is exact and works in four steps.
+
+1. Sets whose sizes can reach the threshold share a size band. Within a band
+   every set is cut into the same segments of the hashed universe, more than the
+   number of elements by which two similar sets can differ, so some segments of
+   such a pair are equal (pigeonhole). Segments are indexed by one hash each; a
+   few are also indexed under all their one-deletion neighbourhoods and then
+   stand for two differences. The cheapest such allocation is used.
+2. A band has a few segments to spare, so a set may leave out entries that many
+   sets share, such as those of a common passage, as long as the others suffice.
+   Sets that meet at the remaining entries are candidate pairs, and a bit sketch
+   that can only underestimate a difference rules out most false ones. Sets made
+   of common entries are each linked to the first set at those entries.
+3. Linked sets form clusters. Inside a cluster blocks of sets are compared
+   exactly. A few pilot sets take part in every block, so a large group of copies
+   grows together at once.
+4. In clusters of several blocks, sets outside the largest group are compared
+   with those of all other blocks.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +36,11 @@ from basketlens.llm.storage import parallelism, stored
 from basketlens.llm.words import Words, mix, text_slices, window_hashes
 from basketlens.plans.io import table_path
 
-#: Sets of one cluster that a task compares with each other or another block.
-BLOCK_SETS = 2000
-#: Segments with fewer elements are left out where neighbourhoods pay for it.
-LIGHT = 2
+#: Sets of one cluster that a task compares with each other or another block,
+#: and how many of a cluster take part in every block.
+BLOCK_SETS, PILOT_SETS = 1000, 50
+#: Sets that may meet at an index entry before it counts as common.
+FEW = 16
 _SALT = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -73,63 +84,111 @@ class Bands:
     match sets in the same or a neighbouring one."""
 
     def __init__(self, percent: int, largest: int):
-        self.percent, low, self.low, self.high = percent, 1, [], []
+        low, self.low, self.high = 1, [], []
         while low <= largest or len(self.low) < 2:
-            high = max(low, low * 100 // percent)
             self.low.append(low)
-            self.high.append(high)
-            low = high + 1
-        high = max(low, low * 100 // percent)
+            self.high.append(max(low, low * 100 // percent))
+            low = self.high[-1] + 1
         self.low.append(low)
-        self.high.append(high)
+        self.high.append(max(low, low * 100 // percent))
         self.low, self.high = np.array(self.low), np.array(self.high)
         #: elements by which two similar sets of the band can differ
         self.differ = 2 * self.high * (100 - percent) // (100 + percent)
+        cuts = [_segments(int(n), int(d)) for n, d in zip(self.low, self.differ)]
+        self.segments, self.near = np.array(cuts).T
 
     def of(self, sizes: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.low, sizes, side="right") - 1
 
 
+@functools.cache
+def _segments(size: int, differ: int) -> tuple[int, int]:
+    """Segments of a band, and how many of them have neighbourhoods.
+
+    A segment stands for one difference and one with neighbourhoods for two.
+    Together they must stand for a twentieth more than ``differ``, without those
+    that are empty in a set of ``size``. Of the ways to do that, the one with
+    the fewest index entries is taken.
+    """
+    if not differ:
+        return 0, 0
+    count = np.unique(np.geomspace(max(1, differ // 2), 2 * differ + 2, 60).astype(int))[:, None]
+    near = np.unique(np.minimum(np.r_[0, np.geomspace(1, differ + 1, 60).astype(int)], differ + 1))[None, :]
+    none = (1 - 1 / count) ** size
+    one = none + size / count * (1 - 1 / count) ** (size - 1)
+    lost = (count - near) * none + 2 * near * one
+    spread = np.sqrt((count - near) * none * (1 - none) + 4 * near * one * (1 - one))
+    enough = (near <= count) & (count + near - lost - 2 * spread > 1.05 * differ)
+    if not enough.any():
+        return differ + 1, 0
+    i, j = np.unravel_index(np.where(enough, count + near * size / count, np.inf).argmin(), enough.shape)
+    return int(count[i, 0]), int(near[0, j])
+
+
 def signatures(sizes: np.ndarray, elements: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, hash) under which each set is indexed."""
+    """(row, entry) under which each set is indexed.
+
+    The upper 52 bits of an entry are a hash. Then follow whether it belongs to
+    the next band, whether to a segment with neighbourhoods, and in ten bits how
+    many segments the set can spare in that band. Empty segments are left out
+    where the others suffice; as both sets of a pair see an equal segment alike,
+    it is enough that one of them has enough others.
+    """
     bands = Bands(percent, int(sizes.max(initial=1)))
     own, rows, found = bands.of(np.maximum(sizes, 1)), [], []
     row = np.repeat(np.arange(len(sizes)), sizes)
     place = mix(elements + _SALT)
     value = mix(elements)
+    half = np.uint64(0xFFFFFFFF)
+    sign = lambda lo, hi, label: mix(mix(lo + label) ^ hi * np.uint64(0x9E3779B97F4A7C15)) & ~np.uint64(0xFFF)
     for shift in (0, 1):  # pairs are looked for in the larger set's band
         band = own + shift
-        differ = np.where(sizes > 0, bands.differ[band], 0)
-        segments = np.where(differ > 0, differ + 1, 0)  # without a difference only equal sets match
+        segments = np.where(sizes > 0, bands.segments[band], 0)  # without a difference only equal sets match
         base = np.concatenate([[0], np.cumsum(segments)])
-        live = differ[row] > 0
-        r, v = row[live], value[live]
-        at = base[r] + (place[live] % segments[r].astype(np.uint64)).astype(np.int64)
         total = int(base[-1])
         if not total:
             continue
+        live = segments[row] > 0
+        r, v = row[live], value[live]
+        at = base[r] + (place[live] % segments[r].astype(np.uint64)).astype(np.int64)
         count = np.bincount(at, minlength=total)
-        low = np.bincount(at, (v & np.uint64(0xFFFFFFFF)).astype(float), total).astype(np.uint64)
+        low = np.bincount(at, (v & half).astype(float), total).astype(np.uint64)
         high = np.bincount(at, (v >> np.uint64(32)).astype(float), total).astype(np.uint64)
         owner = np.repeat(np.arange(len(sizes)), segments)
         number = np.arange(total) - base[owner]
         label = mix((band[owner].astype(np.uint64) << np.uint64(32)) + number.astype(np.uint64))
-        near = number <= differ[owner] // 128  # segments with neighbourhoods
-        light = (count < LIGHT) & ~near
-        spared = np.bincount(owner, near, len(sizes))
-        keep = near | ~light | (np.bincount(owner, light, len(sizes)) > spared)[owner]
-        sign = lambda lo, hi, which: mix(mix(lo + label[which]) ^ hi * np.uint64(0x9E3779B97F4A7C15))
+        near = number < bands.near[band[owner]]
+        filled = np.bincount(owner, np.where(near, 2 * (count > 1), count > 0), len(sizes)).astype(np.int64)
+        enough = filled > bands.differ[band]
+        spare = np.where(enough, filled, segments + bands.near[band]) - bands.differ[band] - 1
+        note = (np.clip(spare, 0, 1023).astype(np.uint64) + np.uint64(2048 * shift))[owner] + near * np.uint64(1024)
+        keep = count >= enough[owner]
         rows.append(owner[keep])
-        found.append(sign(low[keep], high[keep], keep))
-        less = near[at]
+        found.append(sign(low[keep], high[keep], label[keep]) | note[keep])
+        less = near[at] & (count[at] > enough[r])
         a, w = at[less], v[less]
         rows.append(owner[a])
-        found.append(sign(low[a] - (w & np.uint64(0xFFFFFFFF)), high[a] - (w >> np.uint64(32)), a))
+        found.append(sign(low[a] - (w & half), high[a] - (w >> np.uint64(32)), label[a]) | note[a])
     if not rows:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     return np.concatenate(rows), np.concatenate(found)
 
 
+def sketches(sizes: np.ndarray, elements: np.ndarray) -> pa.Array:
+    """For each set a bitmap of at least as many places as it has elements.
+
+    A bit says whether an odd number of elements falls on it, so two bitmaps
+    never differ in more places than their sets in elements. The length is a
+    power of two; joining the halves of a bitmap gives the next shorter one.
+    """
+    places = np.where(sizes > 0, 64 << np.ceil(np.log2(np.maximum(sizes, 64) / 64)).astype(np.int64), 0)
+    base = np.concatenate([[0], np.cumsum(places)])
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    at = base[row] + (mix(elements ^ _SALT) & (places[row] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits((np.bincount(at, minlength=int(base[-1])) & 1).astype(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((base // 8).astype(np.int32)), pa.py_buffer(odd)])
+
+
 def _profiles(width: int):
     def run(batches):
         for batch in batches:
@@ -138,37 +197,105 @@ def _profiles(width: int):
                     "doc_id": batch["doc_id"].slice(first, len(sizes)),
                     "n_shingles": pa.array(sizes, pa.int64()),
                     "set_id": pa.array(np.where(sizes > 0, _set_ids(sizes, elements), -1), mask=sizes == 0),
+                    "sketch": sketches(sizes, elements),
                 })
     return run
 
 
+def _packed(key: np.ndarray, buckets: int, *columns: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """Buckets of ``key``, and the rows of ``columns`` that fall in each."""
+    bucket = (key % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    names, cuts = np.unique(bucket[order], return_index=True)
+    rows = np.stack([x.view(np.int64)[order] for x in columns], 1)
+    return names, [x.tobytes() for x in np.split(rows, cuts[1:])] if len(names) else []
+
+
+def _unpacked(column: pa.ChunkedArray, width: int) -> np.ndarray:
+    """Columns of all packed rows, each row once, sorted from the first column on."""
+    rows = np.frombuffer(b"".join(column.to_pylist()), np.int64).reshape(-1, width)
+    rows = rows[np.lexsort(rows.T[::-1])]
+    new = np.ones(len(rows), bool)
+    new[1:] = (rows[1:] != rows[:-1]).any(1)
+    return rows[new].T
+
+
 def _indexed(width: int, percent: int, buckets: int):
     """Index entries, packed by bucket: many to a row, each once per slice."""
     def run(batches):
         for batch in batches:
             for _, sizes, elements in ngram_sets(batch["text"], width):
-                row, sign = signatures(sizes, elements, percent)
-                entry = np.unique(np.rec.fromarrays([sign, _set_ids(sizes, elements)[row]], names="sign,set_id")) if len(row) else np.zeros(0, [("sign", "<u8"), ("set_id", "<i8")])
-                cuts = np.searchsorted(entry["sign"], _bucket_edges(buckets))
-                packs = [entry[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])]
-                yield pa.record_batch({"bucket": pa.array(np.arange(buckets), pa.int64()), "entries": pa.array(packs, pa.binary())}).filter(pa.array(cuts[1:] > cuts[:-1]))
+                ids, first = np.unique(_set_ids(sizes, elements), return_index=True)
+                chosen = np.zeros(len(sizes), bool)
+                chosen[first] = True
+                ids = _set_ids(sizes, elements)[chosen]
+                row, entry = signatures(sizes[chosen], elements[np.repeat(chosen, sizes)], percent)
+                names, packs = _packed(entry >> np.uint64(20), buckets, entry, ids[row])
+                yield pa.record_batch({"bucket": names, "packed": pa.array(packs, pa.binary())})
+    return run
+
+
+def _meetings(buckets: int, few: int):
+    """Pairs that meet at entries of few sets. For common entries: which set
+    has them, the first set there, and the entry's note, packed by set."""
+    def run(table: pa.Table) -> pa.Table:
+        entry, ids = _unpacked(table["packed"], 2)
+        sign = entry >> 12
+        start = np.flatnonzero(np.r_[True, sign[1:] != sign[:-1]])
+        size = np.diff(np.r_[start, len(sign)])
+        group, size = np.repeat(np.arange(len(start)), size), np.repeat(size, size)
+        pairs = [np.zeros((0, 2), np.int64)]
+        for step in range(1, few):
+            i = np.flatnonzero((group[step:] == group[:-step]) & (size[step:] <= few))
+            pairs.append(np.stack([np.minimum(ids[i], ids[i + step]), np.maximum(ids[i], ids[i + step])], 1))
+        a, b = _unpacked(pa.array([np.concatenate(pairs).tobytes()]), 2)
+        apart = a != b
+        first = np.minimum.reduceat(ids, start)[group]
+        common = size > few
+        order = np.lexsort((entry[common] & 0xFFF, first[common], ids[common]))
+        owner, hub, note = ids[common][order], first[common][order], (entry[common] & 0xFFF)[order]
+        new = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (hub[1:] != hub[:-1]) | (note[1:] != note[:-1])]) if len(owner) else np.zeros(0, np.int64)
+        times = np.diff(np.r_[new, len(owner)])
+        names, packs = _packed(owner[new].view(np.uint64), buckets, owner[new], hub[new], note[new] + (times << 12))
+        none = lambda n, kind: pa.nulls(n, kind)
+        return pa.table({
+            "a": pa.chunked_array([pa.array(a[apart]), none(len(names), pa.int64())]), "b": pa.chunked_array([pa.array(b[apart]), none(len(names), pa.int64())]),
+            "bucket": pa.chunked_array([none(int(apart.sum()), pa.int64()), pa.array(names, pa.int64())]),
+            "packed": pa.chunked_array([none(int(apart.sum()), pa.binary()), pa.array(packs, pa.binary())]),
+        })
     return run
 
 
-def _bucket_edges(buckets: int) -> np.ndarray:
-    return np.array([i * 2**64 // buckets for i in range(buckets)] + [2**64 - 1], np.uint64)
+def _common_sets(table: pa.Table) -> pa.Table:
+    """Links to the first set, for sets that can't spare their common entries."""
+    rows = np.frombuffer(b"".join(table["packed"].to_pylist()), np.int64).reshape(-1, 3)
+    rows = rows[np.lexsort((rows[:, 2] >> 11 & 1, rows[:, 0]))]
+    owner, hub, note = rows.T
+    loss, next_band = (note >> 12) * (1 + (note >> 10 & 1)), note >> 11 & 1
+    start = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (next_band[1:] != next_band[:-1])])
+    short = np.add.reduceat(loss, start) > (note & 1023)[start]
+    linked = np.repeat(short, np.diff(np.r_[start, len(owner)])) & (owner != hub)
+    a, b = _unpacked(pa.array([rows[linked][:, :2].tobytes()]), 2)
+    return pa.table({"a": a, "b": b})
 
 
-def _meetings(table: pa.Table) -> pa.Table:
-    """Sets that share an index entry, each linked to the first of them."""
-    entry = np.frombuffer(b"".join(table["entries"].to_pylist()), [("sign", "<u8"), ("set_id", "<i8")])
-    order = np.lexsort((entry["set_id"], entry["sign"]))
-    sign, set_id = entry["sign"][order], entry["set_id"][order]
-    start = np.ones(len(sign), bool)
-    np.not_equal(sign[1:], sign[:-1], out=start[1:])
-    first = set_id[np.maximum.accumulate(np.where(start, np.arange(len(sign)), 0))]
-    link = np.unique(np.stack([first, set_id], 1)[first != set_id], axis=0)
-    return pa.table({"a": link[:, 0], "b": link[:, 1]})
+def _near_sketches(percent: int):
+    """Pairs whose sketches don't rule out that they are similar."""
+    def bitmaps(column: pa.Array, length: int) -> np.ndarray:
+        flat = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+        return flat if flat.shape[1] == length else flat[:, :length] ^ flat[:, length:]
+
+    def run(batches):
+        for batch in batches:
+            one, two = (pa.compute.binary_length(batch[f"sketch_{x}"]).to_numpy() for x in "ab")
+            off = np.zeros(len(batch), np.int64)
+            for m, n in np.unique(np.stack([one, two], 1), axis=0):
+                at = np.flatnonzero((one == m) & (two == n))
+                a, b = (bitmaps(batch[f"sketch_{x}"].take(pa.array(at)), min(m, n)) for x in "ab")
+                off[at] = np.bitwise_count(a ^ b).sum(1, dtype=np.int64)
+            near = off <= batch["size"].to_numpy() * (100 - percent) // (100 + percent)
+            yield pa.record_batch({"a": batch["a"], "b": batch["b"]}).filter(pa.array(near))
+    return run
 
 
 def _sets(width: int):
@@ -178,9 +305,7 @@ def _sets(width: int):
                 ends = np.cumsum(sizes)
                 yield pa.record_batch({
                     "set_id": pa.array(_set_ids(sizes, elements)),
-                    "wanted": batch["set_id"].slice(first, len(sizes)),
-                    "cluster": batch["cluster"].slice(first, len(sizes)),
-                    "place": batch["place"].slice(first, len(sizes)),
+                    **{name: batch[name].slice(first, len(sizes)) for name in ("wanted", "cluster", "component", "places")},
                     "elements": pa.array([elements[e - n : e].tobytes() for e, n in zip(ends, sizes)], pa.binary()),
                 })
     return run
@@ -196,12 +321,12 @@ def _odd_sketch(elements: np.ndarray, bits: int) -> np.ndarray:
 def _links_between(percent: int):
     """Links that connect what is similar in one block or between two."""
     def run(table: pa.Table) -> pa.Table:
-        ids, side = table["set_id"].to_numpy(), table["side"].to_numpy()
+        ids, side, known = (table[x].to_numpy() for x in ("set_id", "side", "component"))
         sets = [np.frombuffer(x, np.uint64) for x in table["elements"].to_pylist()]
         order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), ids[i]))
-        ids, side, sets = ids[order], side[order], [sets[i] for i in order]
+        ids, side, known, sets = ids[order], side[order], known[order], [sets[i] for i in order]
         sizes = np.array([len(x) for x in sets])
-        root, links = np.arange(len(sets)), []
+        root, links = np.unique(known, return_inverse=True)[1], []  # sets joined before aren't compared again
         two = side.min() != side.max()
         start = 0
         while start < len(sets):
@@ -244,38 +369,64 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80)
     and an empty table gives an empty result. Sets are told apart by 63-bit
     fingerprints of 64-bit n-gram hashes.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    profile = stored(docs.mapInArrow(_profiles(width), "doc_id long, n_shingles long, set_id long"), "ngram-profiles")
-    buckets = 2 * parallelism(spark)
-    meetings = (
-        docs.select("text").mapInArrow(_indexed(width, percent, buckets), "bucket long, entries binary")
-        .groupBy("bucket").applyInArrow(_meetings, "a long, b long")
-    )
-    clusters = connected_components(meetings)
+    profile = stored(docs.mapInArrow(_profiles(width), "doc_id long, n_shingles long, set_id long, sketch binary"), "ngram-profiles")
     classes = profile.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    size = clusters.groupBy("component").agg(F.count("*").alias("n"))
-    place = (
-        classes.join(clusters.withColumnRenamed("node", "set_id"), "set_id").join(size, "component")
-        .select("doc_id", "set_id", F.col("component").alias("cluster"),
-                F.struct(F.ceil(F.col("n") / BLOCK_SETS).alias("blocks"), F.pmod(F.xxhash64("set_id"), F.ceil(F.col("n") / BLOCK_SETS)).alias("block")).alias("place"))
-    )
-    sets = (
-        docs.join(place, "doc_id")
-        .mapInArrow(_sets(width), "set_id long, wanted long, cluster long, place struct<blocks: long, block: long>, elements binary")
-        .where("set_id = wanted").dropDuplicates(["set_id"])
-    )
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("place.blocks") - 1))
-    pairs = sets.select("set_id", "cluster", "elements", F.col("place.block").alias("side"), other.alias("other")).select(
-        "set_id", "cluster", "elements", "side", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"))
-    links = pairs.groupBy("cluster", "i", "j").applyInArrow(_links_between(percent), "a long, b long")
-    joined = connected_components(links).withColumnRenamed("node", "set_id")
-    labelled = classes.join(joined, "set_id", "left").select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
+    clusters = connected_components(_candidates(docs, profile, width, percent))
+    blocks = clusters.groupBy("component").agg(F.count("*").alias("n"), F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    member = stored(classes.join(clusters.withColumnRenamed("node", "set_id"), "set_id").join(blocks, "component").withColumnRenamed("component", "cluster"), "ngram-clusters")
+
+    block, every = F.pmod(F.xxhash64("set_id"), "blocks"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    pilot = F.pmod(F.xxhash64("set_id", F.lit("pilot")), "n") < PILOT_SETS
+    places = F.transform(F.when(pilot, every).otherwise(F.array(block)), lambda x: F.struct(x.alias("i"), x.alias("j"), F.lit(0).cast("long").alias("side")))
+    joined = connected_components(_links(docs, member.withColumns({"component": F.col("set_id"), "places": places}), width, percent))
+    large = member.where("blocks > 1")
+    if not large.isEmpty():
+        more = stored(_links(docs, _across_blocks(large, joined), width, percent), "ngram-links")
+        if not more.isEmpty():
+            joined = connected_components(more.union(joined.select("node", "component")))
+
+    labelled = classes.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     lowest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     final = labelled.join(lowest, "component").select("set_id", "component_id")
     return profile.join(final, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _candidates(docs: DataFrame, profile: DataFrame, width: int, percent: int) -> DataFrame:
+    """(a, b): sets that may be similar, or that meet at common entries."""
+    buckets = 2 * parallelism(docs.sparkSession)
+    index = docs.select("text").mapInArrow(_indexed(width, percent, buckets), "bucket long, packed binary")
+    met = stored(index.groupBy("bucket").applyInArrow(_meetings(buckets, FEW), "a long, b long, bucket long, packed binary"), "ngram-meetings")
+    common = met.where("bucket is not null").groupBy("bucket").applyInArrow(_common_sets, "a long, b long")
+    sets = profile.where("set_id is not null").dropDuplicates(["set_id"])
+    one, two = (sets.select(F.col("set_id").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
+    pairs = met.where("a is not null").select("a", "b").distinct().join(one, "a").join(two, "b")
+    pairs = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b", "sketch_a", "sketch_b", (F.col("n_a") + F.col("n_b")).alias("size"))
+    return pairs.mapInArrow(_near_sketches(percent), "a long, b long").union(common)
+
+
+def _links(docs: DataFrame, placed: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between sets that have a place in common."""
+    place = "struct<i: long, j: long, side: long>"
+    wanted = placed.select("doc_id", F.col("set_id").alias("wanted"), "cluster", "component", "places")
+    sets = docs.join(wanted, "doc_id").mapInArrow(_sets(width), f"set_id long, wanted long, cluster long, component long, places array<{place}>, elements binary")
+    dealt = sets.where("set_id = wanted").select("set_id", "cluster", "component", "elements", F.inline("places"))
+    return dealt.groupBy("cluster", "i", "j").applyInArrow(_links_between(percent), "a long, b long")
+
+
+def _across_blocks(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Places that bring sets outside their cluster's largest group together
+    with all others of the cluster."""
+    known = members.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    largest = known.groupBy("cluster", "component").count().groupBy("cluster").agg(F.max(F.struct("count", "component")).alias("largest"))
+    known = known.join(largest, "cluster").withColumn("rest", F.col("n") - F.col("largest.count")).where("rest > 0")
+    outside = F.col("component") != F.col("largest.component")
+    rest, settled = F.ceil(F.col("rest") / BLOCK_SETS), F.ceil(F.col("largest.count") / BLOCK_SETS)
+    known = known.withColumn("block", F.when(outside, F.pmod(F.xxhash64("set_id"), rest)).otherwise(rest + F.pmod(F.xxhash64("set_id"), settled)))
+    others = F.sequence(F.lit(0).cast("long"), F.when(outside, rest + settled - 1).otherwise(rest - 1))
+    return known.withColumn("places", F.transform(others, lambda x: F.struct(F.least("block", x).alias("i"), F.greatest("block", x).alias("j"), F.col("block").alias("side"))))
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word sequences."""
     return ngram_jaccard_components(spark.read.parquet(table_path(tables_dir, "documents")), width=3, percent=90)

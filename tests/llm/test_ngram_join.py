@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from basketlens.llm import ngram_join
 from basketlens.llm.ngram_join import ngram_jaccard_components
 
 
@@ -65,6 +66,21 @@ def test_matches_a_comparison_of_all_pairs(spark, width, percent):
     assert {x.doc_id: (x.n_shingles, x.component_id) for x in found} == compare_all(docs, width, percent)
 
 
+def test_groups_of_many_blocks(spark, monkeypatch):
+    for name, value in {"BLOCK_SETS": 10, "PILOT_SETS": 2, "FEW": 3}.items():
+        monkeypatch.setattr(ngram_join, name, value)
+    rng = random.Random(9)
+    docs = []
+    for _ in range(3):  # chains in which only neighbours are similar
+        words = [f"w{rng.randrange(10**6)}" for _ in range(80)]
+        for _ in range(60):
+            docs.append((len(docs), " ".join(words)))
+            for _ in range(rng.randrange(1, 4)):
+                words[rng.randrange(80)] = f"w{rng.randrange(10**6)}"
+    found = ngram_jaccard_components(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {x.doc_id: (x.n_shingles, x.component_id) for x in found} == compare_all(docs, 5, 80)
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(5, "a b c d e f"), (5, "a b c d e f"), (5, "other words than those above here"), (None, "a b c d e f"), (9, None), (9, None)]
     found = ngram_jaccard_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
