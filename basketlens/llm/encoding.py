@@ -26,9 +26,9 @@ _RARE_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u20
 _LETTERS = [chr(x) for x in (*range(65, 91), *range(97, 123), *range(0xC0, 0x100)) if chr(x).isalpha()]
 _PLAIN = re.compile(f" ?[{''.join(_LETTERS)}]+").fullmatch
 #: Distinct pieces that a Python worker remembers before it starts anew.
-_REMEMBERED = 1_200_000
+_REMEMBERED = 500_000
 #: Text bytes encoded at a time; larger slices repeat fewer pieces.
-_SLICE_BYTES = 8_000_000
+_SLICE_BYTES = 4_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True

@@ -17,7 +17,7 @@ import pyarrow as pa
 #: Texts are processed in slices of about this many bytes, which bounds the
 #: memory of a task whatever the size of an Arrow batch. One longer text is a
 #: slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _GAP = np.zeros(256, dtype=bool)
 _GAP[[0x20, *range(0x09, 0x0E)]] = True
