@@ -39,6 +39,12 @@ def as_timestamp(value) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+def exact_money(amount: str) -> Column:
+    """An amount as a decimal, so that sums don't depend on the order of rows
+    and customers with equal spend tie exactly."""
+    return F.col(amount).cast("decimal(28,8)")
+
+
 def is_complete() -> Column:
     """True when none of the eight value columns is null and price is not NaN."""
     cond = F.lit(True)
@@ -130,18 +136,6 @@ SEGMENT_GRID = (
     ((5,), (4, 5), "champions"),
 )
 
-SEGMENT_NAMES = (
-    "hibernating",
-    "at_Risk",
-    "cant_loose",
-    "about_to_sleep",
-    "need_attention",
-    "loyal_customers",
-    "promising",
-    "potential_loyalists",
-    "new_customers",
-    "champions",
-)
 
 # Tier labels of the value quartiles, lowest first.
 VALUE_TIERS = ("D", "C", "B", "A")

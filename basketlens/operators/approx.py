@@ -39,21 +39,11 @@ def approx_outlier_fences(lines: DataFrame, columns=("quantity", "price"),
     return out
 
 
-def approx_top_products(lines: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` descriptions on the most lines.
-
-    Counts are combined map-side per description and the top ``k`` are taken
-    with a bounded heap per partition, so no task holds more than its share
-    of distinct descriptions plus ``k`` rows. The counts reported are exact,
-    which is within any stated error.
-    """
-    return (
-        lines.where(F.col("description").isNotNull())
-        .groupBy("description")
-        .agg(F.count(F.lit(1)).cast("double").alias("lines"))
-        .orderBy(F.col("lines").desc(), F.col("description").asc())
-        .limit(k)
-    )
+def approx_top_products(lines: DataFrame, k: int = 5, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` descriptions on the most lines, from a sketch that keeps
+    ``tracked`` descriptions per task, however many there are."""
+    top = lines.where(F.col("description").isNotNull()).agg(F.expr(f"approx_top_k(description, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("description"), F.col("count").cast("double").alias("lines"))
 
 
 def approx_rfm_scores(metrics: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -84,14 +74,18 @@ def approx_rfm_scores(metrics: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
         F.percentile_approx("recency", fractions, accuracy).alias("r"),
         F.percentile_approx("frequency", fractions, accuracy).alias("f"),
     ).collect()[0]
-    # A recency edge is the smallest value whose rank reaches the position;
-    # the value found at the position is the best estimate of it.
-    recency_cuts = [v if k <= n else None for v, k in zip(row["r"], positions)]
     freq_edges = [int(v) for v in row["f"]]
     tied = kept.agg(
         *[F.count_if(F.col("frequency") < f).alias(f"below{i}") for i, f in enumerate(freq_edges)],
         *[F.count_if(F.col("frequency") == f).alias(f"tied{i}") for i, f in enumerate(freq_edges)],
+        *[F.count_if(F.col("recency") < v).alias(f"fresher{i}") for i, v in enumerate(row["r"])],
     ).collect()[0]
+    # Ties share their lowest rank, so a tied group that begins before the edge
+    # stays below it as a whole.
+    recency_cuts = [
+        None if k > n else v if tied[f"fresher{i}"] + 1 >= k else v + 1
+        for i, (v, k) in enumerate(zip(row["r"], positions))
+    ]
     id_aggs, id_fracs = [], []
     for i, (f, k) in enumerate(zip(freq_edges, positions)):
         inside = max(0, k - 1 - tied[f"below{i}"])

@@ -8,10 +8,10 @@ sale as far as the source system is concerned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import CLEAN_LINES_WHERE_SQL, is_cancelled, is_complete, line_total
+from basketlens.functions.columns import CLEAN_LINES_WHERE_SQL, LINE_VALUE_COLUMNS, is_cancelled, is_complete, line_total
 from basketlens.operators.ranking import exact_quantiles
 
 
@@ -42,6 +42,16 @@ def positive_lines(lines: DataFrame) -> DataFrame:
     return complete_uncancelled(lines).where((F.col("quantity") > 0) & (F.col("price") > 0))
 
 
+def mark_resent(lines: DataFrame) -> DataFrame:
+    """Add ``resent``: whether an equal line had arrived before.
+
+    Lines are equal if they agree in everything but ``loaded_at``. Equal lines
+    that arrive together are separate sales, so all of the first delivery stay.
+    """
+    copies = Window.partitionBy(*LINE_VALUE_COLUMNS)
+    return lines.withColumn("resent", ~F.col("loaded_at").eqNullSafe(F.min("loaded_at").over(copies)))
+
+
 def outlier_fences(lines: DataFrame, column: str, low: float = 0.01, high: float = 0.99,
                    block_rows: int | None = None) -> dict:
     """Fences from the interpolated ``low`` and ``high`` percentiles:
@@ -118,3 +128,9 @@ capped AS (
 )
 SELECT *, quantity * price AS total_price FROM capped
 """
+LINES_WITHOUT_RESENT_SQL = """
+SELECT * EXCLUDE (earliest) FROM (
+  SELECT *, min(loaded_at) OVER (PARTITION BY invoice, stock_code, description, quantity, invoice_date, price, customer_id, country) AS earliest
+  FROM invoice_lines
+) WHERE loaded_at IS NOT DISTINCT FROM earliest
+"""

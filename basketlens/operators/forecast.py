@@ -3,7 +3,7 @@ parameter sets."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.operators.historical import tier_by_value
@@ -33,9 +33,6 @@ PREDICTED_COLUMNS = (
     "segment",
 )
 PARAM_COLUMNS = ("param_set_id", "r", "alpha", "a", "b", "p", "q", "v")
-# Parameter tables hold a handful of model variants; more than this is a
-# mistake rather than a workload.
-MAX_PARAM_SETS = 10_000
 
 
 def _unit_a(a: float) -> bool:
@@ -49,95 +46,80 @@ def score_with_models(
     months: int = 3,
     discount_rate: float = 0.01,
     horizons: dict[str, float] = PURCHASE_HORIZONS,
+    purchases: str = "frequency",
+    orders: str = "frequency",
 ) -> DataFrame:
     """Add expected purchases per horizon, expected order value and
-    discounted value over ``months`` under fitted models."""
-    args = (purchase.r, purchase.alpha, purchase.a, purchase.b, purchase.alpha, _unit_a(purchase.a))
-    scored = with_expected_purchases(summary, horizons, *args)
+    discounted value over ``months`` under fitted models. ``purchases`` and
+    ``orders`` name the counts that the purchase and the spend model use."""
+    args = (purchase.r, purchase.alpha, purchase.a, purchase.b, _unit_a(purchase.a))
+    scored = with_expected_purchases(summary, horizons, *args, x=purchases)
     scored = scored.withColumn(
-        "expected_average_profit", expected_order_value(spend.p, spend.q, spend.v)
+        "expected_average_profit", expected_order_value(spend.p, spend.q, spend.v, x=orders)
     )
-    return with_discounted_clv(scored, months, discount_rate, *args)
+    return with_discounted_clv(scored, months, discount_rate, *args, x=purchases)
 
 
-def predicted_value_from_summary(
-    summary: DataFrame,
+def predicted_value(
+    customers: DataFrame,
+    purchases: str = "frequency",
+    orders: str = "frequency",
     months: int = 3,
     discount_rate: float = 0.01,
     purchase_penalty: float = 0.001,
     spend_penalty: float = 0.01,
     block_rows: int | None = None,
 ) -> tuple[DataFrame, PurchaseModel, SpendModel]:
-    """Fit both models on the repeat customers of a lifetime summary, forecast
-    each of them and tier them by quartile of discounted value.
+    """Fit both models on ``customers``, forecast each of them and tier them by
+    quartile of discounted value.
 
-    The repeat-customer table is written once to the checkpoint folder and
-    read by every fitting pass.
+    The purchase model is fitted to the count ``purchases`` and the spend model
+    to ``orders``. The customer table is written once to the checkpoint folder
+    and read by every fitting pass.
     """
-    repeat = materialize(repeat_customers(summary).select(*LIFETIME_COLUMNS))
-    purchase = fit_purchase_model(repeat, purchase_penalty)
-    spend = fit_spend_model(repeat, spend_penalty)
-    scored = materialize(score_with_models(repeat, purchase, spend, months, discount_rate))
-    tiered = tier_by_value(scored, "clv", "segment", block_rows)
+    customers = materialize(customers)
+    purchase = fit_purchase_model(customers.withColumn("frequency", F.col(purchases)), purchase_penalty)
+    spend = fit_spend_model(customers.withColumn("frequency", F.col(orders)), spend_penalty)
+    scored = score_with_models(customers, purchase, spend, months, discount_rate, purchases=purchases, orders=orders)
+    tiered = tier_by_value(materialize(scored), "clv", "segment", block_rows)
     return tiered.select(*PREDICTED_COLUMNS), purchase, spend
 
 
-# --------------------------------------------------------------------------
-# Scoring under given parameter sets
-
+def predicted_value_from_summary(summary: DataFrame, **options) -> tuple[DataFrame, PurchaseModel, SpendModel]:
+    """:func:`predicted_value` of the repeat customers of a lifetime summary,
+    with their invoices as the count of both models."""
+    return predicted_value(repeat_customers(summary).select(*LIFETIME_COLUMNS), **options)
 
-def collect_param_sets(params: DataFrame) -> list[dict]:
-    """The parameter sets as Python rows; the table is checked to be small."""
-    rows = params.select(*PARAM_COLUMNS).limit(MAX_PARAM_SETS + 1).collect()
-    if len(rows) > MAX_PARAM_SETS:
-        raise ValueError(f"more than {MAX_PARAM_SETS} model parameter sets")
-    return [r.asDict() for r in rows]
 
+# --------------------------------------------------------------------------
+# Scoring under given parameter sets
 
-def with_param_sets(customers: DataFrame, sets: list[dict]) -> DataFrame:
-    """Each customer once per parameter set, with the set's columns.
 
-    The sets travel as one array literal, exploded next to each row; no join
-    and no shuffle are needed.
-    """
-    structs = [
-        F.struct(
-            F.lit(s["param_set_id"]).cast("long").alias("param_set_id"),
-            *[F.lit(float(s[c])).alias(c) for c in PARAM_COLUMNS[1:]],
-        )
-        for s in sets
-    ]
-    if not structs:
-        return customers.select(
-            "*", *[F.lit(None).cast("long" if c == "param_set_id" else "double").alias(c)
-                   for c in PARAM_COLUMNS]
-        ).where(F.lit(False))
-    exploded = customers.select("*", F.explode(F.array(*structs)).alias("ps"))
-    return exploded.select(
-        *[c for c in customers.columns], *[F.col(f"ps.{c}").alias(c) for c in PARAM_COLUMNS]
+def with_param_sets(customers: DataFrame, params: DataFrame) -> DataFrame:
+    """Each customer once per parameter set, with the set's columns."""
+    sets = params.select(
+        F.col("param_set_id").cast("long").alias("param_set_id"),
+        *[F.col(c).cast("double").alias(c) for c in PARAM_COLUMNS[1:]],
     )
+    return customers.crossJoin(sets)
 
 
-def _set_args(sets: list[dict]):
-    min_alpha = min((s["alpha"] for s in sets), default=1.0)
-    unit_a = any(_unit_a(s["a"]) for s in sets)
-    return (F.col("r"), F.col("alpha"), F.col("a"), F.col("b"), min_alpha, unit_a)
+def _set_args() -> list[Column]:
+    return [F.col(c) for c in ("r", "alpha", "a", "b")]
 
 
 def expected_purchases_by_set(summary: DataFrame, params: DataFrame, horizons=PURCHASE_HORIZONS,
                               repeat_only: bool = False) -> DataFrame:
     """Expected purchases per (parameter set, customer) and horizon."""
-    sets = collect_param_sets(params)
     base = repeat_customers(summary) if repeat_only else summary
-    rows = with_param_sets(base, sets)
-    scored = with_expected_purchases(rows, horizons, *_set_args(sets))
+    rows = with_param_sets(base, params)
+    scored = with_expected_purchases(rows, horizons, *_set_args())
     return scored.select("param_set_id", "customer_id", *horizons)
 
 
 def expected_order_value_by_set(summary: DataFrame, params: DataFrame) -> DataFrame:
     """Expected next-order value per (parameter set, repeat customer)."""
-    sets = collect_param_sets(params)
-    rows = with_param_sets(repeat_customers(summary), sets)
+    rows = with_param_sets(repeat_customers(summary), params)
     return rows.select(
         "param_set_id",
         "customer_id",
@@ -148,12 +130,11 @@ def expected_order_value_by_set(summary: DataFrame, params: DataFrame) -> DataFr
 def discounted_clv_by_set(summary: DataFrame, params: DataFrame, months: int = 3,
                           discount_rate: float = 0.01) -> DataFrame:
     """Discounted expected spend per (parameter set, repeat customer)."""
-    sets = collect_param_sets(params)
-    rows = with_param_sets(repeat_customers(summary), sets)
+    rows = with_param_sets(repeat_customers(summary), params)
     rows = rows.withColumn(
         "expected_average_profit", expected_order_value(F.col("p"), F.col("q"), F.col("v"))
     )
-    scored = with_discounted_clv(rows, months, discount_rate, *_set_args(sets))
+    scored = with_discounted_clv(rows, months, discount_rate, *_set_args())
     return scored.select("param_set_id", "customer_id", "expected_average_profit", "clv")
 
 
@@ -164,8 +145,7 @@ def purchase_model_calibration(summary: DataFrame, params: DataFrame, max_bin: i
     The expected count is the exact sum of each customer's probability, so
     no simulation is involved. One aggregation computes every bin.
     """
-    sets = collect_param_sets(params)
-    rows = with_param_sets(repeat_customers(summary), sets)
+    rows = with_param_sets(repeat_customers(summary), params)
     probs = purchase_count_probabilities(
         max_bin, F.col("r"), F.col("alpha"), F.col("a"), F.col("b")
     )
@@ -221,3 +201,26 @@ def top_per_set(scored: DataFrame, value: str, k: int = 10) -> DataFrame:
         .where(F.col("_rank") <= k)
         .select("param_set_id", "customer_id", value)
     )
+
+
+def active_probability_by_set(summary: DataFrame, params: DataFrame) -> DataFrame:
+    """Probability per (parameter set, customer) that the customer still buys.
+
+    It is 1 without any purchase. The odds of having stopped are computed from
+    logarithms; where they exceed a double, the probability is 0.
+    """
+    r, alpha, a, b = _set_args()
+    x = F.col("frequency").cast("double")
+    log_odds = F.log(a) - F.log(b + x - 1.0) + (r + x) * (F.log(alpha + F.col("T")) - F.log(alpha + F.col("recency")))
+    active = F.when(x > 0, 1.0 / (1.0 + F.exp(log_odds))).otherwise(1.0)
+    return with_param_sets(summary, params).select("param_set_id", "customer_id", active.alias("probability_active"))
+
+
+# Reference SQL (DuckDB): the same formula without logarithms of the power's base.
+ACTIVE_PROBABILITY_SQL = """
+SELECT param_set_id, customer_id,
+       CASE WHEN frequency = 0 THEN 1.0
+            ELSE 1 / (1 + exp(least(700, ln(a / (b + frequency - 1)) + (r + frequency) * ln((alpha + "T") / (alpha + recency)))))
+       END AS probability_active
+FROM lifetime_summary, model_params
+"""

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import DAYS_PER_WEEK, as_timestamp, elapsed_days
+from basketlens.functions.columns import DAYS_PER_WEEK, as_timestamp, elapsed_days, exact_money
 from basketlens.operators.cleaning import PREDICTED_CLEAN_LINES_SQL
 from basketlens.operators.rfm import DEFAULT_AS_OF, invoice_partials
 
@@ -21,18 +21,56 @@ def lifetime_summary(capped_lines: DataFrame, as_of=DEFAULT_AS_OF, repeat_only:
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum("spend").alias("spend"),
+        F.sum("spend").cast("double").alias("spend"),
     )
     summary = per_customer.select(
         "customer_id",
         (elapsed_days(F.col("first_date"), F.col("last_date")) / DAYS_PER_WEEK).alias("recency"),
         (elapsed_days(F.col("first_date"), as_timestamp(as_of)) / DAYS_PER_WEEK).alias("T"),
         "frequency",
-        (F.col("spend") / F.col("frequency")).cast("double").alias("monetary"),
+        (F.col("spend") / F.col("frequency")).alias("monetary"),
     )
     return repeat_customers(summary) if repeat_only else summary
 
 
+def lifetime_with_repeats(capped_lines: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """:func:`lifetime_summary` of repeat customers with ``repeats``: invoices
+    dated at least 24 hours after the customer's first purchase.
+
+    Only these are repeat purchases to the purchase model. Counting all
+    invoices would give customers who order twice on one day a repeat purchase
+    at age 0, and the model's likelihood then has no maximum.
+    """
+    invoices = invoice_partials(capped_lines)
+    first = F.min("first_date").over(Window.partitionBy("customer_id"))
+    later = invoices.withColumn("later", elapsed_days(first, F.col("last_date")) >= 1)
+    repeats = later.groupBy("customer_id").agg(F.count_if("later").alias("repeats"))
+    return lifetime_summary(capped_lines, as_of).join(repeats, "customer_id")
+
+
+def purchase_days_summary(capped_lines: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Purchase histories of customers with more than one invoice, in which a
+    purchase is a calendar day with at least one line.
+
+    ``frequency`` counts the days after the first and ``orders`` all of them;
+    ``recency`` and ``T`` are calendar days / 7 and ``monetary`` is the mean
+    spend per purchase day.
+    """
+    days = capped_lines.groupBy("customer_id", F.to_date("invoice_date").alias("day")).agg(
+        F.sum(exact_money("total_price")).alias("spend"), F.min("invoice").alias("low"), F.max("invoice").alias("high"))
+    per_customer = days.groupBy("customer_id").agg(
+        F.min("day").alias("first"), F.max("day").alias("last"), F.count("*").alias("orders"), F.sum("spend").cast("double").alias("spend"),
+        F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high")
+    return per_customer.select(
+        "customer_id",
+        (F.datediff("last", "first") / DAYS_PER_WEEK).alias("recency"),
+        (F.datediff(F.to_date(as_timestamp(as_of)), "first") / DAYS_PER_WEEK).alias("T"),
+        (F.col("orders") - 1).alias("frequency"),
+        (F.col("spend") / F.col("orders")).alias("monetary"),
+        "orders",
+    )
+
+
 def repeat_customers(summary: DataFrame) -> DataFrame:
     """Customers with more than one invoice."""
     return summary.where(F.col("frequency") > 1)

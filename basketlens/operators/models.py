@@ -15,6 +15,7 @@ Iso-Value Curves for Customer Base Analysis" (Journal of Marketing Research
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -92,7 +93,6 @@ def with_expected_purchases(
     alpha,
     a,
     b,
-    min_alpha: float = 0.0,
     need_unit_a: bool = True,
     x: str = "frequency",
     tx: str = "recency",
@@ -151,15 +151,15 @@ def with_discounted_clv(
     alpha,
     a,
     b,
-    min_alpha: float,
     need_unit_a: bool = True,
     value: str = "expected_average_profit",
     out: str = "clv",
+    x: str = "frequency",
 ) -> DataFrame:
     """Add ``out``: sum over months i of value * (E(w i) - E(w (i-1))) / (1+d)^i,
     with ``w`` weeks per month; null where ``value`` is null."""
     horizons = {f"_clv_e{i}": WEEKS_PER_MONTH * i for i in range(1, months + 1)}
-    df = with_expected_purchases(df, horizons, r, alpha, a, b, min_alpha, need_unit_a)
+    df = with_expected_purchases(df, horizons, r, alpha, a, b, need_unit_a, x=x)
     total = F.lit(0.0)
     for i in range(1, months + 1):
         prev = F.col(f"_clv_e{i - 1}") if i > 1 else F.lit(0.0)
@@ -214,12 +214,9 @@ class SpendModel:
     iterations: int
 
 
-# Step lengths tried in one pass, as fractions of the Newton step.
-STEP_FRACTIONS = (1.0, 0.5, 0.25, 0.1, 0.03, 0.01)
-TRIALS_PER_PASS = len(STEP_FRACTIONS)
-# Largest number of distinct purchase counts whose log-gamma terms are summed
-# on the driver; beyond it they are summed by Spark.
-DRIVER_HISTOGRAM_LIMIT = 200_000
+# Fractions of the Newton step that are tried, those of one group in one pass.
+# The full step is nearly always right, so it is tried alone.
+STEP_FRACTIONS = ((1.0,), (0.5, 0.25, 0.1, 0.03, 0.01), (1e-3, 1e-4, 1e-5), (1e-6, 1e-7, 1e-8))
 
 
 def _trial_rows(frame: DataFrame, thetas: list[list[float]], names: tuple[str, ...]) -> DataFrame:
@@ -227,23 +224,22 @@ def _trial_rows(frame: DataFrame, thetas: list[list[float]], names: tuple[str, .
 
     The trial vectors travel as one array literal, which generated code reads
     from a reference rather than inlining, so every pass of a fit reuses the
-    same compiled code. Passes always carry ``TRIALS_PER_PASS`` trials.
+    same compiled code.
     """
-    padded = list(thetas) + [thetas[-1]] * (TRIALS_PER_PASS - len(thetas))
-    if all(math.isfinite(v) for th in padded for v in th):
+    if all(math.isfinite(v) for th in thetas for v in th):
         # One SQL expression is built with a single call, where column
         # functions would need one call per literal.
         trials = F.expr("array({})".format(", ".join(
             "named_struct('k', {}, {})".format(
                 k, ", ".join(f"'{n}', {float(v):.17e}D" for n, v in zip(names, th))
             )
-            for k, th in enumerate(padded)
+            for k, th in enumerate(thetas)
         )))
     else:
         trials = F.array(
             *[
                 F.struct(F.lit(k).alias("k"), *[F.lit(float(v)).alias(n) for n, v in zip(names, th)])
-                for k, th in enumerate(padded)
+                for k, th in enumerate(thetas)
             ]
         )
     return frame.select("*", F.explode(trials).alias("trial"))
@@ -270,48 +266,26 @@ def _trial_sums(frame: DataFrame, thetas, names, sums: dict[str, Column], terms=
 
 class _CountHistogram:
     """Customers per purchase count ``x``, for the terms that depend on ``x``
-    alone. Summed on the driver when the number of distinct counts is within
-    a checked bound, otherwise by a Spark aggregation over the histogram.
+    alone: they are summed over distinct counts instead of customers.
 
     The same aggregation computes the fit's input checks: ``checks`` maps a
-    name to a per-count aggregate and how counts combine (``"sum"`` or
-    ``"max"``), so checking the input costs no extra scan. ``n`` is always
-    the number of customers.
+    name to a per-count aggregate and how counts combine, so checking the
+    input costs no extra scan. ``n`` is always the number of customers.
     """
 
-    def __init__(self, customers: DataFrame, checks: dict[str, tuple[Column, str]]):
-        hist = customers.groupBy(F.col("frequency").cast("double").alias("x")).agg(
+    def __init__(self, customers: DataFrame, checks: dict[str, tuple[Column, Callable[[str], Column]]]):
+        self.frame = customers.groupBy(F.col("frequency").cast("double").alias("x")).agg(
             F.count(F.lit(1)).alias("w"), *[agg.alias(k) for k, (agg, _) in checks.items()]
-        )
-        rows = hist.limit(DRIVER_HISTOGRAM_LIMIT + 1).collect()
-        combine = {"sum": F.sum, "max": F.max}
-        if len(rows) <= DRIVER_HISTOGRAM_LIMIT:
-            self.rows, self.frame = [(r["x"], r["w"]) for r in rows], None
-            self.check = {"n": sum(r["w"] for r in rows)}
-            for k, (_, how) in checks.items():
-                values = [r[k] for r in rows if r[k] is not None]
-                self.check[k] = (sum(values) if how == "sum" else max(values)) if values else None
-        else:
-            self.rows, self.frame = None, hist.persist()
-            self.check = hist.agg(
-                F.sum("w").alias("n"), *[combine[how](k).alias(k) for k, (_, how) in checks.items()]
-            ).collect()[0].asDict()
-
-    def totals(self, thetas, names, spark_sums: dict, local_terms) -> list[dict]:
-        if self.frame is not None:
-            return _trial_sums(self.frame, thetas, names, spark_sums)
-        out = []
-        for theta in thetas:
-            acc: dict[str, float] = {}
-            for x, w in self.rows:
-                for name, value in local_terms(x, *theta).items():
-                    acc[name] = acc.get(name, 0.0) + w * value
-            out.append(acc)
-        return out
+        ).persist()
+        self.check = self.frame.agg(
+            F.sum("w").alias("n"), *[combine(k).alias(k) for k, (_, combine) in checks.items()]
+        ).first().asDict()
+
+    def totals(self, thetas, names, sums: dict[str, Column]) -> list[dict]:
+        return _trial_sums(self.frame, thetas, names, sums)
 
     def release(self):
-        if self.frame is not None:
-            self.frame.unpersist()
+        self.frame.unpersist()
 
 
 # Largest |log parameter| a fit may reach before it is declared divergent.
@@ -365,9 +339,9 @@ def _minimise(evaluate, phi0: list[float], gtol: float, max_iter: int, what: str
     """Newton's method over ``phi`` where ``evaluate(points)`` returns
     ``[(f, grad, hessian)]`` for several points in one distributed pass.
 
-    Each pass tries several fractions of the (modified) Newton step and keeps
-    the longest one that decreases the objective enough (Armijo); the Hessian
-    at the kept point comes with it, so an iteration costs one pass. Near the
+    Keeps the longest tried fraction of the (modified) Newton step that
+    decreases the objective enough (Armijo); the Hessian at the kept point comes
+    with it, so an iteration with a full step costs one pass. Near the
     minimum the full step is taken and convergence is quadratic.
     """
     n = len(phi0)
@@ -388,8 +362,7 @@ def _minimise(evaluate, phi0: list[float], gtol: float, max_iter: int, what: str
             d = [di * MAX_STEP / longest for di in d]
             slope *= MAX_STEP / longest
         accepted = None
-        for shrink in (1.0, 1e-3, 1e-6):
-            steps = [shrink * m for m in STEP_FRACTIONS]
+        for steps in STEP_FRACTIONS:
             points = [[p + st * di for p, di in zip(phi, d)] for st in steps]
             for st, pt, (fs, gs, hs) in zip(steps, points, evaluate(points)):
                 if not (math.isfinite(fs) and all(math.isfinite(x) for x in gs)):
@@ -456,12 +429,12 @@ def fit_purchase_model(
     Raises :class:`ModelFitError` on no rows, invalid rows or no convergence.
     """
     histogram = _CountHistogram(summary, {
-        "max_t": (F.max("T"), "max"),
+        "max_t": (F.max("T"), F.max),
         "bad": (F.count_if(
             F.col("frequency").isNull() | F.col("recency").isNull() | F.col("T").isNull()
             | (F.col("frequency") < 0) | (F.col("recency") < 0)
             | (F.col("recency") > F.col("T")) | F.isnan("recency") | F.isnan("T")
-        ), "sum"),
+        ), F.sum),
     })
     check = histogram.check
     if not check["n"]:
@@ -552,23 +525,10 @@ def fit_purchase_model(
         "h_b_b": wt * (trigamma(x + b) - trigamma(x + a + b)),
     }
 
-    def local_terms(xv, r_, al_, a_, b_):
-        tg_ab = py_trigamma(xv + a_ + b_)
-        return {
-            "ll": math.lgamma(xv + r_) + math.lgamma(xv + b_) - math.lgamma(xv + a_ + b_),
-            "dr": py_digamma(xv + r_),
-            "da": -py_digamma(xv + a_ + b_),
-            "db": py_digamma(xv + b_) - py_digamma(xv + a_ + b_),
-            "h_r_r": py_trigamma(xv + r_),
-            "h_a_a": -tg_ab,
-            "h_a_b": -tg_ab,
-            "h_b_b": py_trigamma(xv + b_) - tg_ab,
-        }
-
     def evaluate(points):
         thetas = [[math.exp(p) for p in pt] for pt in points]
         cust = _trial_sums(frame, thetas, names, customer_sums, terms)
-        hist = histogram.totals(thetas, names, count_sums, local_terms)
+        hist = histogram.totals(thetas, names, count_sums)
         out = []
         for k, (r_, al_, a_, b_) in enumerate(thetas):
             tot = dict(cust[k])
@@ -621,7 +581,7 @@ def fit_spend_model(
         "bad": (F.count_if(
             F.col("frequency").isNull() | F.col("monetary").isNull() | F.isnan("monetary")
             | (F.col("monetary") <= 0) | (F.col("frequency") <= 0)
-        ), "sum"),
+        ), F.sum),
     })
     check = histogram.check
     if not check["n"]:
@@ -663,21 +623,10 @@ def fit_spend_model(
         "h_q_q": wt * trigamma(px + q),
     }
 
-    def local_terms(xv, p_, q_, v_):
-        tg = py_trigamma(xv * p_ + q_)
-        return {
-            "ll": math.lgamma(xv * p_ + q_) - math.lgamma(xv * p_),
-            "dp": xv * (py_digamma(xv * p_ + q_) - py_digamma(xv * p_)),
-            "dq": py_digamma(xv * p_ + q_),
-            "h_p_p": xv * xv * (tg - py_trigamma(xv * p_)),
-            "h_p_q": xv * tg,
-            "h_q_q": tg,
-        }
-
     def evaluate(points):
         thetas = [[math.exp(t) for t in pt] for pt in points]
         cust = _trial_sums(frame, thetas, names, customer_sums, terms)
-        hist = histogram.totals(thetas, names, count_sums, local_terms)
+        hist = histogram.totals(thetas, names, count_sums)
         out = []
         for k, (p_, q_, v_) in enumerate(thetas):
             tot = dict(cust[k])

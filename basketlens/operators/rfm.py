@@ -11,6 +11,7 @@ from basketlens.functions.columns import (
     as_timestamp,
     bucket_sql,
     elapsed_days,
+    exact_money,
     rfm_score_code,
     rfm_segment,
 )
@@ -34,7 +35,7 @@ def invoice_partials(lines: DataFrame) -> DataFrame:
     large share of all lines sends one row per partition, not per line.
     """
     return lines.groupBy("customer_id", "invoice").agg(
-        F.sum("total_price").alias("spend"),
+        F.sum(exact_money("total_price")).alias("spend"),
         F.sum("quantity").alias("units"),
         F.min("invoice_date").alias("first_date"),
         F.max("invoice_date").alias("last_date"),

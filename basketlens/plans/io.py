@@ -1,7 +1,8 @@
 """Writing job outputs: Parquet tables, CSV folders and partitioned folders.
 
-Each writer replaces earlier output at its path and returns the table read
-back from storage, so callers get exactly the rows that were written and the
+Each writer first computes the whole result in the shared checkpoint folder and
+then replaces earlier output at its path, so a failed run leaves that as it was.
+It returns the table read back from storage, so callers get exactly the rows that were written and the
 result no longer depends on the lineage that produced it.
 """
 
@@ -12,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from basketlens.session import new_output_path
+from basketlens.session import materialize, output_path
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -21,13 +22,13 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing earlier output."""
-    df.write.mode("overwrite").parquet(path)
+    materialize(df).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def write_job_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write a job's result to a fresh folder under the output root."""
-    return write_table(df, new_output_path(spark, name))
+    """Write a job's result to its folder under the output root."""
+    return write_table(df, output_path(spark, name))
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
@@ -39,7 +40,7 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
     """
     schema: T.StructType = df.schema
     (
-        df.write.mode("overwrite")
+        materialize(df).write.mode("overwrite")
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
@@ -56,5 +57,5 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, by: str) -> DataFrame:
     """Write one Parquet folder per value of ``by``, replacing earlier
     output; read back, the folders give the column back."""
-    df.write.mode("overwrite").partitionBy(by).parquet(path)
+    materialize(df).write.mode("overwrite").partitionBy(by).parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -24,10 +24,14 @@ from basketlens.plans.pipelines import (
     monthly_segment_counts,
     predicted_value_pipeline,
     rfm_scores_pipeline,
+    cohort_value,
+    predicted_value_by_purchase_days,
+    segment_history,
     segment_migration,
+    segment_top_products,
     segment_value_crosstab,
 )
-from basketlens.session import materialize, new_output_path
+from basketlens.session import materialize, new_output_path, output_path
 from basketlens.sources import lines as src
 
 
@@ -79,6 +83,20 @@ def predicted_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return io.write_job_table(spark, predicted, "predicted_value")
 
 
+def predicted_value_by_purchase_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forecast that counts days with purchases, not invoices; written."""
+    predicted, _, _ = predicted_value_by_purchase_days(_lines(spark, tables_dir))
+    return io.write_job_table(spark, predicted, "predicted_value_by_purchase_days")
+
+
+def lines_without_resent_job(spark, tables_dir):
+    """Invoice lines without those that were delivered again later, which go
+    to a table of their own."""
+    marked = materialize(cleaning.mark_resent(_lines(spark, tables_dir)))
+    io.write_job_table(spark, marked.where("resent").drop("resent"), "resent_lines")
+    return io.write_job_table(spark, marked.where("not resent").drop("resent"), "lines_without_resent")
+
+
 def rfm_clean_lines_job(spark, tables_dir):
     return io.write_job_table(spark, cleaning.rfm_lines(_lines(spark, tables_dir)), "rfm_clean_lines")
 
@@ -97,7 +115,12 @@ def predicted_clean_lines_job(spark, tables_dir):
 def rfm_csv_export_job(spark, tables_dir):
     """The RFM customer table as a CSV folder with a header."""
     scored = rfm_scores_pipeline(_lines(spark, tables_dir))
-    return io.write_csv(rfm.segments(scored), new_output_path(spark, "rfm_csv_export"))
+    return io.write_csv(rfm.segments(scored), output_path(spark, "rfm_csv_export"))
+
+
+def historical_csv_export_job(spark, tables_dir):
+    """Historical value and tier of every customer as a CSV folder."""
+    return io.write_csv(historical_value_pipeline(_lines(spark, tables_dir)), output_path(spark, "historical_csv_export"))
 
 
 def predicted_csv_export_numbered_job(spark, tables_dir):
@@ -109,14 +132,14 @@ def predicted_csv_export_numbered_job(spark, tables_dir):
     numbered = numbered.select(
         (F.col("_pos") - 1).alias("row_id"), *forecast.PREDICTED_COLUMNS
     )
-    return io.write_csv(numbered, new_output_path(spark, "predicted_csv_export_numbered"))
+    return io.write_csv(numbered, output_path(spark, "predicted_csv_export_numbered"))
 
 
 def segment_campaign_export_job(spark, tables_dir):
     """One folder of customer ids per RFM segment."""
     scored = rfm_scores_pipeline(_lines(spark, tables_dir))
     ids = scored.select("segment", F.col("customer_id").alias("new_customer_id"))
-    written = io.write_partitioned(ids, new_output_path(spark, "segment_campaign_export"), "segment")
+    written = io.write_partitioned(ids, output_path(spark, "segment_campaign_export"), "segment")
     return written.select("segment", "new_customer_id")
 
 
@@ -416,11 +439,24 @@ def monthly_segment_counts_job(spark, tables_dir):
     return monthly_segment_counts(_lines(spark, tables_dir))
 
 
-def forecast_backtest_job(spark, tables_dir):
-    return forecast_backtest(_lines(spark, tables_dir))
+def segment_history_job(spark, tables_dir):
+    return io.write_job_table(spark, segment_history(_lines(spark, tables_dir)), "segment_history")
 
 
-__all__ = [name for name in dir() if name.endswith("_job")]
+def segment_top_products_job(spark, tables_dir):
+    return segment_top_products(_lines(spark, tables_dir))
+
+
+def cohort_value_job(spark, tables_dir):
+    return cohort_value(_lines(spark, tables_dir))
+
+
+def active_customer_probability_job(spark, tables_dir):
+    return forecast.active_probability_by_set(_summary(spark, tables_dir), _params(spark, tables_dir))
+
+
+def forecast_backtest_job(spark, tables_dir):
+    return forecast_backtest(_lines(spark, tables_dir))
 
 
 def rfm_segment_summary_from_lines_job(spark, tables_dir):

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import DAYS_PER_WEEK, as_timestamp
+from basketlens.functions.columns import DAYS_PER_WEEK, as_timestamp, exact_money
 from basketlens.operators import cleaning, forecast, historical, lifetime, rfm
 from basketlens.operators.models import fit_purchase_model, with_expected_purchases
 from basketlens.operators.snapshots import score_snapshots, snapshot_metrics
@@ -42,12 +42,20 @@ def predicted_value_pipeline(
     Returns ``(table, purchase model, spend model)``.
     """
     capped, _ = cleaning.capped_lines(lines, block_rows)
-    summary = lifetime.lifetime_summary(capped, as_of)
-    return forecast.predicted_value_from_summary(
-        summary, months, discount_rate, purchase_penalty, spend_penalty, block_rows
+    return forecast.predicted_value(
+        lifetime.lifetime_with_repeats(capped, as_of), "repeats", "frequency",
+        months, discount_rate, purchase_penalty, spend_penalty, block_rows,
     )
 
 
+def predicted_value_by_purchase_days(lines: DataFrame, as_of=DEFAULT_AS_OF, **options):
+    """The same forecast in which all orders of a day are one purchase and only
+    later days count as repeat purchases. Customers who came back on no other
+    day stay in, with no repeat purchase and one order for the spend model."""
+    capped, _ = cleaning.capped_lines(lines)
+    return forecast.predicted_value(lifetime.purchase_days_summary(capped, as_of), "frequency", "orders", **options)
+
+
 def customer_scorecard(lines: DataFrame, as_of=DEFAULT_AS_OF, profit: float = 0.10) -> DataFrame:
     """One row per customer known to any of the three jobs: RFM segment and
     spend, historical value and tier, predicted value and tier. The three
@@ -131,24 +139,71 @@ def monthly_segment_counts(lines: DataFrame, snapshots=None, block_rows: int | N
     )
 
 
-def monthly_segment_counts_by_snapshot(lines: DataFrame, snapshots=None) -> DataFrame:
-    """The same counts computed one snapshot at a time with the single-date
-    RFM job; slower, kept as an independent check of the grouped version."""
-    snapshots = snapshots or month_starts()
-    clean = materialize(cleaning.rfm_lines(lines))
-    parts = []
-    for d in snapshots:
-        earlier = clean.where(F.col("invoice_date") < as_timestamp(d))
-        scored = rfm.score_rfm(rfm.rfm_metrics(earlier, d))
-        parts.append(
-            scored.groupBy("segment").agg(
-                F.count(F.lit(1)).alias("customers"), F.sum("monetary").alias("monetary")
-            ).select(as_timestamp(d).alias("as_of"), "segment", "customers", "monetary")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def segment_history(lines: DataFrame, snapshots=None, block_rows: int | None = None) -> DataFrame:
+    """Each customer's segments as dated intervals over the snapshot dates.
+
+    One row per customer and longest run of consecutive snapshots with one
+    segment: ``valid_from`` is its first date, ``valid_to`` the date after it
+    (null when it lasts to the end) and ``snapshots`` its length.
+    """
+    dates = sorted(snapshots or month_starts())
+    scored = score_snapshots(snapshot_metrics(cleaning.rfm_lines(lines), dates), block_rows)
+    place = F.row_number().over(Window.partitionBy("customer_id", "segment").orderBy("snapshot"))
+    runs = scored.withColumn("run", F.col("snapshot") - place).groupBy("customer_id", "segment", "run").agg(
+        F.min("snapshot").alias("first"), F.max("snapshot").alias("last"), F.count("*").alias("snapshots"))
+    date = lambda index: F.get(F.array(*map(as_timestamp, dates)), index.cast("int"))
+    return runs.select("customer_id", "segment", date(F.col("first")).alias("valid_from"), date(F.col("last") + 1).alias("valid_to"), "snapshots")
+
+
+def segment_top_products(lines: DataFrame, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+    """The ``k`` products that most customers of each RFM segment bought."""
+    segments = materialize(rfm_scores_pipeline(lines, as_of).select("customer_id", "segment"))
+    sizes = segments.groupBy("segment").agg(F.count("*").alias("members"))
+    bought = cleaning.rfm_lines(lines).where("quantity > 0").groupBy("customer_id", "stock_code").agg(F.sum("quantity").alias("quantity"))
+    products = bought.join(segments, "customer_id").groupBy("segment", "stock_code").agg(
+        F.count("*").alias("customers"), F.sum("quantity").alias("quantity"))
+    position = F.row_number().over(Window.partitionBy("segment").orderBy(F.desc("customers"), "stock_code")).cast("long")
+    top = products.withColumn("position", position).where(F.col("position") <= k).join(sizes, "segment")
+    return top.select("segment", "position", "stock_code", "customers", (F.col("customers") / F.col("members")).alias("share"), "quantity")
+
+
+def cohort_value(lines: DataFrame) -> DataFrame:
+    """Customers by the month of their first purchase, followed over later months.
+
+    One row per cohort and month with purchases: how many of the cohort bought,
+    what they spent, and the spend per cohort customer up to then.
+    """
+    month = F.trunc("invoice_date", "month")
+    monthly = cleaning.historical_lines(lines).groupBy("customer_id", month.alias("month")).agg(F.sum(exact_money("total_price")).alias("spend"))
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    active = monthly.withColumn("cohort", cohort).groupBy("cohort", "month").agg(F.count("*").alias("active_customers"), F.sum("spend").alias("spend"))
+    by_month = Window.partitionBy("cohort").orderBy("month")  # one row per month
+    customers = F.first("active_customers").over(by_month)
+    return active.select(
+        "cohort",
+        F.round(F.months_between("month", "cohort")).cast("long").alias("months_since"),
+        customers.alias("cohort_customers"),
+        "active_customers",
+        (F.col("active_customers") / customers).alias("retention"),
+        F.col("spend").cast("double").alias("spend"),
+        (F.sum("spend").over(by_month).cast("double") / customers).alias("value_to_date"),
+    )
+
+
+# Reference SQL (DuckDB)
+COHORT_VALUE_SQL = f"""
+WITH m AS (
+  SELECT customer_id, date_trunc('month', invoice_date)::DATE AS month, sum(total_price) AS spend
+  FROM ({cleaning.HISTORICAL_CLEAN_LINES_SQL}) GROUP BY ALL
+),
+c AS (SELECT customer_id, min(month) AS cohort FROM m GROUP BY ALL),
+n AS (SELECT cohort, count(*) AS cohort_customers FROM c GROUP BY ALL),
+a AS (SELECT cohort, month, count(*) AS active_customers, sum(spend) AS spend FROM m JOIN c USING (customer_id) GROUP BY ALL)
+SELECT cohort, date_diff('month', cohort, month) AS months_since, cohort_customers, active_customers,
+       active_customers / cohort_customers AS retention, spend,
+       sum(spend) OVER (PARTITION BY cohort ORDER BY month) / cohort_customers AS value_to_date
+FROM a JOIN n USING (cohort)
+"""
 
 
 def forecast_backtest(
@@ -167,15 +222,15 @@ def forecast_backtest(
     cut, stop = as_timestamp(cutoff), as_timestamp(end)
     calibration_lines = lines.where(F.col("invoice_date") < cut)
     capped, _ = cleaning.capped_lines(calibration_lines)
-    summary = materialize(lifetime.lifetime_summary(capped, cutoff))
-    model = fit_purchase_model(summary, purchase_penalty)
+    summary = materialize(lifetime.lifetime_with_repeats(capped, cutoff))
+    model = fit_purchase_model(summary.withColumn("frequency", F.col("repeats")), purchase_penalty)
     # Whole days between the dates (timedelta.days rounds down), in weeks.
     span = dt.datetime.fromisoformat(str(end)) - dt.datetime.fromisoformat(str(cutoff))
     horizon = span.days / DAYS_PER_WEEK
     predicted = with_expected_purchases(
         summary,
         {"predicted_purchases": horizon},
-        model.r, model.alpha, model.a, model.b, model.alpha, abs(model.a - 1.0) < 1e-10,
+        model.r, model.alpha, model.a, model.b, abs(model.a - 1.0) < 1e-10, x="repeats",
     )
     holdout = (
         cleaning.positive_lines(lines)
@@ -189,15 +244,3 @@ def forecast_backtest(
         "predicted_purchases",
         F.coalesce(F.col("actual_purchases"), F.lit(0)).cast("long").alias("actual_purchases"),
     )
-
-
-__all__ = [
-    "rfm_scores_pipeline",
-    "historical_value_pipeline",
-    "predicted_value_pipeline",
-    "customer_scorecard",
-    "segment_value_crosstab",
-    "segment_migration",
-    "monthly_segment_counts",
-    "forecast_backtest",
-]

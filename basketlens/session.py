@@ -34,13 +34,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a new local one only if unset."""
+    """The session's checkpoint folder, which the driver and all executors share.
+
+    If none is set, a local session gets a new temporary one; a cluster must
+    name one, as its machines don't share such folders.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         conf = tempfile.mkdtemp(prefix="basketlens-checkpoint-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir()
@@ -55,8 +61,13 @@ def output_root(spark: SparkSession) -> str:
     return os.path.join(ensure_checkpoint_dir(spark), "basketlens-output")
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """Where the job ``name`` keeps its output; each run replaces the last."""
+    return os.path.join(output_root(spark), name)
+
+
 def new_output_path(spark: SparkSession, name: str) -> str:
-    """A fresh output path for one run of the job ``name``."""
+    """A new folder for a table that one run builds up in several steps."""
     return os.path.join(output_root(spark), name, uuid.uuid4().hex)
 
 

@@ -88,8 +88,8 @@ def parse_invoice_date(c: Column) -> Column:
     serial whose fraction is the time of day, to the nearest second."""
     seconds = F.round(c.try_cast("decimal(24,10)") * F.lit(86400)).cast("long")
     serial = F.timestamp_add("SECOND", seconds, F.lit(SERIAL_EPOCH).cast("timestamp_ntz"))
-    iso = F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
-    dmy = F.try_to_timestamp(c, F.lit("dd/MM/yyyy HH:mm")).cast("timestamp_ntz")
+    iso = c.try_cast("timestamp_ntz")
+    dmy = F.regexp_replace(c, r"^(..)/(..)/(....) (.*)$", "$3-$2-$1 $4:00").try_cast("timestamp_ntz")
     return (
         F.when(c.rlike(_ISO), iso)
         .when(c.rlike(_DMY), dmy)

@@ -9,8 +9,8 @@ import os
 import duckdb
 import pytest
 
-from basketlens.operators import cleaning, historical, lifetime, profiling, rfm
-from basketlens.plans import jobs, upserts
+from basketlens.operators import cleaning, forecast, historical, lifetime, profiling, rfm
+from basketlens.plans import jobs, pipelines, upserts
 
 TABLES = ("invoice_lines", "rfm_metrics", "customer_totals", "lifetime_summary", "model_params")
 
@@ -56,6 +56,10 @@ CASES = {
     "top_historical_value": (jobs.top_historical_value_job, historical.TOP_HISTORICAL_VALUE_SQL),
     "bottom_historical_value": (jobs.bottom_historical_value_job, historical.BOTTOM_HISTORICAL_VALUE_SQL),
     "lifetime_summary": (jobs.lifetime_summary_job, lifetime.LIFETIME_SUMMARY_SQL),
+    "historical_csv_export": (jobs.historical_csv_export_job, historical.HISTORICAL_VALUE_SQL),
+    "lines_without_resent": (jobs.lines_without_resent_job, cleaning.LINES_WITHOUT_RESENT_SQL),
+    "cohort_value": (jobs.cohort_value_job, pipelines.COHORT_VALUE_SQL),
+    "active_customer_probability": (jobs.active_customer_probability_job, forecast.ACTIVE_PROBABILITY_SQL),
     "repeat_customers": (jobs.repeat_customers_job, lifetime.REPEAT_CUSTOMERS_SQL),
 }
 

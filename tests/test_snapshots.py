@@ -6,17 +6,19 @@ import datetime as dt
 import math
 import os
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import as_timestamp
 from basketlens.operators.snapshots import score_snapshots, snapshot_metrics
-from basketlens.operators import cleaning
+from basketlens.operators import cleaning, rfm
 from basketlens.plans.pipelines import (
+    month_starts,
     monthly_segment_counts,
-    monthly_segment_counts_by_snapshot,
     rfm_scores_pipeline,
     segment_migration,
 )
+from basketlens.session import materialize
 from basketlens.sources.lines import read_invoice_lines
 
 
@@ -43,12 +45,31 @@ def test_grouped_scores_match_single_dates(spark, small_tables):
         assert g[:2] == row[:2] and math.isclose(g[2], row[2], rel_tol=1e-9) and g[3:] == row[3:], key
 
 
+def counts_by_snapshot(lines: DataFrame, snapshots=None) -> DataFrame:
+    """The same counts, one snapshot at a time with the single-date job."""
+    snapshots = snapshots or month_starts()
+    clean = materialize(cleaning.rfm_lines(lines))
+    parts = []
+    for d in snapshots:
+        earlier = clean.where(F.col("invoice_date") < as_timestamp(d))
+        scored = rfm.score_rfm(rfm.rfm_metrics(earlier, d))
+        parts.append(
+            scored.groupBy("segment").agg(
+                F.count(F.lit(1)).alias("customers"), F.sum("monetary").alias("monetary")
+            ).select(as_timestamp(d).alias("as_of"), "segment", "customers", "monetary")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def test_monthly_counts_match_loop(spark, small_tables):
     lines = _lines(spark, small_tables)
     fast = sorted((r["as_of"], r["segment"], r["customers"], round(r["monetary"], 6))
                   for r in monthly_segment_counts(lines).collect())
     slow = sorted((r["as_of"], r["segment"], r["customers"], round(r["monetary"], 6))
-                  for r in monthly_segment_counts_by_snapshot(lines).collect())
+                  for r in counts_by_snapshot(lines).collect())
     assert fast == slow
 
 
