@@ -40,7 +40,7 @@ from basketlens.plans.io import table_path
 #: and how many of a cluster take part in every block.
 BLOCK_SETS, PILOT_SETS = 1000, 50
 #: Sets that may meet at an index entry before it counts as common.
-FEW = 16
+FEW = 5
 _SALT = np.uint64(0x5851F42D4C957F2D)
 
 
