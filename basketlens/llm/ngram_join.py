@@ -379,10 +379,12 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80)
     block, every = F.pmod(F.xxhash64("set_id"), "blocks"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     pilot = F.pmod(F.xxhash64("set_id", F.lit("pilot")), "n") < PILOT_SETS
     places = F.transform(F.when(pilot, every).otherwise(F.array(block)), lambda x: F.struct(x.alias("i"), x.alias("j"), F.lit(0).cast("long").alias("side")))
-    joined = connected_components(_links(docs, member.withColumns({"component": F.col("set_id"), "places": places}), width, percent))
+    sets = stored(_clustered_sets(docs, member.withColumns({"component": F.col("set_id"), "places": places}), width), "ngram-sets")
+    joined = connected_components(_links(sets, percent))
     large = member.where("blocks > 1")
     if not large.isEmpty():
-        more = stored(_links(docs, _across_blocks(large, joined), width, percent), "ngram-links")
+        across = _across_blocks(large, joined).select("set_id", "cluster", "component", "places")
+        more = stored(_links(sets.select("set_id", "elements").join(across, "set_id"), percent), "ngram-links")
         if not more.isEmpty():
             joined = connected_components(more.union(joined.select("node", "component")))
 
@@ -405,12 +407,17 @@ def _candidates(docs: DataFrame, profile: DataFrame, width: int, percent: int) -
     return pairs.mapInArrow(_near_sketches(percent), "a long, b long").union(common)
 
 
-def _links(docs: DataFrame, placed: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between sets that have a place in common."""
+def _clustered_sets(docs: DataFrame, placed: DataFrame, width: int) -> DataFrame:
+    """The elements of the sets in ``placed``, with their places."""
     place = "struct<i: long, j: long, side: long>"
     wanted = placed.select("doc_id", F.col("set_id").alias("wanted"), "cluster", "component", "places")
     sets = docs.join(wanted, "doc_id").mapInArrow(_sets(width), f"set_id long, wanted long, cluster long, component long, places array<{place}>, elements binary")
-    dealt = sets.where("set_id = wanted").select("set_id", "cluster", "component", "elements", F.inline("places"))
+    return sets.where("set_id = wanted").drop("wanted")
+
+
+def _links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links between sets that have a place in common."""
+    dealt = sets.select("set_id", "cluster", "component", "elements", F.inline("places"))
     return dealt.groupBy("cluster", "i", "j").applyInArrow(_links_between(percent), "a long, b long")
 
 
