@@ -31,6 +31,8 @@ KINDS = ("email", "ip", "card", "phone", "secret")
 TRAINING_SPANS = 20_000
 #: Hash places of neighbouring words.
 PLACES = 256
+#: Length from which on the classifier treats candidates as equally long.
+LONG = 128
 
 Span = tuple[int, int, int]  # start, number of the kind, end
 
@@ -44,7 +46,7 @@ _DIGIT = re.compile(r"[0-9]")
 #: What resembles personal data, by number of the kind.
 _RESEMBLES = {
     3: re.compile(r"(?<![\w+.(-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ -])[0-9]{3,4}[ -][0-9]{3,4}(?![\w-])"),
-    4: re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{16,128}(?![A-Za-z0-9_-])"),
+    4: re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{16,}"),
 }
 _KEY_SHAPES = re.compile(r"AKIA[0-9A-Z]{16}|[0-9a-f]{16,}|gh[pousr]_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]+|sk-[A-Za-z0-9]{20,}")
 _TELLING_BEFORE = re.compile(r"(?:password|passwd|pwd|token|secret|key|credential|phone|tel|call|fax|mobile)\W{0,5}$", re.I)
@@ -90,11 +92,21 @@ def certain_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def _within_word(text: str, span: Span) -> bool:
+    """Whether a card number is a stretch of digits next to a letter, as in a long key."""
+    start, kind, end = span
+    return kind == 2 and " " not in text[start:end] and (text[max(0, start - 1) : start] + text[end : end + 1]).upper().isupper()
+
+
 def candidate_spans(text: str, certain: list[Span]) -> list[Span]:
-    """Spans that resemble personal data and overlap no certain one."""
+    """Spans that resemble personal data and overlap no certain one.
+
+    Digits within a word that happen to make a valid card number don't rule
+    out the word.
+    """
     if not _DIGIT.search(text):
         return []
-    taken, found = certain, []
+    taken, found = [x for x in certain if not _within_word(text, x)], []
     for kind, pattern in _RESEMBLES.items():
         for m in pattern.finditer(text):
             if _DIGIT.search(m[0]) and (kind != 4 or re.search("[A-Za-z]", m[0])):
@@ -125,7 +137,8 @@ def span_features(text: str, span: Span, votes: list[int]) -> np.ndarray:
     """Votes, shape and hashed neighbouring words of a candidate."""
     start, kind, end = span
     value = text[start:end]
-    shape = [kind == 3, kind == 4, len(value) / 64, sum(map(str.isdigit, value)) / len(value), len(set(value)) / len(value), value.isupper()]
+    length = min(len(value), LONG)
+    shape = [kind == 3, kind == 4, length / 64, sum(map(str.isdigit, value)) / len(value), len(set(value)) / length, value.isupper()]
     out = np.zeros(len(votes) + len(shape) + PLACES)
     out[: len(votes) + len(shape)] = [*votes, *shape]
     for side, words in (("<", text[max(0, start - 24) : start].split()[-1:]), (">", text[end : end + 24].split()[:1])):
@@ -201,7 +214,7 @@ def find_personal_data(docs: DataFrame, mask: bool = False, training_spans: int
     ``spans``: an array of ``kind`` (one of KINDS), ``start`` and ``end`` in
     code points, end exclusive, and ``certain`` (true for strict patterns).
     With ``mask``, also ``text`` with the spans masked (see :func:`masked`).
-    Certain spans of different kinds may overlap. Labeller reliabilities come
+    Certain spans of different kinds may overlap, and a key may hold a card number. Labeller reliabilities come
     from all documents; the classifier is trained on about ``training_spans``
     candidates. Null and empty texts have no spans; an empty table gives an
     empty result.

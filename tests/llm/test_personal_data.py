@@ -56,6 +56,23 @@ def test_documents(spark):
     assert found[82].text == "<phone> " * 5000
 
 
+def test_keys_of_any_length_are_found(spark):
+    rng = random.Random(3)
+    made_up = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    safe = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_"
+    texts = [f"token {made_up('0123456789abcdef', n)} today" for n in (32, 64, 128, 129, 256, 4096) for _ in range(10)]
+    texts += [f"key eyJ{made_up(safe, 20)}.eyJ{made_up(safe, 300)}.{made_up(safe, 342)} today" for _ in range(10)]
+    texts += [f"see chapter on-the-well-known-habits-of-birds-{i} today" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {x.record.doc_id: x.text for x in find_personal_data(docs, mask=True).collect()}
+    assert any(certain_spans(x) for x in texts[:60])  # digits within a key that make a valid card number
+    for i in range(60):
+        assert found[i] == "token <secret> today", texts[i]
+    for i in range(60, 70):
+        assert found[i] == "key <secret>.<secret>.<secret> today", texts[i]
+    assert [found[i] for i in range(70, 130)] == texts[70:]
+
+
 def test_overlapping_spans_are_masked_once():
     assert masked("ab cd ef", [(3, 1, 5), (0, 0, 4)]) == "<email> ef"
 
