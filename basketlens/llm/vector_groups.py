@@ -28,6 +28,8 @@ WINDOW = 256
 MISSED = 1e-4
 #: Vectors of one group compared with each other or another block at a time.
 BLOCK_VECTORS = 1000
+#: Rows of a comparison whose cosines are held at a time.
+SLICE = 500
 
 
 def passes_needed(vectors: int, cosine: float) -> int:
@@ -60,34 +62,40 @@ def _hash_passes(passes: int):
     return run
 
 
-def _neighbours(cosine: float):
-    """Compares sorted vectors in windows; links each to one of its group."""
-    def link(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-        unit = _unit(np.concatenate([matrix(x["vector"]) for x in rows]))
-        ids = np.concatenate([x["class"].to_numpy() for x in rows])
-        near = unit @ unit.T >= cosine
-        np.fill_diagonal(near, True)
-        label = np.arange(len(ids))
-        while True:  # the smallest row that links reach
-            low = np.where(near, label, len(ids)).min(1)
-            if (low == label).all():
-                break
-            label = low
-        joined = label != np.arange(len(ids))
-        return pa.record_batch({"a": ids[label[joined]], "b": ids[joined]})
+def _links(unit: np.ndarray, ids: np.ndarray, others: np.ndarray, other_ids: np.ndarray, cosine: float) -> pa.RecordBatch:
+    """Links that join what any pair of a row and another at ``cosine`` joins."""
+    near = np.concatenate([unit[k : k + SLICE] @ others.T >= cosine for k in range(0, len(unit), SLICE)])
+    near &= ids[:, None] != other_ids
+    rows, columns = near.any(1), near.any(0)
+    near, both = near[rows][:, columns], np.concatenate([ids[rows], other_ids[columns]])
+    label = np.arange(len(both), dtype=np.int32)
+    first, last = label[: len(near)], label[len(near) :]
+    while len(both):  # the smallest row that links reach
+        before = label.copy()
+        np.minimum(first, np.where(near, last, np.int32(len(both))).min(1), out=first)
+        np.minimum(last, np.where(near, first[:, None], np.int32(len(both))).min(0), out=last)
+        if (label == before).all():
+            break
+    joined = label != np.arange(len(both))
+    return pa.record_batch({"a": both[label[joined]], "b": both[joined]})
 
+
+def _neighbours(cosine: float):
+    """Compares each of the sorted vectors with at least WINDOW before it."""
     def run(batches):
-        held, key = None, None
+        held, held_ids, key = None, None, None
         for batch in batches:
-            turn, size = batch["turn"].to_numpy(), batch["size"].to_numpy()
+            turn, size, ids = (batch[x].to_numpy() for x in ("turn", "size", "class"))
             start = np.flatnonzero(np.r_[True, (turn[1:] != turn[:-1]) | (size[1:] != size[:-1])]) if len(batch) else []
             for i, j in zip(start, [*start[1:], len(batch)]):
                 if key != (turn[i], size[i]):
-                    held, key = None, (turn[i], size[i])
+                    held, held_ids, key = np.zeros((0, size[i])), ids[:0], (turn[i], size[i])
                 for k in range(i, j, WINDOW):
-                    block = batch.slice(k, min(WINDOW, j - k))
-                    yield link([block] if held is None else [held, block])
-                    held = block
+                    end = min(k + WINDOW, j)
+                    unit = _unit(matrix(batch["vector"].slice(k, end - k)))
+                    held, held_ids = np.concatenate([held, unit]), np.concatenate([held_ids, ids[k:end]])
+                    yield _links(unit, ids[k:end], held, held_ids, cosine)
+                    held, held_ids = held[-WINDOW:], held_ids[-WINDOW:]
     return run
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
-from basketlens.llm.vector_groups import vector_components
+from basketlens.llm.vector_groups import WINDOW, _neighbours, vector_components
 from basketlens.llm.vector_search import top_inner_products
 from pyspark.sql import functions as F
 
@@ -60,6 +61,15 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
     assert all(x.kept == (x.vec_id == x.component_id) for x in found)
 
 
+def test_neighbours_reach_across_batches():
+    vectors = np.tile(np.random.default_rng(5).standard_normal((WINDOW, 32)), (2, 1))
+    n = len(vectors)
+    rows = pa.record_batch({"turn": np.zeros(n, int), "size": np.full(n, 32), "class": np.arange(n), "vector": pa.array(vectors.tolist())})
+    for length in (n, 100, WINDOW + 16):
+        found = [x for y in _neighbours(0.95)(rows.slice(i, length) for i in range(0, n, length)) for x in y.to_pylist()]
+        assert {tuple(sorted(x.values())) for x in found if x["a"] != x["b"]} == {(i, i + WINDOW) for i in range(WINDOW)}, length
+
+
 def test_search_matches_a_comparison_of_all_pairs(spark):
     rows = invented_vectors()
     asks = F.col("vec_id") % 20 == 0
