@@ -2,10 +2,13 @@
 
 Each pass hashes every vector with its own random hyperplanes, orders all
 vectors by the joined hash bits and compares each with the neighbours in a
-window of that order. Similar vectors agree on most bits, so they end up close
-in most passes; the number of passes follows the number of vectors so that a
-pair at the threshold is missed once in ``1 / MISSED`` times. What the passes
-link is joined into groups, and inside a group all links are counted exactly.
+window of that order. Similar vectors agree on most bits; the number of passes
+is such that a pair at the threshold agrees on the first bits in at least one of
+them but once in ``1 / MISSED`` times. Vectors that agree on these bits form a
+run. Where many vectors lie close together, runs are longer than the window, and
+their vectors are all compared with each other, so that the chance holds however
+the vectors are spread. What is linked is joined into groups, and inside a group
+all links are counted exactly.
 """
 
 from __future__ import annotations
@@ -22,21 +25,27 @@ from basketlens.llm.storage import parallelism, stored
 from basketlens.llm.vectors import matrix, usable
 from basketlens.plans.io import table_path
 
-#: Half the width of the neighbour window.
+#: Sorted vectors before each one that it is compared with.
 WINDOW = 256
-#: Chance of missing a pair at the threshold in all passes.
+#: Chance that a pair at the threshold shares no run in any pass.
 MISSED = 1e-4
 #: Vectors of one group compared with each other or another block at a time.
 BLOCK_VECTORS = 1000
+#: Vectors of one long run compared with each other or another block at a time.
+RUN_VECTORS = 4000
 #: Rows of a comparison whose cosines are held at a time.
 SLICE = 500
 
 
+def run_bits(vectors: int) -> int:
+    """Leading hash bits that make a run; evenly spread vectors then fit in the window."""
+    return max(1, math.ceil(math.log2(max(vectors, 1) / WINDOW) + 1))
+
+
 def passes_needed(vectors: int, cosine: float) -> int:
-    """Passes after which a pair at ``cosine`` is missed with chance MISSED."""
+    """Passes after which a pair at ``cosine`` has shared no run with chance MISSED."""
     agree = 1 - math.acos(cosine) / math.pi
-    shared_bits = max(1.0, math.log2(max(vectors, 1) / WINDOW) + 1)
-    return math.ceil(math.log(MISSED) / math.log(1 - agree**shared_bits))
+    return math.ceil(math.log(MISSED) / math.log(1 - agree ** run_bits(vectors)))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -99,6 +108,85 @@ def _neighbours(cosine: float):
     return run
 
 
+def _long_runs(batches, bits: int, found: list[pa.RecordBatch]):
+    """Passes sorted batches on and adds to ``found`` the members of long runs.
+
+    These are runs longer than the window and those that a partition's ends may cut.
+    """
+    key, waiting, length, cut = None, [], 0, False
+    def note() -> None:
+        ids = np.concatenate(waiting)
+        found.append(pa.record_batch({x: np.full(len(ids), y) for x, y in zip(("turn", "size", "run"), key)} | {"class": ids}))
+        waiting.clear()
+
+    for batch in batches:
+        turn, size, ids = (batch[x].to_numpy() for x in ("turn", "size", "class"))
+        prefix = batch["bits"].to_numpy() >> (62 - bits)
+        start = np.flatnonzero(np.r_[True, (turn[1:] != turn[:-1]) | (size[1:] != size[:-1]) | (prefix[1:] != prefix[:-1])]) if len(batch) else []
+        for i, j in zip(start, [*start[1:], len(batch)]):
+            if key != (turn[i], size[i], prefix[i]):
+                cut = key is None
+                key, length = (turn[i], size[i], prefix[i]), 0
+                waiting.clear()
+            waiting.append(ids[i:j])
+            length += j - i
+            if cut or length > WINDOW:
+                note()
+        yield batch
+    if waiting:
+        note()
+
+
+def _compared(cosine: float, bits: int):
+    """Links in the window (a, b) and members of long runs, in one reading."""
+    neighbours = _neighbours(cosine)
+
+    def filled(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch({x: rows[x] if x in rows.schema.names else pa.nulls(len(rows), pa.int64()) for x in ("turn", "size", "run", "class", "a", "b")})
+
+    def run(batches):
+        found: list[pa.RecordBatch] = []
+        for links in neighbours(_long_runs(batches, bits, found)):
+            yield filled(links)
+            while found:
+                yield filled(found.pop())
+        yield from map(filled, found)
+    return run
+
+
+def _links_in_runs(cosine: float):
+    """Links within a block of a run or between two."""
+    def run(table: pa.Table) -> pa.Table:
+        unit, ids, side = _unit(matrix(table["vector"])), table["class"].to_numpy(), table["side"].to_numpy()
+        one, other = side == side.min(), side == side.max()
+        return pa.Table.from_batches([_links(unit[one], ids[one], unit[other], ids[other], cosine)])
+    return run
+
+
+def _links_of_long_runs(classes: DataFrame, members: DataFrame, cosine: float) -> DataFrame:
+    """Links between all vectors that share a long run.
+
+    Where the runs of all passes together hold more pairs than their vectors
+    have at all, these are compared once instead of once per run.
+    """
+    key = ["turn", "size", "run"]
+    nought = F.lit(0).cast("long")
+    once = members.select(nought.alias("turn"), "size", nought.alias("run"), "class").distinct()
+    sizes, sizes_once = (x.groupBy(*key).agg(F.count("*").alias("n")) for x in (members, once))
+    pairs, pairs_once = (x.agg(F.sum(F.col("n").cast("double") ** 2)).first()[0] or 0 for x in (sizes, sizes_once))
+    if pairs_once < pairs:
+        members, sizes = once, sizes_once
+    blocks = sizes.where(F.col("n") > RUN_VECTORS).select(*key, F.ceil(F.col("n") / RUN_VECTORS).alias("blocks"))
+    return (
+        members.join(F.broadcast(blocks), key, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+        .withColumn("side", F.pmod(F.xxhash64("class"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(nought, F.col("blocks") - 1)))
+        .select(*key, "class", "side", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"))
+        .join(classes.select("class", "vector"), "class")
+        .groupBy(*key, "i", "j").applyInArrow(_links_in_runs(cosine), "a long, b long")
+    )
+
+
 def _count_links(cosine: float):
     """Per vector, how many vectors of the other block (or its own) it links with."""
     def run(table: pa.Table) -> pa.Table:
@@ -128,7 +216,8 @@ def vector_components(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     classes = stored(
         rows.where(sound).groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
         .withColumns({"class": F.monotonically_increasing_id(), "size": F.size("vector").cast("long")}), "vector-classes")
-    passes = passes_needed(classes.count(), cosine)
+    count = classes.count()
+    passes = passes_needed(count, cosine)
     parts = parallelism(vectors.sparkSession)
     sorted_passes = (
         classes.select("class", "size", "vector")
@@ -136,7 +225,9 @@ def vector_components(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
         .withColumn("tie", F.xxhash64("class", "turn"))
         .repartitionByRange(parts, "turn", "size", "bits", "tie").sortWithinPartitions("turn", "size", "bits", "tie")
     )
-    groups = connected_components(sorted_passes.mapInArrow(_neighbours(cosine), "a long, b long"))
+    compared = stored(sorted_passes.mapInArrow(_compared(cosine, run_bits(count)), "turn long, size long, run long, class long, a long, b long"), "vector-links")
+    in_runs = _links_of_long_runs(classes, compared.where("class IS NOT NULL").select("turn", "size", "run", "class"), cosine)
+    groups = connected_components(compared.where("class IS NULL").select("a", "b").union(in_runs))
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
     placed = (
         classes.join(groups.withColumnRenamed("node", "class"), "class").join(blocks, "component")

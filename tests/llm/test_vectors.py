@@ -70,6 +70,19 @@ def test_neighbours_reach_across_batches():
         assert {tuple(sorted(x.values())) for x in found if x["a"] != x["b"]} == {(i, i + WINDOW) for i in range(WINDOW)}, length
 
 
+def test_pairs_among_many_close_vectors_are_found(spark):
+    rng = np.random.default_rng(7)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    beside = lambda x, cosine: cosine * x + (1 - cosine**2) ** 0.5 * unit((y := rng.standard_normal(x.shape)) - (y * x).sum(-1, keepdims=True) * x)
+    centre = np.tile(unit(rng.standard_normal(64)), (8000, 1))
+    close = beside(centre, 0.88**0.5)  # at about 0.88 to each other
+    vectors = np.concatenate([close, beside(close[:2000], 0.952)])
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    found = {x.vec_id: (x.n_links, x.component_id) for x in vector_components(rows).collect()}
+    lost = [i for i in range(2000) if found[i][1] != found[8000 + i][1] or not found[i][0]]
+    assert not lost, len(lost)
+
+
 def test_search_matches_a_comparison_of_all_pairs(spark):
     rows = invented_vectors()
     asks = F.col("vec_id") % 20 == 0
