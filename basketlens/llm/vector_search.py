@@ -20,8 +20,6 @@ from basketlens.plans.io import table_path
 
 #: Vectors in a block of the index, and queries that a task runs against it.
 BLOCK_VECTORS, BLOCK_QUERIES = 65_536, 512
-#: Larger components can't be scored in 64 bits.
-LARGEST = 2**24
 
 
 class BitSlicedIndex:
@@ -92,7 +90,7 @@ class BitSlicedIndex:
                 if found == k:
                     break
         rows = np.concatenate([_members(sure), _members(tied)[: k - found]])  # ties go to smaller ids
-        score = np.full(len(rows), add, np.int64)
+        score = np.full(len(rows), (add + 2**63) % 2**64 - 2**63, np.int64)  # parts may pass 64 bits, the sum doesn't
         for j, bits in enumerate(slices):
             score += (bits[rows // 64] >> (rows % 64).astype(np.uint64) & np.uint64(1)).astype(np.int64) << j
         return self.ids[rows], score
@@ -123,17 +121,23 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, scale:
     Takes ``vec_id`` and ``embedding``; a component x counts as
     floor(``scale`` * x). Returns ``query_id``, ``rank`` (from 1), ``vec_id``
     and ``score``; equal scores rank by smaller ``vec_id``, and a query never
-    finds its own id. Rows without an id, vectors that are null, empty or hold
-    null or non-finite components, and components beyond 2**24 once scaled
-    take no part. Vectors are only compared with others of their length.
+    finds its own id. Rows without an id and vectors that are null, empty or hold
+    null or non-finite components take no part. Vectors are only compared with
+    others of their length. Raises ValueError if components are so large that
+    scores might not fit in 64 bits.
     A row that repeats another counts once. Every candidate block meets every
     block of queries, so each vector is sent once per query block.
     """
     whole = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(x * scale))
     rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding").cast("array<double>"))).select(
         F.col("vec_id").cast("long").alias("vec_id"), whole.cast("array<double>").alias("vector"), is_query.alias("asks"))
-    rows = stored(rows.where(F.forall("vector", lambda x: F.abs(x) <= LARGEST)).dropDuplicates(["vec_id", "vector"]).withColumn("size", F.size("vector")), "search-vectors")
+    rows = stored(rows.dropDuplicates(["vec_id", "vector"]).withColumn("size", F.size("vector")), "search-vectors")
     queries = rows.where("asks")
+    largest = F.array_max(F.transform("vector", F.abs))
+    bounds = rows.groupBy("size").agg(F.max(F.when(F.col("asks"), largest)).alias("asked"), F.max(largest).alias("any"))
+    bound = bounds.where("asked IS NOT NULL").agg(F.max(F.col("size") * F.greatest("asked", F.lit(2.0)) * F.col("any"))).first()[0]
+    if bound is not None and bound >= 2**63:
+        raise ValueError(f"scores of up to {bound:.3g} don't fit in 64 bits; use a smaller scale or smaller components")
     blocks, query_blocks = (max(1, -(-x.count() // n)) for x, n in ((rows, BLOCK_VECTORS), (queries, BLOCK_QUERIES)))
     numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from basketlens.llm.vector_groups import WINDOW, _neighbours, vector_components
 from basketlens.llm.vector_search import top_inner_products
@@ -92,6 +93,17 @@ def test_search_matches_a_comparison_of_all_pairs(spark):
     assert [(x.query_id, x["rank"]) for x in few] == [(0, 1), (0, 2), (0, 3), (0, 4)]
 
 
+def test_search_keeps_large_components(spark):
+    rows = [(i, v, 1, "x") for i, v, *_ in invented_vectors()[:60]]
+    rows += [(20_000 + i, [(-1.0) ** i * x] + [1.0] * 15, 1, "x") for i, x in enumerate([262_145.0, 3e5, 5e6, 1.1e7])]
+    asks = F.col("vec_id") % 20 == 0
+    found = top_inner_products(spark.createDataFrame(rows, SCHEMA), asks).collect()
+    assert {(x.query_id, x["rank"], x.vec_id, x.score) for x in found} == best_products(rows, 20)
+    for large in (1e9, 1e38):
+        with pytest.raises(ValueError, match="64 bits"):
+            top_inner_products(spark.createDataFrame([*rows, (20_020, [large] * 16, 1, "x")], SCHEMA), asks)
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert vector_components(none).count() == 0
