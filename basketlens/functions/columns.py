@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # The eight invoice-line columns a usable line must have filled in.
@@ -39,10 +39,35 @@ def as_timestamp(value) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def exact_money(amount: str) -> Column:
-    """An amount as a decimal, so that sums don't depend on the order of rows
-    and customers with equal spend tie exactly."""
-    return F.col(amount).cast("decimal(28,8)")
+#: Amounts from here on are summed as doubles, smaller ones exactly.
+LARGE_AMOUNT = 1e18
+
+
+def sum_money(amount: str) -> Column:
+    """Aggregate: the sum of an amount, in two parts that :func:`add_money` adds
+    further and :func:`money` turns into a double.
+
+    Ordinary amounts are summed as decimals, so that the sum doesn't depend on
+    the order of rows and customers with equal spend tie exactly. Amounts from
+    ``LARGE_AMOUNT`` on, infinite ones included, are summed as doubles.
+    """
+    value = F.col(amount)
+    small = F.abs(value) < LARGE_AMOUNT
+    return F.struct(F.sum(F.when(small, value.cast("decimal(28,8)"))).alias("exact"), F.sum(F.when(~small, value)).alias("large"))
+
+
+def add_money(parts: str, over: WindowSpec | None = None) -> Column:
+    """Aggregate: the sum of such sums, over a window if one is given."""
+    sums = [F.sum(f"{parts}.exact"), F.sum(f"{parts}.large")]
+    exact, large = [x.over(over) for x in sums] if over else sums
+    return F.struct(exact.alias("exact"), large.alias("large"))
+
+
+def money(parts: str | Column) -> Column:
+    """Such a sum as a double; null if nothing was summed."""
+    parts = F.col(parts) if isinstance(parts, str) else parts
+    exact, large = parts["exact"].cast("double"), parts["large"]
+    return F.when(large.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + large)
 
 
 def is_complete() -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import CLEAN_LINES_WHERE_SQL, bucket_sql, value_tier
+from basketlens.functions.columns import CLEAN_LINES_WHERE_SQL, add_money, bucket_sql, money, value_tier
 from basketlens.operators.ranking import bucket_from_thresholds, rank_bucket_thresholds
 from basketlens.operators.rfm import invoice_partials
 from basketlens.session import materialize
@@ -28,7 +28,7 @@ def customer_totals(clean_lines: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("total_transaction"),
             F.sum("units").cast("long").alias("total_unit"),
-            F.sum("spend").cast("double").alias("total_price"),
+            money(add_money("spend")).alias("total_price"),
         )
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import DAYS_PER_WEEK, as_timestamp, elapsed_days, exact_money
+from basketlens.functions.columns import DAYS_PER_WEEK, add_money, as_timestamp, elapsed_days, money, sum_money
 from basketlens.operators.cleaning import PREDICTED_CLEAN_LINES_SQL
 from basketlens.operators.rfm import DEFAULT_AS_OF, invoice_partials
 
@@ -21,7 +21,7 @@ def lifetime_summary(capped_lines: DataFrame, as_of=DEFAULT_AS_OF, repeat_only:
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum("spend").cast("double").alias("spend"),
+        money(add_money("spend")).alias("spend"),
     )
     summary = per_customer.select(
         "customer_id",
@@ -57,9 +57,9 @@ def purchase_days_summary(capped_lines: DataFrame, as_of=DEFAULT_AS_OF) -> DataF
     spend per purchase day.
     """
     days = capped_lines.groupBy("customer_id", F.to_date("invoice_date").alias("day")).agg(
-        F.sum(exact_money("total_price")).alias("spend"), F.min("invoice").alias("low"), F.max("invoice").alias("high"))
+        sum_money("total_price").alias("spend"), F.min("invoice").alias("low"), F.max("invoice").alias("high"))
     per_customer = days.groupBy("customer_id").agg(
-        F.min("day").alias("first"), F.max("day").alias("last"), F.count("*").alias("orders"), F.sum("spend").cast("double").alias("spend"),
+        F.min("day").alias("first"), F.max("day").alias("last"), F.count("*").alias("orders"), money(add_money("spend")).alias("spend"),
         F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high")
     return per_customer.select(
         "customer_id",

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from basketlens.functions.columns import (
     CLEAN_LINES_WHERE_SQL,
     SEGMENT_CASE_SQL,
+    add_money,
     as_timestamp,
     bucket_sql,
     elapsed_days,
-    exact_money,
+    money,
     rfm_score_code,
     rfm_segment,
+    sum_money,
 )
 from basketlens.operators.ranking import (
     bucket_from_thresholds,
@@ -35,7 +37,7 @@ def invoice_partials(lines: DataFrame) -> DataFrame:
     large share of all lines sends one row per partition, not per line.
     """
     return lines.groupBy("customer_id", "invoice").agg(
-        F.sum(exact_money("total_price")).alias("spend"),
+        sum_money("total_price").alias("spend"),
         F.sum("quantity").alias("units"),
         F.min("invoice_date").alias("first_date"),
         F.max("invoice_date").alias("last_date"),
@@ -48,13 +50,13 @@ def rfm_metrics(clean_lines: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     per_customer = invoice_partials(clean_lines).groupBy("customer_id").agg(
         F.max("last_date").alias("last_purchase"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum("spend").alias("monetary"),
+        add_money("spend").alias("monetary"),
     )
     return per_customer.select(
         "customer_id",
         elapsed_days(F.col("last_purchase"), as_timestamp(as_of)).alias("recency"),
         "frequency",
-        F.col("monetary").cast("double").alias("monetary"),
+        money("monetary").alias("monetary"),
     )
 
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import as_timestamp, elapsed_days, quantile_bucket, rfm_segment
+from basketlens.functions.columns import add_money, as_timestamp, elapsed_days, money, quantile_bucket, rfm_segment, sum_money
 from basketlens.operators.ranking import with_rows_before
 from basketlens.session import materialize
 
@@ -36,20 +36,20 @@ def snapshot_metrics(clean_lines: DataFrame, snapshots: list[dt.datetime]) -> Da
         first = first + F.when(F.col("invoice_date") >= as_timestamp(d), 1).otherwise(0)
     tagged = clean_lines.withColumn("_first", first).where(F.col("_first") < count)
     partial = tagged.groupBy("customer_id", "invoice", "_first").agg(
-        F.sum("total_price").alias("spend"), F.max("invoice_date").alias("last_date")
+        sum_money("total_price").alias("spend"), F.max("invoice_date").alias("last_date")
     )
     new_invoices = (
         partial.groupBy("customer_id", "invoice").agg(F.min("_first").alias("_first"))
         .groupBy("customer_id", "_first").agg(F.count(F.lit(1)).alias("new_invoices"))
     )
     activity = partial.groupBy("customer_id", "_first").agg(
-        F.sum("spend").alias("spend"), F.max("last_date").alias("last_date")
+        add_money("spend").alias("spend"), F.max("last_date").alias("last_date")
     )
     deltas = (
         activity.unionByName(new_invoices, allowMissingColumns=True)
         .groupBy("customer_id", "_first")
         .agg(
-            F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend"),
+            add_money("spend").alias("spend"),
             F.max("last_date").alias("last_date"),
             F.coalesce(F.sum("new_invoices"), F.lit(0)).alias("new_invoices"),
         )
@@ -62,7 +62,7 @@ def snapshot_metrics(clean_lines: DataFrame, snapshots: list[dt.datetime]) -> Da
     cumulative = deltas.select(
         "customer_id",
         "_first",
-        F.sum("spend").over(running).alias("monetary"),
+        add_money("spend", running).alias("monetary"),
         F.max("last_date").over(running).alias("last_purchase"),
         F.sum("new_invoices").over(running).cast("long").alias("frequency"),
         F.coalesce(
@@ -80,7 +80,7 @@ def snapshot_metrics(clean_lines: DataFrame, snapshots: list[dt.datetime]) -> Da
         "customer_id",
         elapsed_days(F.col("last_purchase"), as_of).alias("recency"),
         "frequency",
-        F.col("monetary").cast("double").alias("monetary"),
+        money("monetary").alias("monetary"),
     )
 
 

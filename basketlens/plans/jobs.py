@@ -31,6 +31,7 @@ from basketlens.plans.pipelines import (
     segment_top_products,
     segment_value_crosstab,
 )
+from basketlens.plans.upserts import customer_totals_upsert, rfm_segment_upsert
 from basketlens.session import materialize, new_output_path, output_path
 from basketlens.sources import lines as src
 
@@ -470,18 +471,16 @@ def rfm_segment_summary_from_lines_job(spark, tables_dir):
 
 
 def customer_totals_upsert_job(spark, tables_dir):
-    """Merge every load day of the lines into the customer totals ledger."""
-    from basketlens.plans.upserts import customer_totals_upsert
-
-    return customer_totals_upsert(_lines(spark, tables_dir), new_output_path(spark, "customer_totals_ledger"))
+    """Merge the history of the lines, then the latest day, into a customer table."""
+    return customer_totals_upsert(_lines(spark, tables_dir), new_output_path(spark, "customer_totals"))
 
 
 def rfm_segment_upsert_job(spark, tables_dir):
-    """Merge every load day of the lines and re-score the segment table."""
-    from basketlens.plans.upserts import rfm_segment_upsert
-
-    table = rfm_segment_upsert(_lines(spark, tables_dir), new_output_path(spark, "rfm_segment_ledger"))
-    return io.write_job_table(spark, table, "rfm_segment_upsert")
+    """Merge the history of the lines, then the latest day, into a segment table."""
+    folder, lines = new_output_path(spark, "rfm_segments_daily"), _lines(spark, tables_dir)
+    last_day = F.to_date(F.lit(lines.agg(F.max("loaded_at")).first()[0]))
+    rfm_segment_upsert(lines.where(F.to_date("loaded_at") < last_day), folder)
+    return rfm_segment_upsert(lines, folder)
 
 
 # --------------------------------------------------------------------------

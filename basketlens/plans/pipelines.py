@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import DAYS_PER_WEEK, as_timestamp, exact_money
+from basketlens.functions.columns import DAYS_PER_WEEK, add_money, as_timestamp, money, sum_money
 from basketlens.operators import cleaning, forecast, historical, lifetime, rfm
 from basketlens.operators.models import fit_purchase_model, with_expected_purchases
 from basketlens.operators.snapshots import score_snapshots, snapshot_metrics
@@ -174,9 +174,9 @@ def cohort_value(lines: DataFrame) -> DataFrame:
     what they spent, and the spend per cohort customer up to then.
     """
     month = F.trunc("invoice_date", "month")
-    monthly = cleaning.historical_lines(lines).groupBy("customer_id", month.alias("month")).agg(F.sum(exact_money("total_price")).alias("spend"))
+    monthly = cleaning.historical_lines(lines).groupBy("customer_id", month.alias("month")).agg(sum_money("total_price").alias("spend"))
     cohort = F.min("month").over(Window.partitionBy("customer_id"))
-    active = monthly.withColumn("cohort", cohort).groupBy("cohort", "month").agg(F.count("*").alias("active_customers"), F.sum("spend").alias("spend"))
+    active = monthly.withColumn("cohort", cohort).groupBy("cohort", "month").agg(F.count("*").alias("active_customers"), add_money("spend").alias("spend"))
     by_month = Window.partitionBy("cohort").orderBy("month")  # one row per month
     customers = F.first("active_customers").over(by_month)
     return active.select(
@@ -185,8 +185,8 @@ def cohort_value(lines: DataFrame) -> DataFrame:
         customers.alias("cohort_customers"),
         "active_customers",
         (F.col("active_customers") / customers).alias("retention"),
-        F.col("spend").cast("double").alias("spend"),
-        (F.sum("spend").over(by_month).cast("double") / customers).alias("value_to_date"),
+        money("spend").alias("spend"),
+        (money(add_money("spend", by_month)) / customers).alias("value_to_date"),
     )
 
 

@@ -1,23 +1,26 @@
 """Daily merges of newly loaded lines into customer tables.
 
-Lines are batched by the calendar day of ``loaded_at``. Each day becomes one
-folder of the customer ledger (see :mod:`basketlens.streaming.ledger`);
-merging a day again replaces its folder with the same content, so a rerun
-changes nothing. Because a day's partials do not depend on other days, any
-set of days is merged in one distributed pass, with the same result as
-merging them one by one, oldest first.
+Lines are batched by the calendar day of ``loaded_at`` and merged oldest first.
+A table knows its last merged day, so a run takes only what came later and
+running again changes nothing. The first run over a long history merges all but
+the last days in one batch: the result is the same as day by day.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.operators import rfm
 from basketlens.operators.cleaning import CLEAN_LINES_WHERE_SQL
-from basketlens.streaming import ledger
+from basketlens.streaming.customers import CustomerTable
+from basketlens.streaming.keyed_table import KeyedTable
+
+_FIRST_DAY = dt.date(1970, 1, 1)
 
-DAY = "load_day"
+SEGMENT_SCHEMA = "customer_id long, recency long, frequency long, monetary double, segment string, changed_at timestamp_ntz"
 
 # The customer totals table after every day is merged, stated over all lines
 # at once: the daily merges must add up to it.
@@ -30,30 +33,46 @@ GROUP BY customer_id
 """
 
 
-def merge_daily_batches(lines: DataFrame, ledger_dir: str, days=None) -> None:
-    """Merge the lines of the given load days (all days when None)."""
-    dated = lines.withColumn(DAY, F.to_date("loaded_at"))
-    if days is not None:
-        dated = dated.where(F.col(DAY).isin([str(d) for d in days]))
-    ledger.write_batches(ledger.pair_partials(dated, [DAY]), ledger_dir, ledger.PAIRS, DAY)
+def merge_new_days(lines: DataFrame, table: CustomerTable, single_days: int = 1) -> list[dt.date]:
+    """Merge the lines of all days after the last merged one.
+
+    The last ``single_days`` are merged one by one and the days before them
+    together. Returns the last day of each batch.
+    """
+    merged = table.customers.last_batch
+    day = F.to_date("loaded_at")
+    new = lines if merged is None else lines.where(day > F.lit(_FIRST_DAY + dt.timedelta(merged)))
+    days = sorted(row[0] for row in new.select(day).distinct().collect())
+    ends = days[-single_days - 1 :] if single_days else days[-1:]
+    after = None
+    for end in ends:
+        batch = new.where(day <= F.lit(end))
+        table.merge(batch if after is None else batch.where(day > F.lit(after)), (end - _FIRST_DAY).days)
+        after = end
+    return ends
 
 
-def customer_totals_upsert(lines: DataFrame, ledger_dir: str, days=None) -> DataFrame:
-    """Merge the days' lines, then return the customer totals table."""
-    merge_daily_batches(lines, ledger_dir, days)
-    return ledger.current_customer_totals(lines.sparkSession, ledger_dir)
+def customer_totals_upsert(lines: DataFrame, folder: str, single_days: int = 1) -> DataFrame:
+    """Merge the new days into the customer table in ``folder``; returns the totals."""
+    table = CustomerTable(lines.sparkSession, folder)
+    merge_new_days(lines, table, single_days)
+    return table.totals()
 
 
-def rfm_segment_upsert(lines: DataFrame, ledger_dir: str, as_of=rfm.DEFAULT_AS_OF, days=None,
+def rfm_segment_upsert(lines: DataFrame, folder: str, as_of=rfm.DEFAULT_AS_OF, single_days: int = 0,
                        block_rows: int | None = None) -> DataFrame:
-    """Merge the days' lines, then re-score every customer.
+    """Merge the new days, then bring the segment table in ``folder`` up to date.
 
-    Quintile edges move with every new customer, so scores are recomputed
-    over all kept customers; a customer whose spend falls to zero or below
-    leaves the table. ``changed_at`` is the latest load time of the
-    customer's lines.
+    Quintile edges move with every new customer, so scores are recomputed over
+    all kept customers; only buckets with a changed customer are written. A
+    customer whose spend falls to zero or below leaves the table.
+    ``changed_at`` is the latest load time of the customer's lines.
     """
-    merge_daily_batches(lines, ledger_dir, days)
-    metrics = ledger.current_rfm_metrics(lines.sparkSession, ledger_dir, as_of)
-    scored = rfm.score_rfm(metrics, block_rows, keep=("changed_at",))
-    return scored.select(*rfm.RFM_COLUMNS, "segment", "changed_at")
+    spark = lines.sparkSession
+    table = CustomerTable(spark, folder)
+    segments = KeyedTable(spark, f"{folder}/segments", ("customer_id",), SEGMENT_SCHEMA)
+    merge_new_days(lines, table, single_days)
+    if table.customers.last_batch is not None and not segments.has_merged(table.customers.last_batch):
+        scored = rfm.score_rfm(table.rfm_metrics(as_of), block_rows, keep=("changed_at",))
+        segments.update(scored.select(*rfm.RFM_COLUMNS, "segment", "changed_at"), table.customers.last_batch)
+    return segments.read()

@@ -1,17 +1,17 @@
 """Structured Streaming jobs over a stream of invoice lines.
 
-One streaming query reads the lines and, per micro-batch, writes any of:
+One streaming query reads the lines and, per micro-batch, brings up to date any of:
 
 * ``clean``: complete, uncancelled lines with their line total;
 * ``quarantine``: every other line with its reason, ``incomplete`` (checked
   first) or ``cancelled``;
-* the customer and invoice ledgers of :mod:`basketlens.streaming.ledger`.
+* ``customers`` and ``invoices``: the tables of :mod:`basketlens.streaming.customers`.
 
-Each output goes to the micro-batch's own folder, replaced if the batch runs
-again, and the query's checkpoint records finished batches; together they
-give exactly-once results across stops and restarts. Late lines need no
-watermark: they only add to the ledger like any other line, so results do not
-depend on batch boundaries or arrival delay.
+The query's checkpoint records finished batches. A batch that runs again
+replaces its own folder of lines, and the keyed tables take each batch once;
+together they give exactly-once results across stops and restarts. Late lines
+need no watermark: they are merged like any other, so results do not depend on
+batch boundaries or arrival delay.
 """
 
 from __future__ import annotations
@@ -23,12 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlens.functions.columns import is_cancelled, is_complete, line_total
-from basketlens.streaming import ledger
+from basketlens.streaming.customers import CustomerTable, InvoiceTable
 
 BATCH = "batch_id"
-CLEAN = "clean"
-QUARANTINE = "quarantine"
-ALL_OUTPUTS = (CLEAN, QUARANTINE, ledger.PAIRS, ledger.INVOICES)
+CLEAN, QUARANTINE, CUSTOMERS, INVOICES = ALL_OUTPUTS = ("clean", "quarantine", "customers", "invoices")
+KEYED_TABLES = {CUSTOMERS: CustomerTable, INVOICES: InvoiceTable}
 
 
 def classify(lines: DataFrame) -> DataFrame:
@@ -41,34 +40,25 @@ def classify(lines: DataFrame) -> DataFrame:
 
 
 def batch_writer(out_dir: str, outputs=ALL_OUTPUTS):
-    """``foreachBatch`` function writing the chosen outputs of one batch."""
+    """``foreachBatch`` function updating the chosen outputs with one batch."""
+    tables = {}
+
+    def write(rows: DataFrame, name: str, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(os.path.join(out_dir, name, f"{BATCH}={batch_id}"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            if CLEAN in outputs or QUARANTINE in outputs:
-                marked = classify(batch)
-                if CLEAN in outputs:
-                    clean = marked.where(F.col("reason").isNull()).drop("reason")
-                    ledger.write_batch(
-                        clean.withColumn("total_price", line_total()).withColumn(BATCH, F.lit(batch_id)),
-                        out_dir, CLEAN, BATCH, batch_id,
-                    )
-                if QUARANTINE in outputs:
-                    ledger.write_batch(
-                        marked.where(F.col("reason").isNotNull()).withColumn(BATCH, F.lit(batch_id)),
-                        out_dir, QUARANTINE, BATCH, batch_id,
-                    )
-            if ledger.PAIRS in outputs:
-                ledger.write_batch(
-                    ledger.pair_partials(batch.withColumn(BATCH, F.lit(batch_id)), [BATCH]),
-                    out_dir, ledger.PAIRS, BATCH, batch_id,
-                )
-            if ledger.INVOICES in outputs:
-                ledger.write_batch(
-                    ledger.invoice_partials(batch.withColumn(BATCH, F.lit(batch_id)), [BATCH]),
-                    out_dir, ledger.INVOICES, BATCH, batch_id,
-                )
+            marked = classify(batch)
+            if CLEAN in outputs:
+                write(marked.where("reason IS NULL").drop("reason").withColumn("total_price", line_total()), CLEAN, batch_id)
+            if QUARANTINE in outputs:
+                write(marked.where("reason IS NOT NULL"), QUARANTINE, batch_id)
+            for name in KEYED_TABLES.keys() & set(outputs):
+                if name not in tables:
+                    tables[name] = KEYED_TABLES[name](batch.sparkSession, out_dir)
+                tables[name].merge(batch, batch_id)
+                tables[name].remove_superseded()
         finally:
             batch.unpersist()
 

@@ -16,10 +16,11 @@ from basketlens.plans.pipelines import (
     month_starts,
     monthly_segment_counts,
     rfm_scores_pipeline,
+    segment_history,
     segment_migration,
 )
 from basketlens.session import materialize
-from basketlens.sources.lines import read_invoice_lines
+from basketlens.sources.lines import LINE_SCHEMA, read_invoice_lines
 
 
 def _lines(spark, tables):
@@ -89,3 +90,20 @@ def test_migration_matches_two_single_dates(spark, small_tables):
     got = {(r["from_segment"], r["to_segment"]): r["customers"]
            for r in segment_migration(lines, first, second).collect()}
     assert got == expected
+
+
+def test_extreme_and_cancelled_out_amounts(spark):
+    at = dt.datetime(2025, 11, 3)
+    row = lambda invoice, price, customer: (invoice, "1", "MUG", 1, at, price, customer, "France", at)
+    rows = [row("1", 0.1, 1), row("2", 0.2, 1), row("3", -0.3, 1), row("4", 1e21, 2), row("5", float("inf"), 3), row("6", 1.0, 4)]
+    lines = spark.createDataFrame(rows, LINE_SCHEMA)
+    spent = {row["customer_id"]: row["monetary"] for row in rfm_scores_pipeline(lines).collect()}
+    assert spent == {2: 1e21, 3: math.inf, 4: 1.0}  # the first spent 0 in all
+    dates = [dt.datetime(2025, 12, 1), dt.datetime(2025, 12, 21)]
+    assert counts_of(monthly_segment_counts(lines, dates)) == 6
+    assert counts_of(segment_migration(lines)) == 3
+    assert {row[0] for row in segment_history(lines).select("customer_id").collect()} == {2, 3, 4}
+
+
+def counts_of(table) -> int:
+    return table.agg(F.sum("customers")).first()[0]
