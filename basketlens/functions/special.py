@@ -1,17 +1,14 @@
-"""Special functions as Spark column expressions and plain Python floats.
+"""Special functions over NumPy arrays, for the purchase and spend models.
 
-Spark SQL has no log-gamma, digamma or trigamma function. They are written here with the
-recurrence ``f(z) = f(z + s) - (shift terms)`` followed by the asymptotic
-Stirling series, which is accurate to about 1e-14 once ``z + s >= 10``. They
-are ordinary arithmetic, so they run inside generated code.
+Log-gamma and its derivatives shift their argument up by ten and use the
+asymptotic Stirling series there, which is accurate to about 1e-14.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import numpy as np
 
 _SHIFT = 10
 _HALF_LOG_2PI = 0.5 * math.log(2.0 * math.pi)
@@ -24,81 +21,79 @@ _DIGAMMA_COEFS = (-1 / 12, 1 / 120, -1 / 252, 1 / 240, -1 / 132, 691 / 32760)
 _TRIGAMMA_COEFS = (1 / 6, -1 / 30, 1 / 42, -1 / 30, 5 / 66, -691 / 2730, 7 / 6)
 
 
-def _as_col(z) -> Column:
-    return z if isinstance(z, Column) else F.lit(float(z))
-
-
-def log_gamma(z) -> Column:
+def log_gamma(z):
     """ln Γ(z) for z > 0."""
-    z = _as_col(z)
     w = z + _SHIFT
-    inv = 1.0 / w
-    inv2 = inv * inv
-    series = F.lit(0.0)
-    for c in reversed(_LGAMMA_COEFS):
-        series = series * inv2 + c
-    stirling = (w - 0.5) * F.log(w) - w + _HALF_LOG_2PI + series * inv
-    shift = F.log(z)
-    for k in range(1, _SHIFT):
-        shift = shift + F.log(z + k)
-    return stirling - shift
-
-
-def digamma(z) -> Column:
-    """ψ(z) = d/dz ln Γ(z) for z > 0."""
-    z = _as_col(z)
+    series = np.polyval(_LGAMMA_COEFS[::-1], 1 / w**2) / w
+    return (w - 0.5) * np.log(w) - w + _HALF_LOG_2PI + series - sum(np.log(z + k) for k in range(_SHIFT))
+
+
+def digamma(z):
+    """ψ(z), the derivative of ln Γ(z), for z > 0."""
     w = z + _SHIFT
-    inv = 1.0 / w
-    inv2 = inv * inv
-    series = F.lit(0.0)
-    for c in reversed(_DIGAMMA_COEFS):
-        series = series * inv2 + c
-    asym = F.log(w) - 0.5 * inv + series * inv2
-    shift = 1.0 / z
-    for k in range(1, _SHIFT):
-        shift = shift + 1.0 / (z + k)
-    return asym - shift
-
-
-def trigamma(z) -> Column:
+    series = np.polyval(_DIGAMMA_COEFS[::-1], 1 / w**2) / w**2
+    return np.log(w) - 0.5 / w + series - sum(1 / (z + k) for k in range(_SHIFT))
+
+
+def trigamma(z):
     """ψ'(z), the derivative of digamma, for z > 0."""
-    z = _as_col(z)
     w = z + _SHIFT
-    inv = 1.0 / w
-    inv2 = inv * inv
-    series = F.lit(0.0)
-    for c in reversed(_TRIGAMMA_COEFS):
-        series = series * inv2 + c
-    asym = inv + 0.5 * inv2 + series * inv2 * inv
-    shift = 1.0 / (z * z)
-    for k in range(1, _SHIFT):
-        shift = shift + 1.0 / ((z + k) * (z + k))
-    return asym + shift
-
-
-def py_trigamma(z: float) -> float:
-    """ψ'(z) for a Python float z > 0."""
-    shift = 0.0
-    while z < _SHIFT:
-        shift += 1.0 / (z * z)
-        z += 1.0
-    inv = 1.0 / z
-    inv2 = inv * inv
-    series = 0.0
-    for c in reversed(_TRIGAMMA_COEFS):
-        series = series * inv2 + c
-    return inv + 0.5 * inv2 + series * inv2 * inv + shift
-
-
-def py_digamma(z: float) -> float:
-    """ψ(z) for a Python float z > 0."""
-    shift = 0.0
-    while z < _SHIFT:
-        shift += 1.0 / z
-        z += 1.0
-    inv = 1.0 / z
-    inv2 = inv * inv
-    series = 0.0
-    for c in reversed(_DIGAMMA_COEFS):
-        series = series * inv2 + c
-    return math.log(z) - 0.5 * inv + series * inv2 - shift
+    series = np.polyval(_TRIGAMMA_COEFS[::-1], 1 / w**2) / w**3
+    return 1 / w + 0.5 / w**2 + series + sum(1 / (z + k) ** 2 for k in range(_SHIFT))
+
+
+#: The hypergeometric series is summed up to here; beyond, the function is
+#: continued, except with a ``c`` so large that the series is short everywhere.
+SERIES_END, LARGE_C = 0.9, 50
+_NEGLIGIBLE = 1e-17
+
+
+def hypergeometric(a, b, c, z) -> tuple[np.ndarray, np.ndarray]:
+    """F(z) = 2F1(a, b; c; z) for 0 <= z < 1 and c > 0, and the integral of
+    (F(t) - 1) / t from 0 to z. Takes arrays of one length; NaN gives NaN.
+
+    The power series at 0 needs ever more terms as z nears 1. From
+    ``SERIES_END`` on, the function is continued by Taylor series at points that
+    halve the distance to 1 each time, whose coefficients follow from its
+    differential equation. So a z with k leading nines costs about 3 k short series.
+    """
+    a, b, c, z = (np.array(x, float) for x in (a, b, c, z))
+    z = np.minimum(z, np.nextafter(1.0, 0.0))
+    at = np.where(c > LARGE_C, z, np.minimum(z, SERIES_END))
+    value, slope, integral, term, j = np.ones(len(z)), np.zeros(len(z)), np.zeros(len(z)), np.ones(len(z)), 0
+    active = np.flatnonzero(~np.isnan(a + b + c + z))
+    value[np.isnan(a + b + c + z)] = np.nan
+    while len(active):
+        term[active] *= (a[active] + j) * (b[active] + j) / ((c[active] + j) * (j + 1)) * at[active]
+        j += 1
+        new = term[active]
+        value[active] += new
+        slope[active] += j * new
+        integral[active] += new / j
+        active = active[np.abs(new) * j > _NEGLIGIBLE * np.abs(value[active])]
+    slope = np.divide(slope, at, out=a * b / c, where=at > 0)
+
+    while len(active := np.flatnonzero(at < z)):
+        p, q, r, x = a[active], b[active], c[active], at[active]
+        step = np.minimum(z[active] - x, (1 - x) / 2)
+        # terms of F and of (F - 1) / t, each times the power of the step
+        one, two = value[active], slope[active] * step
+        total, change = one + two, two.copy()
+        rest = (one - 1) / x
+        area, n = rest.copy(), 0
+        rest = (two - rest * step) / x
+        area += rest / 2
+        while True:
+            one, two = two, ((n + p) * (n + q) * one * step - (n + 1) * ((1 - 2 * x) * n + r - (p + q + 1) * x) * two) * step / (
+                x * (1 - x) * (n + 2) * (n + 1))
+            n += 1
+            rest = (two - rest * step) / x
+            total += two
+            change += (n + 1) * two
+            area += rest / (n + 2)
+            if not (np.abs(two) * n > _NEGLIGIBLE * np.abs(total)).any() and not (np.abs(one) * n > _NEGLIGIBLE * np.abs(total)).any():
+                break
+        value[active], slope[active] = total, change / step
+        integral[active] += area * step
+        at[active] = np.where(step < (1 - x) / 2, z[active], np.minimum(x + step, z[active]))
+    return value, integral

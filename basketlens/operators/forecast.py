@@ -35,10 +35,6 @@ PREDICTED_COLUMNS = (
 PARAM_COLUMNS = ("param_set_id", "r", "alpha", "a", "b", "p", "q", "v")
 
 
-def _unit_a(a: float) -> bool:
-    return abs(a - 1.0) < 1e-10
-
-
 def score_with_models(
     summary: DataFrame,
     purchase: PurchaseModel,
@@ -52,7 +48,7 @@ def score_with_models(
     """Add expected purchases per horizon, expected order value and
     discounted value over ``months`` under fitted models. ``purchases`` and
     ``orders`` name the counts that the purchase and the spend model use."""
-    args = (purchase.r, purchase.alpha, purchase.a, purchase.b, _unit_a(purchase.a))
+    args = (purchase.r, purchase.alpha, purchase.a, purchase.b)
     scored = with_expected_purchases(summary, horizons, *args, x=purchases)
     scored = scored.withColumn(
         "expected_average_profit", expected_order_value(spend.p, spend.q, spend.v, x=orders)

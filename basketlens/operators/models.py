@@ -1,10 +1,10 @@
 """Purchase (BG/NBD) and spend (gamma-gamma) models on Spark.
 
 Scoring is column arithmetic. Fitting is a Newton search over the logarithms
-of the parameters in which every step is **one** Spark aggregation: the
-objective, its gradient and its Hessian are summed over customers for a
-handful of trial step lengths at once, and only those few sums reach the
-driver. Customer rows never leave the executors.
+of the parameters in which every step is **one** Spark job: the objective, its
+gradient and its Hessian are summed over customers for a handful of trial step
+lengths at once, in Arrow batches as Spark SQL has no log-gamma function, and
+only those few sums reach the driver. Customer rows never leave the executors.
 
 The models follow Fader, Hardie and Lee: "Counting Your Customers the Easy
 Way" (Marketing Science 24(2), 2005) for purchases and "RFM and CLV: Using
@@ -15,71 +15,32 @@ Iso-Value Curves for Customer Base Analysis" (Journal of Marketing Research
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from basketlens.functions.columns import WEEKS_PER_MONTH
-from basketlens.functions.special import digamma, log_gamma, py_digamma, py_trigamma, trigamma
+from basketlens.functions.special import digamma, hypergeometric, log_gamma, trigamma
 
 class ModelFitError(RuntimeError):
     """Raised when a model cannot be fitted to the given customers."""
 
 
-# --------------------------------------------------------------------------
-# Hypergeometric series
-
-SERIES_TOLERANCE = 1e-17
-MAX_SERIES_TERMS = 1_000_000
-
-
 def _col(v) -> Column:
     return v if isinstance(v, Column) else F.lit(float(v))
 
 
-def series_sum(first: Column, a: Column, b: Column, c: Column, z: Column, start: int) -> Column:
-    """Column: ``u_start + u_start+1 + ...`` with
-    ``u_(j+1) = u_j (a+j)(b+j) z / ((c+j)(j+1))`` for ``0 <= z < 1``.
-
-    Evaluated in Arrow batches with NumPy, each row running until its terms
-    are negligible, so accuracy does not depend on a fixed number of terms.
-    Null inputs give null.
-    """
-    import numpy as np
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
-
-    tolerance, max_terms = SERIES_TOLERANCE, MAX_SERIES_TERMS
-
-    # Nested so that it is shipped to the Python workers by value.
-    def batch_sum(first_s, a_s, b_s, c_s, z_s, start_s):
-        u = first_s.to_numpy(dtype=float).copy()
-        av, bv, cv, zv = (x.to_numpy(dtype=float) for x in (a_s, b_s, c_s, z_s))
-        j = float(start_s.iloc[0]) if len(start_s) else 0.0
-        total = u.copy()
-        active = np.isfinite(total) & (u != 0.0)
-        for _ in range(max_terms):
-            if not active.any():
-                break
-            idx = np.nonzero(active)[0]
-            u[idx] *= (av[idx] + j) * (bv[idx] + j) * zv[idx] / ((cv[idx] + j) * (j + 1.0))
-            total[idx] += u[idx]
-            done = np.abs(u[idx]) <= tolerance * np.abs(total[idx])
-            active[idx[done]] = False
-            j += 1.0
-        else:
-            raise ArithmeticError("hypergeometric series did not converge")
-        return pd.Series(total)
-
-    udf = pandas_udf(batch_sum, "double")
-    inputs = [first, a, b, c, z]
-    result = udf(*[x.cast("double") for x in inputs], F.lit(float(start)))
-    any_null = F.lit(False)
-    for x in inputs:
-        any_null = any_null | x.isNull()
-    return F.when(any_null, F.lit(None).cast("double")).otherwise(result)
+@pandas_udf(T.StructType([T.StructField("value", T.DoubleType()), T.StructField("integral", T.DoubleType())]))
+def _hypergeometric(a: pd.Series, b: pd.Series, c: pd.Series, z: pd.Series) -> pd.DataFrame:
+    value, integral = hypergeometric(a, b, c, z)
+    return pd.DataFrame({"value": value, "integral": integral})
 
 
 # --------------------------------------------------------------------------
@@ -93,7 +54,6 @@ def with_expected_purchases(
     alpha,
     a,
     b,
-    need_unit_a: bool = True,
     x: str = "frequency",
     tx: str = "recency",
     T: str = "T",
@@ -104,16 +64,15 @@ def with_expected_purchases(
     after Euler's transformation, ``2F1(a+b-1-r, a-1; a+b+x-1; z)``, which
     keeps ``x`` out of the numerator parameters so heavy buyers cannot
     overflow it. At ``a = 1`` the removable singularity is replaced by its
-    limit, ``c (-ln(1-z) - sum_(j>=1) (b-r)_j z^j / ((b+x)_j j))``;
-    ``need_unit_a`` may be False when no parameter set has ``a = 1``.
-    The series runs until its terms are negligible, whatever ``z``.
+    limit, ``c (-ln(1-z) - sum_(j>=1) (b-r)_j z^j / ((b+x)_j j))``, whose sum is
+    an integral of ``2F1(b-r, 1; b+x; z)``.
     """
     r, alpha, a, b = _col(r), _col(alpha), _col(a), _col(b)
     xc, txc, Tc = F.col(x).cast("double"), F.col(tx), F.col(T)
     log_odds = F.log(a) - F.log(b + xc - 1.0) + (xc + r) * (F.log(alpha + Tc) - F.log(alpha + txc))
     denom = 1.0 + F.when(xc > 0, F.exp(log_odds)).otherwise(F.lit(0.0))
-    num_a, num_b, den_c = a + b - 1.0 - r, a - 1.0, a + b + xc - 1.0
     unit_a = F.abs(a - 1.0) < 1e-10
+    first, second, c = F.when(unit_a, b - r).otherwise(a + b - 1.0 - r), F.when(unit_a, 1.0).otherwise(a - 1.0), a + b + xc - 1.0
     columns = {}
     for name, t in horizons.items():
         t = float(t)
@@ -121,16 +80,11 @@ def with_expected_purchases(
             columns[name] = F.lit(0.0)
             continue
         z = F.lit(t) / (alpha + Tc + t)
-        h = series_sum(F.lit(1.0), num_a, num_b, den_c, z, 0)
-        general = den_c / (a - 1.0) * (1.0 - F.exp((a - 1.0) * F.log(1.0 - z)) * h)
-        if need_unit_a:
-            a1, c1 = b - r, b + xc
-            lim_series = series_sum(a1 * z / c1, a1, F.lit(0.0), c1, z, 1)
-            limit = c1 * (-F.log(1.0 - z) - lim_series)
-            numer = F.when(unit_a, limit).otherwise(general)
-        else:
-            numer = general
-        columns[name] = numer / denom
+        log_rest = F.log((alpha + Tc) / (alpha + Tc + t))
+        h = _hypergeometric(first, second, c, z)
+        general = c / (a - 1.0) * (1.0 - F.exp((a - 1.0) * log_rest) * h["value"])
+        limit = c * (-log_rest - h["integral"])
+        columns[name] = F.when(c.isNull() | z.isNull(), None).otherwise(F.when(unit_a, limit).otherwise(general) / denom)
     return df.withColumns(columns)
 
 
@@ -151,7 +105,6 @@ def with_discounted_clv(
     alpha,
     a,
     b,
-    need_unit_a: bool = True,
     value: str = "expected_average_profit",
     out: str = "clv",
     x: str = "frequency",
@@ -159,7 +112,7 @@ def with_discounted_clv(
     """Add ``out``: sum over months i of value * (E(w i) - E(w (i-1))) / (1+d)^i,
     with ``w`` weeks per month; null where ``value`` is null."""
     horizons = {f"_clv_e{i}": WEEKS_PER_MONTH * i for i in range(1, months + 1)}
-    df = with_expected_purchases(df, horizons, r, alpha, a, b, need_unit_a, x=x)
+    df = with_expected_purchases(df, horizons, r, alpha, a, b, x=x)
     total = F.lit(0.0)
     for i in range(1, months + 1):
         prev = F.col(f"_clv_e{i - 1}") if i > 1 else F.lit(0.0)
@@ -219,73 +172,47 @@ class SpendModel:
 STEP_FRACTIONS = ((1.0,), (0.5, 0.25, 0.1, 0.03, 0.01), (1e-3, 1e-4, 1e-5), (1e-6, 1e-7, 1e-8))
 
 
-def _trial_rows(frame: DataFrame, thetas: list[list[float]], names: tuple[str, ...]) -> DataFrame:
-    """Each fit row once per trial parameter vector, as struct column ``trial``.
+#: Sums of the log-likelihood, its gradient and its Hessian over some customers.
+LikelihoodSums = Callable[..., tuple[float, list[float], list[list[float]]]]
 
-    The trial vectors travel as one array literal, which generated code reads
-    from a reference rather than inlining, so every pass of a fit reuses the
-    same compiled code.
-    """
-    if all(math.isfinite(v) for th in thetas for v in th):
-        # One SQL expression is built with a single call, where column
-        # functions would need one call per literal.
-        trials = F.expr("array({})".format(", ".join(
-            "named_struct('k', {}, {})".format(
-                k, ", ".join(f"'{n}', {float(v):.17e}D" for n, v in zip(names, th))
-            )
-            for k, th in enumerate(thetas)
-        )))
-    else:
-        trials = F.array(
-            *[
-                F.struct(F.lit(k).alias("k"), *[F.lit(float(v)).alias(n) for n, v in zip(names, th)])
-                for k, th in enumerate(thetas)
-            ]
-        )
-    return frame.select("*", F.explode(trials).alias("trial"))
-
-
-def _trial_sums(frame: DataFrame, thetas, names, sums: dict[str, Column], terms=()) -> list[dict]:
-    """Sum each expression per trial; one small row per trial.
-
-    ``terms`` is a sequence of ``{name: column}`` steps computed per row
-    before the sums, so that a term several sums share is evaluated once.
-    """
-    rows = _trial_rows(frame, thetas, names)
-    for step in terms:
-        rows = rows.select("*", *[c.alias(n) for n, c in step.items()])
-    rows = (
-        rows
-        .groupBy(F.col("trial.k").alias("k"))
-        .agg(*[F.sum(c).alias(n) for n, c in sums.items()])
-        .collect()
-    )
-    by_k = {r["k"]: r.asDict() for r in rows}
-    return [{n: (by_k[k][n] or 0.0) for n in sums} for k in range(len(thetas))]
-
-
-class _CountHistogram:
-    """Customers per purchase count ``x``, for the terms that depend on ``x``
-    alone: they are summed over distinct counts instead of customers.
-
-    The same aggregation computes the fit's input checks: ``checks`` maps a
-    name to a per-count aggregate and how counts combine, so checking the
-    input costs no extra scan. ``n`` is always the number of customers.
-    """
 
-    def __init__(self, customers: DataFrame, checks: dict[str, tuple[Column, Callable[[str], Column]]]):
-        self.frame = customers.groupBy(F.col("frequency").cast("double").alias("x")).agg(
-            F.count(F.lit(1)).alias("w"), *[agg.alias(k) for k, (agg, _) in checks.items()]
-        ).persist()
-        self.check = self.frame.agg(
-            F.sum("w").alias("n"), *[combine(k).alias(k) for k, (_, combine) in checks.items()]
-        ).first().asDict()
+def _likelihood(customers: DataFrame, thetas: list[np.ndarray], sums: LikelihoodSums) -> list[tuple[float, np.ndarray, np.ndarray]]:
+    """Log-likelihood, gradient and Hessian over all customers at each of
+    ``thetas``, in one job. A task sends one sum per entry."""
+    size = len(thetas[0])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(thetas), 1 + size + size * size))
+        for batch in batches:
+            columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            for row, theta in zip(total, thetas):
+                with np.errstate(all="ignore"):  # a trial step may leave the range of doubles, which the search then sees
+                    value, slope, curve = sums(theta, *columns)
+                row += np.concatenate([[value], slope, np.ravel(curve)])
+        yield pa.record_batch({"entry": np.arange(total.size), "total": total.ravel()})
 
-    def totals(self, thetas, names, sums: dict[str, Column]) -> list[dict]:
-        return _trial_sums(self.frame, thetas, names, sums)
+    rows = customers.mapInArrow(run, "entry long, total double").groupBy("entry").agg(F.sum("total")).collect()
+    total = np.array([value for _, value in sorted(rows)]).reshape(len(thetas), -1)
+    return [(row[0], row[1 : 1 + size], row[1 + size :].reshape(size, size)) for row in total]
 
-    def release(self):
-        self.frame.unpersist()
+
+def _fit(customers: DataFrame, n: int, sums: LikelihoodSums, parameters: int, penalty: float, gtol: float, max_iter: int, what: str):
+    """Parameters that minimise ``-mean(ll) + penalty * sum(theta^2)``, and the
+    number of steps. The search runs over their logarithms."""
+    customers = _spread(customers)
+
+    def evaluate(points):
+        thetas = [np.exp(point) for point in points]
+        for theta, (value, slope, curve) in zip(thetas, _likelihood(customers, thetas, sums)):
+            slope = theta * (2.0 * penalty * theta - slope / n)
+            curve = np.outer(theta, theta) * (2.0 * penalty * np.eye(len(theta)) - curve / n) + np.diag(slope)
+            yield penalty * float(theta @ theta) - value / n, slope.tolist(), curve.tolist()
+
+    try:
+        phi, _, steps = _minimise(lambda points: list(evaluate(points)), [0.1] * parameters, gtol, max_iter, what)
+    finally:
+        customers.unpersist()
+    return [math.exp(p) for p in phi], steps
 
 
 # Largest |log parameter| a fit may reach before it is declared divergent.
@@ -386,26 +313,6 @@ def _minimise(evaluate, phi0: list[float], gtol: float, max_iter: int, what: str
     raise ModelFitError(f"{what} fit did not converge in {max_iter} steps; gradient {g}")
 
 
-def _log_space(theta, grad_f, hess_f):
-    """Gradient and Hessian of ``f`` in ``phi = log(theta)`` from those in
-    ``theta``."""
-    n = len(theta)
-    g = [t * gi for t, gi in zip(theta, grad_f)]
-    h = [
-        [theta[i] * theta[j] * hess_f[i][j] + (g[i] if i == j else 0.0) for j in range(n)]
-        for i in range(n)
-    ]
-    return g, h
-
-
-def _matrix(tot: dict, names: tuple[str, ...]) -> list[list[float]]:
-    """Symmetric matrix from sums named ``h_<row>_<col>`` (either order)."""
-    return [
-        [tot.get(f"h_{ri}_{cj}", tot.get(f"h_{cj}_{ri}", 0.0)) for cj in names]
-        for ri in names
-    ]
-
-
 def _spread(frame: DataFrame) -> DataFrame:
     """The fit table over at least as many partitions as the cluster has
     cores, since every pass of a fit reads all of it."""
@@ -415,8 +322,60 @@ def _spread(frame: DataFrame) -> DataFrame:
     return frame.persist()
 
 
-def _trial_param(name: str) -> Column:
-    return F.col(f"trial.{name}")
+def _purchase_sums(theta, x, tx, T):
+    """BG/NBD likelihood of customers with ``x`` purchases, the last at ``tx``,
+    by age ``T``. Terms in ``x`` alone are computed once per distinct count."""
+    r, alpha, a, b = theta
+    count, n = np.unique(x, return_counts=True)
+    repeats = x > 0
+    dead = np.where(repeats, 1.0 / (b + x - 1.0), 0.0)
+    # the customer is still active, or left after the last purchase
+    active = -(x + r) * np.log(alpha + T)
+    left = np.where(repeats, np.log(a * dead) - (x + r) * np.log(alpha + tx), -np.inf)
+    either = np.logaddexp(active, left)
+    w1, w2 = np.exp(active - either), np.exp(left - either)
+    zero = np.zeros(len(x))
+    slope1 = np.stack([-np.log(alpha + T), -(x + r) / (alpha + T), zero, zero])
+    slope2 = np.stack([-np.log(alpha + tx), -(x + r) / (alpha + tx), zero + 1.0 / a, -dead])
+    slope = slope1 @ w1 + slope2 @ w2
+    apart = slope1 - slope2
+    curve = (w1 * w2 * apart) @ apart.T
+    curve[0, 1] -= (w1 / (alpha + T) + w2 / (alpha + tx)).sum()
+    curve[1, 1] += ((x + r) * (w1 / (alpha + T) ** 2 + w2 / (alpha + tx) ** 2)).sum()
+    curve[2, 2] -= w2.sum() / a**2
+    curve[3, 3] += w2 @ dead**2
+
+    sums = lambda f: n @ f(count + r) - len(x) * f(r), lambda f: n @ f(count + b) - len(x) * f(b), lambda f: len(x) * f(a + b) - n @ f(count + a + b)
+    of_r, of_b, of_ab = sums
+    value = either.sum() + len(x) * r * np.log(alpha) + of_r(log_gamma) + of_b(log_gamma) + of_ab(log_gamma)
+    slope += [of_r(digamma) + len(x) * np.log(alpha), len(x) * r / alpha, of_ab(digamma), of_b(digamma) + of_ab(digamma)]
+    curve[0, 0] += of_r(trigamma)
+    curve[0, 1] += len(x) / alpha
+    curve[1, 1] -= len(x) * r / alpha**2
+    curve[2:, 2:] += of_ab(trigamma)
+    curve[3, 3] += of_b(trigamma)
+    curve[1, 0] = curve[0, 1]
+    return value, slope, curve
+
+
+def _spend_sums(theta, x, m):
+    """Gamma-gamma likelihood of customers with ``x`` orders of mean value ``m``."""
+    p, q, v = theta
+    count, at, n = np.unique(x, return_inverse=True, return_counts=True)
+    scale, shape = x * m + v, p * x + q
+    log_gammas, digammas, trigammas = (f(p * count + q) - f(p * count) for f in (log_gamma, digamma, trigamma))
+    value = n @ log_gammas - len(x) * (log_gamma(q) - q * np.log(v)) + ((p * x - 1.0) * np.log(m) + p * x * np.log(x) - shape * np.log(scale)).sum()
+    slope = [
+        n @ (count * digammas) + x @ (np.log(m) + np.log(x) - np.log(scale)),
+        n @ digamma(p * count + q) - len(x) * (digamma(q) - np.log(v)) - np.log(scale).sum(),
+        len(x) * q / v - (shape / scale).sum(),
+    ]
+    pq, pv, qv = n @ (count * trigamma(p * count + q)), -(x / scale).sum(), len(x) / v - (1.0 / scale).sum()
+    return value, slope, [
+        [n @ (count**2 * trigammas), pq, pv],
+        [pq, n @ trigamma(p * count + q) - len(x) * trigamma(q), qv],
+        [pv, qv, (shape / scale**2).sum() - len(x) * q / v**2],
+    ]
 
 
 def fit_purchase_model(
@@ -428,146 +387,18 @@ def fit_purchase_model(
     divided by the largest ``T`` during the fit; ``alpha`` is scaled back.
     Raises :class:`ModelFitError` on no rows, invalid rows or no convergence.
     """
-    histogram = _CountHistogram(summary, {
-        "max_t": (F.max("T"), F.max),
-        "bad": (F.count_if(
-            F.col("frequency").isNull() | F.col("recency").isNull() | F.col("T").isNull()
-            | (F.col("frequency") < 0) | (F.col("recency") < 0)
-            | (F.col("recency") > F.col("T")) | F.isnan("recency") | F.isnan("T")
-        ), F.sum),
-    })
-    check = histogram.check
-    if not check["n"]:
-        histogram.release()
+    missing = F.col("frequency").isNull() | F.col("recency").isNull() | F.col("T").isNull() | F.isnan("recency") | F.isnan("T")
+    outside = (F.col("frequency") < 0) | (F.col("recency") < 0) | (F.col("recency") > F.col("T"))
+    n, bad, scale = summary.agg(F.count("*"), F.count_if(missing | outside), F.max("T")).first()
+    if not n:
         raise ModelFitError("purchase model: no customers to fit")
-    if check["bad"]:
-        histogram.release()
-        raise ModelFitError(
-            f"purchase model: {check['bad']} rows with missing values or recency outside [0, T]"
-        )
-    n, scale = int(check["n"]), float(check["max_t"])
+    if bad:
+        raise ModelFitError(f"purchase model: {bad} rows with missing values or recency outside [0, T]")
     if scale <= 0:
-        histogram.release()
         raise ModelFitError("purchase model: every customer has age 0")
-    names = ("r", "al", "a", "b")
-    frame = _spread(summary.select(
-        F.col("frequency").cast("double").alias("x"),
-        (F.col("recency") / scale).alias("tx"),
-        (F.col("T") / scale).alias("T"),
-    ))
-
-    # Per-customer terms: the log of the two-branch likelihood and its
-    # derivatives, with the parameters read from the trial struct.
-    r, al, a, b = (_trial_param(n_) for n_ in names)
-    x, tx, T = F.col("x"), F.col("tx"), F.col("T")
-    has_repeat = x > 0
-    c = F.col
-    # Per-row terms, each computed once: the two likelihood branches l1, l2,
-    # their log-sum-exp, the branch weights w1, w2, and the differences of
-    # the branch derivatives. The Hessian of log(e^l1 + e^l2) is
-    # w1 H1 + w2 H2 + w1 w2 (d1 - d2)(d1 - d2)'.
-    terms = (
-        {
-            "xr": x + r,
-            "lat": F.log(al + T),
-            "latx": F.log(al + tx),
-            "inv_t": 1.0 / (al + T),
-            "inv_tx": 1.0 / (al + tx),
-            "inv_bx": F.when(has_repeat, 1.0 / (b + x - 1.0)).otherwise(0.0),
-        },
-        {
-            "l1": -c("xr") * c("lat"),
-            "l2": F.when(has_repeat, F.log(a) - F.log(b + x - 1.0) - c("xr") * c("latx")),
-        },
-        {"top": F.when(has_repeat, F.greatest(c("l1"), c("l2"))).otherwise(c("l1"))},
-        {
-            "lse": c("top") + F.log(
-                F.exp(c("l1") - c("top")) + F.when(has_repeat, F.exp(c("l2") - c("top"))).otherwise(0.0)
-            )
-        },
-        {
-            "w1": F.exp(c("l1") - c("lse")),
-            "w2": F.when(has_repeat, F.exp(c("l2") - c("lse"))).otherwise(0.0),
-        },
-        {
-            "w12": c("w1") * c("w2"),
-            "d_r": c("latx") - c("lat"),
-            "d_al": c("xr") * (c("inv_tx") - c("inv_t")),
-        },
-    )
-    w1, w2, w12, inv_t, inv_tx, inv_bx = (c(k) for k in ("w1", "w2", "w12", "inv_t", "inv_tx", "inv_bx"))
-    diff = {"r": c("d_r"), "al": c("d_al"), "a": -1.0 / a, "b": inv_bx}
-    customer_sums = {
-        "ll": c("lse"),
-        "dr": -w1 * c("lat") - w2 * c("latx"),
-        "dal": -c("xr") * (w1 * inv_t + w2 * inv_tx),
-        "da": w2 / a,
-        "db": -w2 * inv_bx,
-        "h_al_al": c("xr") * (w1 * inv_t * inv_t + w2 * inv_tx * inv_tx) + w12 * diff["al"] ** 2,
-        "h_r_al": -(w1 * inv_t + w2 * inv_tx) + w12 * diff["r"] * diff["al"],
-        "h_a_a": -w2 / (a * a) + w12 * diff["a"] ** 2,
-        "h_b_b": w2 * inv_bx * inv_bx + w12 * diff["b"] ** 2,
-    }
-    for i, ni in enumerate(names):
-        for nj in names[i:]:
-            key = f"h_{ni}_{nj}"
-            if key not in customer_sums:
-                customer_sums[key] = w12 * diff[ni] * diff[nj]
-    wt = F.col("w")
-    count_sums = {
-        "ll": wt * (log_gamma(x + r) + log_gamma(x + b) - log_gamma(x + a + b)),
-        "dr": wt * digamma(x + r),
-        "da": -wt * digamma(x + a + b),
-        "db": wt * (digamma(x + b) - digamma(x + a + b)),
-        "h_r_r": wt * trigamma(x + r),
-        "h_a_a": -wt * trigamma(x + a + b),
-        "h_a_b": -wt * trigamma(x + a + b),
-        "h_b_b": wt * (trigamma(x + b) - trigamma(x + a + b)),
-    }
-
-    def evaluate(points):
-        thetas = [[math.exp(p) for p in pt] for pt in points]
-        cust = _trial_sums(frame, thetas, names, customer_sums, terms)
-        hist = histogram.totals(thetas, names, count_sums)
-        out = []
-        for k, (r_, al_, a_, b_) in enumerate(thetas):
-            tot = dict(cust[k])
-            for key, value in hist[k].items():
-                tot[key] = tot.get(key, 0.0) + value
-            ll = tot["ll"] + n * (
-                -math.lgamma(r_) + math.lgamma(a_ + b_) - math.lgamma(b_) + r_ * math.log(al_)
-            )
-            grad = [
-                tot["dr"] + n * (-py_digamma(r_) + math.log(al_)),
-                tot["dal"] + n * r_ / al_,
-                tot["da"] + n * py_digamma(a_ + b_),
-                tot["db"] + n * (py_digamma(a_ + b_) - py_digamma(b_)),
-            ]
-            tg_ab = py_trigamma(a_ + b_)
-            tot["h_r_r"] += -n * py_trigamma(r_)
-            tot["h_r_al"] += n / al_
-            tot["h_al_al"] += -n * r_ / (al_ * al_)
-            tot["h_a_a"] += n * tg_ab
-            tot["h_a_b"] += n * tg_ab
-            tot["h_b_b"] += n * (tg_ab - py_trigamma(b_))
-            theta = (r_, al_, a_, b_)
-            f = -ll / n + penalty * sum(t * t for t in theta)
-            grad_f = [-gi / n + 2.0 * penalty * t for t, gi in zip(theta, grad)]
-            hess_f = [
-                [-v / n + (2.0 * penalty if i == j else 0.0) for j, v in enumerate(row)]
-                for i, row in enumerate(_matrix(tot, names))
-            ]
-            g, h = _log_space(theta, grad_f, hess_f)
-            out.append((f, g, h))
-        return out
-
-    try:
-        phi, _, iters = _minimise(evaluate, [0.1] * 4, gtol, max_iter, "purchase model")
-    finally:
-        frame.unpersist()
-        histogram.release()
-    r_, al_, a_, b_ = (math.exp(p) for p in phi)
-    return PurchaseModel(r=r_, alpha=al_ * scale, a=a_, b=b_, customers=n, iterations=iters)
+    customers = summary.select(F.col("frequency").cast("double").alias("x"), (F.col("recency") / scale).alias("tx"), (F.col("T") / scale).alias("T"))
+    (r, alpha, a, b), steps = _fit(customers, n, _purchase_sums, 4, penalty, gtol, max_iter, "purchase model")
+    return PurchaseModel(r=r, alpha=alpha * scale, a=a, b=b, customers=n, iterations=steps)
 
 
 def fit_spend_model(
@@ -577,85 +408,12 @@ def fit_spend_model(
     unscaled, minimising ``-mean(ll) + penalty * (p^2 + q^2 + v^2)``.
     Raises :class:`ModelFitError` on no rows, ``monetary <= 0`` or no
     convergence."""
-    histogram = _CountHistogram(summary, {
-        "bad": (F.count_if(
-            F.col("frequency").isNull() | F.col("monetary").isNull() | F.isnan("monetary")
-            | (F.col("monetary") <= 0) | (F.col("frequency") <= 0)
-        ), F.sum),
-    })
-    check = histogram.check
-    if not check["n"]:
-        histogram.release()
+    missing = F.col("frequency").isNull() | F.col("monetary").isNull() | F.isnan("monetary")
+    n, bad = summary.agg(F.count("*"), F.count_if(missing | (F.col("monetary") <= 0) | (F.col("frequency") <= 0))).first()
+    if not n:
         raise ModelFitError("spend model: no customers to fit")
-    if check["bad"]:
-        histogram.release()
-        raise ModelFitError(
-            f"spend model: {check['bad']} rows with missing, zero or negative spend or frequency"
-        )
-    n = int(check["n"])
-    names = ("p", "q", "v")
-    frame = _spread(summary.select(
-        F.col("frequency").cast("double").alias("x"),
-        F.col("monetary").alias("m"),
-        F.log("monetary").alias("lm"),
-        F.log(F.col("frequency").cast("double")).alias("lx"),
-    ))
-    p, q, v = (_trial_param(n_) for n_ in names)
-    x, m, lm, lx = F.col("x"), F.col("m"), F.col("lm"), F.col("lx")
-    terms = ({"lv": F.log(x * m + v), "inv_v": 1.0 / (x * m + v)},)
-    lv, inv_v, px = F.col("lv"), F.col("inv_v"), x * p
-    customer_sums = {
-        "ll": (px - 1.0) * lm + px * lx - (px + q) * lv,
-        "dp": x * lm + x * lx - x * lv,
-        "dq": -lv,
-        "dv": -(px + q) * inv_v,
-        "h_p_v": -x * inv_v,
-        "h_q_v": -inv_v,
-        "h_v_v": (px + q) * inv_v * inv_v,
-    }
-    wt = F.col("w")
-    count_sums = {
-        "ll": wt * (log_gamma(px + q) - log_gamma(px)),
-        "dp": wt * x * (digamma(px + q) - digamma(px)),
-        "dq": wt * digamma(px + q),
-        "h_p_p": wt * x * x * (trigamma(px + q) - trigamma(px)),
-        "h_p_q": wt * x * trigamma(px + q),
-        "h_q_q": wt * trigamma(px + q),
-    }
-
-    def evaluate(points):
-        thetas = [[math.exp(t) for t in pt] for pt in points]
-        cust = _trial_sums(frame, thetas, names, customer_sums, terms)
-        hist = histogram.totals(thetas, names, count_sums)
-        out = []
-        for k, (p_, q_, v_) in enumerate(thetas):
-            tot = dict(cust[k])
-            for key, value in hist[k].items():
-                tot[key] = tot.get(key, 0.0) + value
-            ll = tot["ll"] + n * (-math.lgamma(q_) + q_ * math.log(v_))
-            grad = [
-                tot["dp"],
-                tot["dq"] + n * (-py_digamma(q_) + math.log(v_)),
-                tot["dv"] + n * q_ / v_,
-            ]
-            tot["h_q_q"] += -n * py_trigamma(q_)
-            tot["h_q_v"] += n / v_
-            tot["h_v_v"] += -n * q_ / (v_ * v_)
-            theta = (p_, q_, v_)
-            f = -ll / n + penalty * sum(t * t for t in theta)
-            grad_f = [-gi / n + 2.0 * penalty * t for t, gi in zip(theta, grad)]
-            hess_f = [
-                [-val / n + (2.0 * penalty if i == j else 0.0) for j, val in enumerate(row)]
-                for i, row in enumerate(_matrix(tot, names))
-            ]
-            g, h = _log_space(theta, grad_f, hess_f)
-            out.append((f, g, h))
-        return out
-
-    try:
-        phi, _, iters = _minimise(evaluate, [0.1] * 3, gtol, max_iter, "spend model")
-    finally:
-        frame.unpersist()
-        histogram.release()
-    p_, q_, v_ = (math.exp(t) for t in phi)
-    return SpendModel(p=p_, q=q_, v=v_, customers=n, iterations=iters)
+    if bad:
+        raise ModelFitError(f"spend model: {bad} rows with missing, zero or negative spend or frequency")
+    customers = summary.select(F.col("frequency").cast("double").alias("x"), F.col("monetary").cast("double").alias("m"))
+    (p, q, v), steps = _fit(customers, n, _spend_sums, 3, penalty, gtol, max_iter, "spend model")
+    return SpendModel(p=p, q=q, v=v, customers=n, iterations=steps)

@@ -230,7 +230,7 @@ def forecast_backtest(
     predicted = with_expected_purchases(
         summary,
         {"predicted_purchases": horizon},
-        model.r, model.alpha, model.a, model.b, abs(model.a - 1.0) < 1e-10, x="repeats",
+        model.r, model.alpha, model.a, model.b, x="repeats",
     )
     holdout = (
         cleaning.positive_lines(lines)

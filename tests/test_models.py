@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.functions.special import digamma, log_gamma, py_digamma, py_trigamma, trigamma
+from basketlens.functions.special import digamma, hypergeometric, log_gamma, trigamma
 from basketlens.operators import models
 from basketlens.operators.lifetime import repeat_customers
 from basketlens.sources.lines import read_lifetime_summary
@@ -32,22 +33,22 @@ def _frame(spark, rows):
 def test_expected_purchases_known_values(spark):
     for x, tx, T, t, expected in CASES:
         df = _frame(spark, [(x, tx, T, 1.0)])
-        got = models.with_expected_purchases(df, {"e": t}, R, ALPHA, A, B, ALPHA).collect()[0]["e"]
+        got = models.with_expected_purchases(df, {"e": t}, R, ALPHA, A, B).collect()[0]["e"]
         assert got == pytest.approx(expected, rel=1e-8), (x, tx, T, t)
 
 
 def test_expected_purchases_zero_horizon_and_monotone(spark):
     df = _frame(spark, [(3, 10.0, 40.0, 1.0)])
     out = models.with_expected_purchases(df, {"e0": 0.0, "e1": 1.0, "e4": 4.0, "e12": 12.0},
-                                         R, ALPHA, A, B, ALPHA).collect()[0]
+                                         R, ALPHA, A, B).collect()[0]
     assert out["e0"] == 0.0
     assert out["e1"] < out["e4"] < out["e12"]
 
 
 def test_unit_a_is_the_limit(spark):
     df = _frame(spark, [(4, 20.0, 50.0, 1.0), (2, 0.0, 10.0, 1.0)])
-    at_one = models.with_expected_purchases(df, {"e": 12.0}, 2.0, 30.0, 1.0, 1.7, 30.0).collect()
-    near = models.with_expected_purchases(df, {"e": 12.0}, 2.0, 30.0, 1.0 + 1e-6, 1.7, 30.0).collect()
+    at_one = models.with_expected_purchases(df, {"e": 12.0}, 2.0, 30.0, 1.0, 1.7).collect()
+    near = models.with_expected_purchases(df, {"e": 12.0}, 2.0, 30.0, 1.0 + 1e-6, 1.7).collect()
     for a_row, n_row in zip(at_one, near):
         assert a_row["e"] == pytest.approx(n_row["e"], rel=1e-5)
 
@@ -64,7 +65,7 @@ def test_purchase_count_probabilities(spark):
 def test_order_value_and_clv(spark):
     df = _frame(spark, [(2, 10.0, 30.0, 500.0)])
     df = df.withColumn("expected_average_profit", models.expected_order_value(P, Q, V))
-    out = models.with_discounted_clv(df, 3, 0.01, R, ALPHA, A, B, ALPHA).collect()[0]
+    out = models.with_discounted_clv(df, 3, 0.01, R, ALPHA, A, B).collect()[0]
     assert out["expected_average_profit"] == pytest.approx(556.1899483753, rel=1e-9)
     assert out["clv"] == pytest.approx(308.8873872866, rel=1e-8)
 
@@ -74,30 +75,42 @@ def test_order_value_undefined_when_mean_does_not_exist(spark):
     assert df.select(models.expected_order_value(0.1, 0.5, 1.0).alias("m")).collect()[0]["m"] is None
 
 
-def test_special_functions(spark):
-    zs = [0.05, 0.5, 1.0, 2.5, 7.3, 40.0, 1234.5]
-    df = spark.createDataFrame([(z,) for z in zs], "z double")
-    rows = df.select("z", log_gamma(F.col("z")).alias("lg"), digamma(F.col("z")).alias("dg")).collect()
-    for r in rows:
-        assert r["lg"] == pytest.approx(math.lgamma(r["z"]), rel=1e-12, abs=1e-12)
-        assert r["dg"] == pytest.approx(py_digamma(r["z"]), rel=1e-12, abs=1e-12)
-    # digamma(1) is minus the Euler-Mascheroni constant
-    assert py_digamma(1.0) == pytest.approx(-0.5772156649015329, rel=1e-13)
-
-
-def test_trigamma(spark):
-    zs = [0.03, 0.5, 1.0, 3.3, 12.0, 150.0]
-    rows = spark.createDataFrame([(z,) for z in zs], "z double").select(
-        "z", trigamma(F.col("z")).alias("tg")
-    ).collect()
-    for r in rows:
-        z = r["z"]
-        assert r["tg"] == pytest.approx(py_trigamma(z), rel=1e-12)
-        h = 1e-5 * z
-        assert py_trigamma(z) == pytest.approx((py_digamma(z + h) - py_digamma(z - h)) / (2 * h), rel=1e-7)
-    # trigamma(1) = pi^2 / 6 and trigamma(1/2) = pi^2 / 2
-    assert py_trigamma(1.0) == pytest.approx(math.pi ** 2 / 6, rel=1e-14)
-    assert py_trigamma(0.5) == pytest.approx(math.pi ** 2 / 2, rel=1e-14)
+def test_special_functions():
+    z = np.array([0.03, 0.05, 0.5, 1.0, 2.5, 7.3, 40.0, 1234.5])
+    assert log_gamma(z) == pytest.approx([math.lgamma(x) for x in z], rel=1e-12, abs=1e-12)
+    # digamma(1) is minus the Euler-Mascheroni constant, trigamma(1) = pi^2 / 6, trigamma(1/2) = pi^2 / 2
+    assert digamma(1.0) == pytest.approx(-0.5772156649015329, rel=1e-13)
+    assert [trigamma(1.0), trigamma(0.5)] == pytest.approx([math.pi**2 / 6, math.pi**2 / 2], rel=1e-13)
+    h = 1e-5 * z
+    assert digamma(z) == pytest.approx((log_gamma(z + h) - log_gamma(z - h)) / (2 * h), rel=1e-7, abs=1e-9)
+    assert trigamma(z) == pytest.approx((digamma(z + h) - digamma(z - h)) / (2 * h), rel=1e-7)
+
+
+def test_hypergeometric_function_up_to_one():
+    z = np.array([0.0, 0.3, 0.89, 0.95, 0.99, 0.9999, 1 - 2.0**-30])  # the last one magnifies rounding a billion times
+    ones = np.ones(len(z))
+    value, integral = hypergeometric(ones, ones, ones, z)  # 1 / (1 - z)
+    assert value == pytest.approx(1 / (1 - z), rel=1e-7) and integral == pytest.approx(-np.log1p(-z), rel=1e-7)
+    assert value[:-1] == pytest.approx(1 / (1 - z[:-1]), rel=1e-12)
+    assert hypergeometric(0.7 * ones, 1.3 * ones, 1.3 * ones, z)[0] == pytest.approx((1 - z) ** -0.7, rel=1e-7)
+
+    def series(a, b, c, z):
+        terms, parts = [1.0], []
+        for j in range(6000):
+            terms.append(terms[-1] * (a + j) * (b + j) / ((c + j) * (j + 1)) * z)
+            parts.append(terms[-1] / (j + 1))
+        return math.fsum(terms), math.fsum(parts)
+
+    for case in ((2.3, -0.4, 5.5, 0.99), (-3.2, 0.8, 1.5, 0.995), (4.5, 2.5, 30.0, 0.995), (-1.5, -0.9, 4000.0, 0.98), (12.0, 0.5, 49.0, 0.97)):
+        found = [x[0] for x in hypergeometric(*[[x] for x in case])]
+        assert found == pytest.approx(series(*case), rel=1e-12), case
+    assert np.isnan(hypergeometric([np.nan], [1.0], [1.0], [0.5])[0]).all()
+
+
+def test_forecast_with_tiny_alpha(spark):
+    """The series at 0 would need about ten million terms."""
+    row = _frame(spark, [(2, 0.0, 0.0, 1.0)]).transform(lambda df: models.with_expected_purchases(df, {"e": 10.0}, 0.5, 1e-5, 1.5, 2.5)).first()
+    assert math.isfinite(row["e"]) and row["e"] > 0
 
 
 def _rosenbrock(points):
@@ -162,8 +175,6 @@ def test_purchase_fit_is_a_minimum(spark, small_tables):
 
 
 def test_spend_fit_recovers_known_parameters(spark):
-    import numpy as np
-
     rng = np.random.default_rng(5)
     p, q, v = 6.0, 4.0, 15.0
     rows = []
