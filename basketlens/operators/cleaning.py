@@ -8,7 +8,7 @@ sale as far as the source system is concerned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import CLEAN_LINES_WHERE_SQL, LINE_VALUE_COLUMNS, is_cancelled, is_complete, line_total
@@ -48,19 +48,24 @@ def mark_resent(lines: DataFrame) -> DataFrame:
     Lines are equal if they agree in everything but ``loaded_at``. Equal lines
     that arrive together are separate sales, so all of the first delivery stay.
     """
-    copies = Window.partitionBy(*LINE_VALUE_COLUMNS)
-    return lines.withColumn("resent", ~F.col("loaded_at").eqNullSafe(F.min("loaded_at").over(copies)))
+    first = lines.groupBy(*LINE_VALUE_COLUMNS).agg(F.min("loaded_at").alias("_first"))
+    key = F.struct(*LINE_VALUE_COLUMNS)
+    marked = lines.withColumn("_key", key).join(first.select(key.alias("_key"), "_first"), "_key")
+    return marked.select(*lines.columns, (~F.col("loaded_at").eqNullSafe(F.col("_first"))).alias("resent"))
 
 
-def outlier_fences(lines: DataFrame, column: str, low: float = 0.01, high: float = 0.99,
-                   block_rows: int | None = None) -> dict:
-    """Fences from the interpolated ``low`` and ``high`` percentiles:
-    ``p_low - 1.5 d`` and ``p_high + 1.5 d`` with ``d = p_high - p_low``."""
-    _, (p_lo, p_hi) = exact_quantiles(lines, column, [low, high], block_rows)
-    if p_lo is None:
-        return {"p1": None, "p99": None, "lower": None, "upper": None}
-    spread = p_hi - p_lo
-    return {"p1": p_lo, "p99": p_hi, "lower": p_lo - 1.5 * spread, "upper": p_hi + 1.5 * spread}
+def outlier_fences(lines: DataFrame, columns=("quantity", "price"), low: float = 0.01, high: float = 0.99,
+                   block_rows: int | None = None) -> dict[str, dict]:
+    """Fences of each column from its interpolated ``low`` and ``high``
+    percentiles: ``p_low - 1.5 d`` and ``p_high + 1.5 d`` with ``d = p_high - p_low``.
+    Reads the lines once for all columns."""
+    def fences(p_low, p_high):
+        if p_low is None:
+            return dict.fromkeys(("p1", "p99", "lower", "upper"))
+        reach = 1.5 * (p_high - p_low)
+        return {"p1": p_low, "p99": p_high, "lower": p_low - reach, "upper": p_high + reach}
+
+    return {column: fences(*found) for column, found in exact_quantiles(lines, columns, [low, high], block_rows).items()}
 
 
 def cap_above(column: str, upper) -> F.Column:
@@ -80,11 +85,11 @@ def capped_lines(lines: DataFrame, block_rows: int | None = None) -> tuple[DataF
 
     Returns the capped lines (quantity and price as doubles, ``total_price``
     from the capped values) and the fences used. No row is dropped.
-    The fences are two small aggregations; they are applied as literals so
+    The fences come from one scan; they are applied as literals so
     the capping itself is a narrow projection.
     """
     kept = positive_lines(lines)
-    fences = {c: outlier_fences(kept, c, block_rows=block_rows) for c in ("quantity", "price")}
+    fences = outlier_fences(kept, block_rows=block_rows)
     capped = kept.withColumn("quantity", cap_above("quantity", fences["quantity"]["upper"]))
     capped = capped.withColumn("price", cap_above("price", fences["price"]["upper"]))
     capped = capped.withColumn("total_price", F.col("quantity") * F.col("price"))

@@ -18,7 +18,7 @@ from basketlens.functions.columns import (
     nan_sql,
     is_complete,
 )
-from basketlens.operators.ranking import exact_quantiles
+from basketlens.operators.ranking import column_histogram, histogram_quantiles
 
 DESCRIBE_SCHEMA = T.StructType(
     [
@@ -56,56 +56,47 @@ def null_counts(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(pairs))
 
 
-def describe(df: DataFrame, columns, block_rows: int | None = None, approx_accuracy: int | None = None) -> DataFrame:
+def describe(df: DataFrame, columns, block_rows: int | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of
     each column over values that are neither null nor NaN.
 
-    Moments, min and max come from one aggregation over all columns. The
-    quartiles are exact by default (from a histogram of distinct values with
-    blocked global ranks); with ``approx_accuracy`` they come from
-    ``percentile_approx`` instead, with rank error about ``1/accuracy``.
+    Everything comes from one histogram of all columns, so ``df`` is read once.
     """
-    def valid(c):
-        v = F.col(c).cast("double")
-        return F.when(~F.isnan(v), v)
-
-    aggs = []
-    for c in columns:
-        v = valid(c)
-        aggs += [
-            F.count(v).alias(f"{c}__count"),
-            F.avg(v).alias(f"{c}__mean"),
-            F.stddev_samp(v).alias(f"{c}__std"),
-            F.min(v).alias(f"{c}__min"),
-            F.max(v).alias(f"{c}__max"),
-        ]
-        if approx_accuracy:
-            aggs.append(
-                F.percentile_approx(v, [0.25, 0.5, 0.75], approx_accuracy).alias(f"{c}__q")
-            )
-    stats = df.agg(*aggs).collect()[0]
+    hist = column_histogram(df, columns).persist()
+    try:
+        n, value = F.col("_count"), F.col("_value")
+        means = {row["_column"]: row for row in hist.groupBy("_column").agg(
+            F.sum(n).alias("count"), (F.sum(n * value) / F.sum(n)).alias("mean"), F.min(value).alias("min"), F.max(value).alias("max")).collect()}
+        mean = F.element_at(F.array(*[F.lit(means[i]["mean"] if i in means else None).cast("double") for i in range(len(columns))]), F.col("_column") + 1)
+        squares = dict(hist.groupBy("_column").agg(F.sum(n * (value - mean) ** 2)).collect())
+        quartiles = histogram_quantiles(hist, columns, [0.25, 0.5, 0.75], block_rows)
+    finally:
+        hist.unpersist()
     rows = []
-    for c in columns:
-        count = int(stats[f"{c}__count"])
-        if approx_accuracy:
-            q = stats[f"{c}__q"] or [None, None, None]
-        else:
-            _, q = exact_quantiles(df, c, [0.25, 0.5, 0.75], block_rows)
-        std = stats[f"{c}__std"]
-        rows.append(
-            (
-                c,
-                count,
-                stats[f"{c}__mean"],
-                std if count >= 2 else None,
-                stats[f"{c}__min"],
-                *(float(x) if x is not None else None for x in q),
-                stats[f"{c}__max"],
-            )
-        )
+    for i, name in enumerate(columns):
+        if i not in means:
+            rows.append((name, 0, *[None] * 7))
+            continue
+        count, mean, low, high = (means[i][x] for x in ("count", "mean", "min", "max"))
+        deviation = (squares[i] / (count - 1)) ** 0.5 if count > 1 else None
+        rows.append((name, count, mean, deviation, low, *quartiles[name], high))
     return df.sparkSession.createDataFrame(rows, DESCRIBE_SCHEMA)
 
 
+def approx_describe(df: DataFrame, columns, accuracy: int = 10_000) -> DataFrame:
+    """:func:`describe` with approximate quartiles, whose rank error is about
+    ``1/accuracy``, in one aggregation of fixed memory."""
+    def stats(name: str) -> F.Column:
+        value = F.nanvl(F.col(name).cast("double"), F.lit(None).cast("double"))
+        quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy)
+        return F.struct(
+            F.lit(name).alias("column"), F.count(value).alias("count"), F.avg(value).alias("mean"),
+            F.when(F.count(value) > 1, F.stddev_samp(value)).alias("std"), F.min(value).alias("min"),
+            *[F.get(quartiles, F.lit(i)).alias(f"p{25 * (i + 1)}") for i in range(3)], F.max(value).alias("max"))
+
+    return df.agg(F.array(*[stats(name) for name in columns]).alias("stats")).select(F.inline("stats"))
+
+
 def distinct_counts(lines: DataFrame) -> DataFrame:
     """Exact numbers of distinct non-null descriptions and invoices."""
     return lines.agg(

@@ -220,47 +220,41 @@ def position_bucket(df: DataFrame, keys: Sequence[str], q: int, out: str, n: int
     return ranked if keep_position else ranked.drop(pos_name)
 
 
-def exact_quantiles(
-    df: DataFrame, column: str, fractions: Sequence[float], block_rows: int | None = None
-) -> tuple[int, list]:
-    """Linearly interpolated quantiles of the non-null, non-NaN values.
+def column_histogram(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How often each value stands in each column: ``_column`` (its place in
+    ``columns``), ``_value`` and ``_count``. Values are doubles; null and NaN are
+    left out. Reads ``df`` once for all columns."""
+    values = F.array(*[F.struct(F.lit(i).alias("_column"), F.col(c).cast("double").alias("_value")) for i, c in enumerate(columns)])
+    return df.select(F.inline(values)).where("_value IS NOT NULL AND NOT isnan(_value)").groupBy("_column", "_value").agg(F.count("*").alias("_count"))
+
+
+def histogram_quantiles(hist: DataFrame, columns: Sequence[str], fractions: Sequence[float], block_rows: int | None = None) -> dict[str, list]:
+    """Linearly interpolated quantiles of each column of a :func:`column_histogram`.
 
     The value at fraction ``f`` lies at 0-based position ``(n - 1) f`` of the
-    sorted values. Works from a histogram of distinct values, so memory does
-    not grow with the row count. Returns ``(n, [quantile per fraction])``.
+    column's sorted values. All columns are ranked together, one after the
+    other, so memory does not grow with the row count.
     """
-    values = df.select(F.col(column).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v")
-    )
-    hist = value_histogram(values, "_v").persist()
+    counts = dict(hist.groupBy("_column").agg(F.sum("_count")).collect())
+    starts = [sum(counts.get(j, 0) for j in range(i)) for i in range(len(columns))]
+    places = {  # (column, fraction) -> positions on both sides among all values, and how far between them
+        (i, f): (starts[i] + int(at), starts[i] + min(int(at) + 1, counts[i] - 1), at - int(at))
+        for i in counts for f in fractions for at in [(counts[i] - 1) * f]}
+    ranked = with_rows_before(hist, ["_column", "_value"], weight="_count", block_rows=block_rows)
+    wanted = F.array(*[F.lit(place).cast("long") for place in sorted({x for low, high, _ in places.values() for x in (low, high)})])
+    here = F.filter(wanted, lambda place: (place >= F.col("_before")) & (place < F.col("_before") + F.col("_count")))
+    value = dict(ranked.select(F.explode(here), "_value").collect()) if places else {}
+
+    def between(low: int, high: int, part: float) -> float:
+        return value[low] + part * (value[high] - value[low]) if part else value[low]
+
+    return {name: [between(*places[i, f]) if i in counts else None for f in fractions] for i, name in enumerate(columns)}
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], fractions: Sequence[float], block_rows: int | None = None) -> dict[str, list]:
+    """Quantiles of the non-null, non-NaN values of each column, from one scan."""
+    hist = column_histogram(df, columns).persist()
     try:
-        n = hist.agg(F.sum("_count")).collect()[0][0] or 0
-        if n == 0:
-            return 0, [None] * len(fractions)
-        wanted = set()
-        for f in fractions:
-            pos = (n - 1) * f
-            lo = int(math.floor(pos))
-            wanted.update({lo, min(lo + 1, n - 1)})
-        ranked = with_rows_before(hist, ["_v"], weight="_count", block_rows=block_rows)
-        hit = F.lit(False)
-        for i in wanted:
-            hit = hit | ((F.col("_before") <= i) & (F.col("_before") + F.col("_count") > i))
-        rows = ranked.where(hit).select("_v", "_before", "_count").collect()
+        return histogram_quantiles(hist, columns, fractions, block_rows)
     finally:
         hist.unpersist()
-
-    def value_at(i: int) -> float:
-        for v, before, count in rows:
-            if before <= i < before + count:
-                return v
-        raise AssertionError("order statistic not found")
-
-    result = []
-    for f in fractions:
-        pos = (n - 1) * f
-        lo = int(math.floor(pos))
-        hi = min(lo + 1, n - 1)
-        v_lo, v_hi = value_at(lo), value_at(hi)
-        result.append(v_lo + (pos - lo) * (v_hi - v_lo) if hi != lo else v_lo)
-    return int(n), result

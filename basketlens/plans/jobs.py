@@ -167,9 +167,7 @@ def describe_columns_job(spark, tables_dir):
 
 
 def approx_describe_columns_job(spark, tables_dir):
-    return profiling.describe(
-        _lines(spark, tables_dir), profiling.LINE_NUMERIC_COLUMNS, approx_accuracy=10_000
-    )
+    return profiling.approx_describe(_lines(spark, tables_dir), profiling.LINE_NUMERIC_COLUMNS)
 
 
 def describe_rfm_metrics_job(spark, tables_dir):
@@ -240,7 +238,7 @@ def _fence_rows(spark, fences: dict) -> DataFrame:
 
 def outlier_fences_job(spark, tables_dir):
     kept = cleaning.positive_lines(_lines(spark, tables_dir))
-    return _fence_rows(spark, {c: cleaning.outlier_fences(kept, c) for c in ("quantity", "price")})
+    return _fence_rows(spark, cleaning.outlier_fences(kept))
 
 
 def approx_outlier_fences_job(spark, tables_dir):

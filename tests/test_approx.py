@@ -53,7 +53,7 @@ def test_approx_counts_and_describe(spark, small_tables):
     est = profiling.approx_distinct_counts(lines).collect()[0]
     for c in ("distinct_descriptions", "distinct_invoices"):
         assert abs(est[c] - exact[c]) <= 0.05 * exact[c]
-    approx_rows = {r["column"]: r for r in profiling.describe(lines, ("quantity", "price"), approx_accuracy=10_000).collect()}
+    approx_rows = {r["column"]: r for r in profiling.approx_describe(lines, ("quantity", "price")).collect()}
     exact_rows = {r["column"]: r for r in profiling.describe(lines, ("quantity", "price")).collect()}
     for c in ("quantity", "price"):
         values = sorted(r[0] for r in lines.select(F.col(c).cast("double")).where(

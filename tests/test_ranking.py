@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import quantile_bucket
-from basketlens.operators.ranking import exact_quantiles, rank_bucket, with_row_number
+from basketlens.operators.ranking import column_histogram, exact_quantiles, histogram_quantiles, rank_bucket, with_row_number
 
 
 def brute_bucket(k, n, q):
@@ -59,9 +59,11 @@ def test_quantile_bucket_column(spark):
 @pytest.mark.parametrize("block_rows", [3, 1000])
 def test_exact_quantiles(spark, block_rows):
     values = list(range(1, 100)) + [-1000, 10000]
-    df = spark.createDataFrame([(float(v),) for v in values] + [(float("nan"),), (None,)], "v double")
-    n, (p1, p99, med) = exact_quantiles(df, "v", [0.01, 0.99, 0.5], block_rows)
-    assert n == len(values)
+    rows = [(float(v), -v, None) for v in values] + [(float("nan"), None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "v double, minus long, none double")
+    found = exact_quantiles(df, ["minus", "none", "v"], [0.01, 0.99, 0.5], block_rows)
+    p1, p99, med = found["v"]
+    assert found["minus"] == pytest.approx([-p99, -p1, -med]) and found["none"] == [None] * 3
     s = sorted(values)
 
     def interp(f):
@@ -73,3 +75,11 @@ def test_exact_quantiles(spark, block_rows):
     assert (p1, p99, med) == pytest.approx((interp(0.01), interp(0.99), interp(0.5)))
     d = p99 - p1
     assert (p1 - 1.5 * d, p99 + 1.5 * d) == pytest.approx((-146.0, 246.0))
+
+
+def test_all_columns_are_read_in_one_scan(spark, tmp_path):
+    spark.range(100).selectExpr("id AS a", "id * 2 AS b").write.parquet(str(tmp_path / "t"))
+    hist = column_histogram(spark.read.parquet(str(tmp_path / "t")), ["a", "b"])
+    plan = hist._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert histogram_quantiles(hist, ["a", "b"], [0.5]) == {"a": [49.5], "b": [99.0]}
