@@ -2,10 +2,9 @@
 
 Two steps, both distributed:
 
-* :func:`read_workbook_rows` reads a folder of ``.xlsx`` files with the
-  binary file source; each task opens its own workbooks (a workbook is a zip
-  of XML parts and cannot be split) and emits one row per sheet row with the
-  cells as text, so every sheet of every file is read in parallel.
+* :func:`read_workbook_rows` reads a folder of ``.xlsx`` files. A workbook is a
+  zip of XML parts: one task takes the packed sheets out of it, then every sheet
+  is unpacked and parsed by a task of its own as a stream of rows.
 * :func:`type_sheet_rows` turns those text cells into typed invoice lines
   with column expressions only, and sets aside rows whose cells cannot be
   read, with their position and the reason.
@@ -13,6 +12,16 @@ Two steps, both distributed:
 
 from __future__ import annotations
 
+import io
+import itertools
+import posixpath
+import struct
+import xml.etree.ElementTree as ET
+import zipfile
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -161,6 +170,14 @@ def split_marked(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
 # Reading workbook files
 
 
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_SHEET_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+_LINK = "{http://schemas.openxmlformats.org/package/2006/relationships}Relationship"
+
+#: Packed bytes unpacked at a time, and rows handed on at a time.
+CHUNK_BYTES, BATCH_ROWS = 1 << 16, 10_000
+
+
 def _column_index(ref: str) -> int:
     """0-based column of a cell reference such as ``AB12``."""
     n = 0
@@ -172,80 +189,90 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
-def parse_workbook(path: str, content: bytes) -> list[tuple]:
-    """Rows ``(source_file, sheet_name, row_number, 8 cells)`` of every sheet
-    of one ``.xlsx`` workbook, cells as text. Columns are matched by the
-    header row; numbers keep the text Excel stored (``12345`` or ``12345.5``)."""
-    import io
-    import posixpath
-    import xml.etree.ElementTree as ET
-    import zipfile
-
-    ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-          "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
-    rel_ns = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-    out = []
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        names = set(z.namelist())
-        shared = []
-        if "xl/sharedStrings.xml" in names:
-            for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", ns):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{ns['m']}}}t")))
-        targets = {}
-        if "xl/_rels/workbook.xml.rels" in names:
-            for rel in ET.fromstring(z.read("xl/_rels/workbook.xml.rels")).iter(f"{rel_ns}Relationship"):
-                targets[rel.get("Id")] = rel.get("Target")
-        book = ET.fromstring(z.read("xl/workbook.xml"))
-        for sheet in book.iter(f"{{{ns['m']}}}sheet"):
-            name = sheet.get("name")
-            target = targets.get(sheet.get(f"{{{ns['r']}}}id"), "")
-            part = posixpath.normpath(posixpath.join("xl", target)) if not target.startswith("/") else target[1:]
-            if part not in names:
-                continue
-            root = ET.fromstring(z.read(part))
-            mapping = None
-            for row in root.iter(f"{{{ns['m']}}}row"):
-                number = int(row.get("r"))
-                values = {}
-                for cell in row.findall("m:c", ns):
-                    kind = cell.get("t")
-                    if kind == "inlineStr":
-                        text = "".join(t.text or "" for t in cell.iter(f"{{{ns['m']}}}t"))
-                    else:
-                        v = cell.find("m:v", ns)
-                        text = None if v is None else v.text
-                        if kind == "s" and text is not None:
-                            text = shared[int(text)]
-                        elif kind == "b" and text is not None:
-                            text = "TRUE" if text == "1" else "FALSE"
-                    values[_column_index(cell.get("r"))] = text
-                if mapping is None:
-                    mapping = {i: SHEET_HEADER.get((t or "").strip()) for i, t in values.items()}
-                    continue
-                cells = {col: None for col in CELL_COLUMNS}
-                for i, text in values.items():
-                    col = mapping.get(i)
-                    if col:
-                        cells[col] = text
-                out.append((path, name, number, *[cells[c] for c in CELL_COLUMNS]))
-    return out
+def _packed_part(content: bytes, part: zipfile.ZipInfo) -> bytes:
+    """A part of a zip file as it is stored, as a deflate stream."""
+    name, extra = struct.unpack_from("<HH", content, part.header_offset + 26)
+    start = part.header_offset + 30 + name + extra
+    data = content[start : start + part.compress_size]
+    if part.compress_type == zipfile.ZIP_DEFLATED:
+        return data
+    packer = zlib.compressobj(1, zlib.DEFLATED, -zlib.MAX_WBITS)
+    return packer.compress(data) + packer.flush()
+
+
+def packed_sheets(content: bytes) -> Iterator[tuple[str, bytes, bytes]]:
+    """(name, packed sheet, packed shared texts) of every sheet of a workbook."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        parts = {part.filename: part for part in book.infolist()}
+        links = "xl/_rels/workbook.xml.rels"
+        targets = {link.get("Id"): link.get("Target") for link in ET.fromstring(book.read(links)).iter(_LINK)} if links in parts else {}
+        texts = _packed_part(content, parts["xl/sharedStrings.xml"]) if "xl/sharedStrings.xml" in parts else b""
+        for sheet in ET.fromstring(book.read("xl/workbook.xml")).iter(f"{_MAIN}sheet"):
+            part = posixpath.normpath(posixpath.join("/xl", targets.get(sheet.get(_SHEET_ID), ""))).lstrip("/")
+            if part in parts:
+                yield sheet.get("name"), _packed_part(content, parts[part]), texts
+
+
+def _elements(packed: bytes, tag: str) -> Iterator[ET.Element]:
+    """The elements ``tag`` of a packed XML part, one at a time."""
+    parser, unpack = ET.XMLPullParser(["end"]), zlib.decompressobj(-zlib.MAX_WBITS)
+    for start in range(0, len(packed), CHUNK_BYTES):
+        data = packed[start : start + CHUNK_BYTES]
+        while data:  # very repetitive parts grow a lot, so they are unpacked in steps too
+            parser.feed(unpack.decompress(data, 16 * CHUNK_BYTES))
+            data = unpack.unconsumed_tail
+            for _, element in parser.read_events():
+                if element.tag == _MAIN + tag:
+                    yield element
+                    element.clear()
+
+
+def sheet_rows(packed: bytes, packed_texts: bytes) -> Iterator[tuple]:
+    """(row number, 8 cells) of every row below a sheet's header, which tells
+    the columns. Numbers keep the text that was stored (``12345`` or ``12345.5``)."""
+    text_of = lambda element: "".join(t.text or "" for t in element.iter(f"{_MAIN}t"))
+    shared, columns = [text_of(item) for item in _elements(packed_texts, "si")], None
+    for row in _elements(packed, "row"):
+        values = {}
+        for cell in row.findall(f"{_MAIN}c"):
+            kind, value = cell.get("t"), cell.findtext(f"{_MAIN}v")
+            if kind == "inlineStr":
+                value = text_of(cell)
+            elif kind == "s" and value is not None:
+                value = shared[int(value)]
+            elif kind == "b" and value is not None:
+                value = "TRUE" if value == "1" else "FALSE"
+            values[_column_index(cell.get("r"))] = value
+        if columns is None:
+            columns = {SHEET_HEADER.get((text or "").strip()): i for i, text in values.items()}
+        else:
+            yield int(row.get("r")), *[values.get(columns.get(name)) for name in CELL_COLUMNS]
+
+
+def _take_out_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            for name, sheet, texts in packed_sheets(content.as_py()):
+                yield pa.record_batch({"source_file": [path.as_py()], "sheet_name": [name], "sheet": [sheet], "texts": pa.array([texts], pa.binary())})
+
+
+def _parse_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    types = [pa.int64()] + [pa.string()] * len(CELL_COLUMNS)
+    for batch in batches:
+        for sheet in batch.to_pylist():
+            rows = sheet_rows(sheet["sheet"], sheet["texts"])
+            while part := list(itertools.islice(rows, BATCH_ROWS)):
+                place = [pa.array([sheet[name]] * len(part), pa.string()) for name in ("source_file", "sheet_name")]
+                yield pa.record_batch(place + [pa.array(x, kind) for x, kind in zip(zip(*part), types)], SHEET_ROW_SCHEMA.names)
 
 
 def read_workbook_rows(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
     """Every sheet row of every workbook under ``folder``, cells as text.
 
-    The binary file source lists the files and each task parses its own
-    workbooks with the Python standard library (Arrow batches in and out);
-    the header row gives the columns.
+    Sheets are dealt out one by one, so the large sheets of one workbook are
+    parsed by different tasks. A task holds one packed sheet, its workbook's
+    shared texts and a batch of rows.
     """
-    import sys
-
-    import pandas as pd
-    from pyspark import cloudpickle
-
-    # Ship this module's parser to the Python workers by value, so they need
-    # no installed copy of the package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)
@@ -253,13 +280,6 @@ def read_workbook_rows(spark: SparkSession, folder: str, pattern: str = "*.xlsx"
         .load(folder)
         .select("path", "content")
     )
-    columns = [f.name for f in SHEET_ROW_SCHEMA.fields]
-
-    def parse(batches):
-        for batch in batches:
-            rows = []
-            for path, content in zip(batch["path"], batch["content"]):
-                rows.extend(parse_workbook(path, bytes(content)))
-            yield pd.DataFrame(rows, columns=columns).astype({"row_number": "int64"})
-
-    return files.mapInPandas(parse, SHEET_ROW_SCHEMA)
+    sheets = files.mapInArrow(_take_out_sheets, "source_file string, sheet_name string, sheet binary, texts binary")
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return sheets.repartition(tasks).mapInArrow(_parse_sheets, SHEET_ROW_SCHEMA)
