@@ -79,7 +79,8 @@ def certain_spans(text: str) -> list[Span]:
         at = text.find("@", free)
     if _DIGIT.search(text):
         for m in _IP.finditer(text):
-            if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split(".")):
+            parts = [x.lstrip("0") or "0" for x in m[0].split(".")]
+            if all(len(x) <= 3 and int(x) <= 255 for x in parts):
                 found.append((m.start(), 1, m.end()))
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")

@@ -40,6 +40,18 @@ def test_certain_spans_match_the_patterns():
         assert certain_spans(text) == plain_search(text), text
 
 
+def test_very_long_runs_of_digits():
+    cases = {
+        "0" * 6000 + ".1.1.1": [(0, 1, 6006)],
+        "1" * 6000 + ".1.1.1": [],
+        "1.1.1." + "0" * 6000 + "7 8.8.8." + "9" * 5000: [(0, 1, 6007)],
+        "+" + "1" * 9000: [],
+        "4" * 7000: [],
+    }
+    for text, spans in cases.items():
+        assert certain_spans(text) == spans
+
+
 def test_documents(spark):
     key = "ghp_" + "a1B2c3D4e5F6" * 3
     texts = [f"mail me@shop.example or call (020) 7946 0958, token {key} today {i}" for i in range(40)]
