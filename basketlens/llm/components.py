@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.storage import stored
+from basketlens.llm.storage import discard, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             moved = step.select(F.col("node").alias("component"), "to")
             labels = stored(labels.join(moved, "component", "left").select("node", F.coalesce("to", "component").alias("component")), "labels")
         to_a, to_b = (step.select(F.col("node").alias(x), F.col("to").alias(f"to_{x}")) for x in "ab")
-        edges = stored(
+        before, edges = edges, stored(
             edges.join(to_a, "a").join(to_b, "b").where("to_a <> to_b")
             .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct(), "edges")
+        discard(before)
     return labels if labels is not None else edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -28,11 +28,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.components import connected_components
-from basketlens.llm.storage import parallelism, stored
+from basketlens.llm.storage import discard, parallelism, stored
 from basketlens.llm.words import Words, mix, text_slices, window_hashes
 from basketlens.plans.io import table_path
 
@@ -41,6 +42,8 @@ from basketlens.plans.io import table_path
 BLOCK_SETS, PILOT_SETS = 1000, 50
 #: Sets that may meet at an index entry before it counts as common.
 FEW = 5
+#: Size of the bitmap that tells which texts are read for exact comparison.
+FILTER_BITS = 2**26
 _SALT = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -194,7 +197,7 @@ def _profiles(width: int):
         for batch in batches:
             for first, sizes, elements in ngram_sets(batch["text"], width):
                 yield pa.record_batch({
-                    "doc_id": batch["doc_id"].slice(first, len(sizes)),
+                    **{name: batch[name].slice(first, len(sizes)) for name in ("doc_id", "row_key")},
                     "n_shingles": pa.array(sizes, pa.int64()),
                     "set_id": pa.array(np.where(sizes > 0, _set_ids(sizes, elements), -1), mask=sizes == 0),
                     "sketch": sketches(sizes, elements),
@@ -298,14 +301,29 @@ def _near_sketches(percent: int):
     return run
 
 
-def _sets(width: int):
+def _key_filter(keys: DataFrame) -> np.ndarray:
+    """A bitmap that has the place of every ``row_key`` set. It takes 8 MB however
+    many keys there are; with more keys, more others pass it too."""
+    place = F.pmod("row_key", F.lit(FILTER_BITS))
+    parts = keys.select((place / 32768).cast("int").alias("part"), (place % 32768).alias("bit")).groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    bitmap = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for row in parts.collect():
+        bitmap[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return bitmap.ravel()
+
+
+def _sets(width: int, wanted: Broadcast):
+    """The sets of rows whose key passes the bitmap ``wanted``, equal rows of a batch once."""
     def run(batches):
         for batch in batches:
+            keys, first = np.unique(batch["row_key"].to_numpy(), return_index=True)
+            place = keys % FILTER_BITS
+            batch = batch.take(pa.array(np.sort(first[wanted.value[place >> 3] >> (place & 7) & 1 == 1])))
             for first, sizes, elements in ngram_sets(batch["text"], width):
                 ends = np.cumsum(sizes)
                 yield pa.record_batch({
+                    "row_key": batch["row_key"].slice(first, len(sizes)),
                     "set_id": pa.array(_set_ids(sizes, elements)),
-                    **{name: batch[name].slice(first, len(sizes)) for name in ("wanted", "cluster", "component", "places")},
                     "elements": pa.array([elements[e - n : e].tobytes() for e, n in zip(ends, sizes)], pa.binary()),
                 })
     return run
@@ -370,9 +388,12 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80)
     fingerprints of 64-bit n-gram hashes.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    profile = stored(docs.mapInArrow(_profiles(width), "doc_id long, n_shingles long, set_id long, sketch binary"), "ngram-profiles")
-    classes = profile.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    clusters = connected_components(_candidates(docs, profile, width, percent))
+    docs = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    profile = stored(docs.mapInArrow(_profiles(width), "doc_id long, row_key long, n_shingles long, set_id long, sketch binary"), "ngram-profiles")
+    classes = profile.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"))
+    met = _meetings_of(docs, width, percent)
+    clusters = connected_components(_candidates(met, profile, percent))
+    discard(met)
     blocks = clusters.groupBy("component").agg(F.count("*").alias("n"), F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
     member = stored(classes.join(clusters.withColumnRenamed("node", "set_id"), "set_id").join(blocks, "component").withColumnRenamed("component", "cluster"), "ngram-clusters")
 
@@ -394,11 +415,15 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80)
     return profile.join(final, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _candidates(docs: DataFrame, profile: DataFrame, width: int, percent: int) -> DataFrame:
-    """(a, b): sets that may be similar, or that meet at common entries."""
+def _meetings_of(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Which sets meet at index entries; see :func:`_meetings`."""
     buckets = 2 * parallelism(docs.sparkSession)
     index = docs.select("text").mapInArrow(_indexed(width, percent, buckets), "bucket long, packed binary")
-    met = stored(index.groupBy("bucket").applyInArrow(_meetings(buckets, FEW), "a long, b long, bucket long, packed binary"), "ngram-meetings")
+    return stored(index.groupBy("bucket").applyInArrow(_meetings(buckets, FEW), "a long, b long, bucket long, packed binary"), "ngram-meetings")
+
+
+def _candidates(met: DataFrame, profile: DataFrame, percent: int) -> DataFrame:
+    """(a, b): sets that may be similar, or that meet at common entries."""
     common = met.where("bucket is not null").groupBy("bucket").applyInArrow(_common_sets, "a long, b long")
     sets = profile.where("set_id is not null").dropDuplicates(["set_id"])
     one, two = (sets.select(F.col("set_id").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
@@ -408,11 +433,15 @@ def _candidates(docs: DataFrame, profile: DataFrame, width: int, percent: int) -
 
 
 def _clustered_sets(docs: DataFrame, placed: DataFrame, width: int) -> DataFrame:
-    """The elements of the sets in ``placed``, with their places."""
-    place = "struct<i: long, j: long, side: long>"
-    wanted = placed.select("doc_id", F.col("set_id").alias("wanted"), "cluster", "component", "places")
-    sets = docs.join(wanted, "doc_id").mapInArrow(_sets(width), f"set_id long, wanted long, cluster long, component long, places array<{place}>, elements binary")
-    return sets.where("set_id = wanted").drop("wanted")
+    """The elements of the sets in ``placed``, with their places.
+
+    Only texts that a set was chosen from go on, by a bitmap of their keys; the
+    others never leave their task.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(_key_filter(placed))
+    sets = docs.select("row_key", "text").mapInArrow(_sets(width, wanted), "row_key long, set_id long, elements binary")
+    placed = placed.select("row_key", "set_id", "cluster", "component", "places")
+    return sets.join(placed.hint("merge"), ["row_key", "set_id"]).drop("row_key")
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:

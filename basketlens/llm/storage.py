@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.session import ensure_checkpoint_dir
+from basketlens.session import ensure_checkpoint_dir, remove_folder
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -25,6 +25,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(table: DataFrame) -> None:
+    """Delete a table of :func:`stored` that nothing needs any more."""
+    for folder in {file.rsplit("/", 1)[0] for file in table.inputFiles()}:
+        remove_folder(table.sparkSession, folder)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The session's shuffle partitions, which follow the size of the data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

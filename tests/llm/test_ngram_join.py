@@ -87,5 +87,14 @@ def test_repeated_and_missing_ids(spark):
     assert sorted((x.doc_id or 0, x.n_shingles, x.component_id) for x in found) == [(0, 2, 5), (5, 2, 5), (5, 2, 5), (5, 2, 5), (9, 0, 9), (9, 0, 9)]
 
 
+def test_rows_without_an_id_link_others(spark):
+    words = [f"w{i}" for i in range(60)]
+    near = lambda *changed: " ".join("new" + w if i in changed else w for i, w in enumerate(words))
+    rows = [(1, near()), (None, near(0, 20)), (2, near(0, 20, 40, 59)), (3, "something else altogether stands here")]
+    found = ngram_jaccard_components(spark.createDataFrame(rows, "doc_id long, text string"), percent=75).collect()
+    assert {x.doc_id: x.component_id for x in found} == {1: 1, None: 1, 2: 1, 3: 3}
+    assert compare_all([x for x in rows if x[0]], 5, 75)[2][1] == 2  # without that row they are apart
+
+
 def test_empty_table(spark):
     assert ngram_jaccard_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
