@@ -21,7 +21,7 @@ import pyarrow as pa
 from basketlens.llm.words import string_buffers, text_slices
 
 #: White space outside ASCII. Around it the safe cuts below are not known, so
-#: such texts are encoded as they are.
+#: such texts are encoded whole.
 _RARE_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _LETTERS = [chr(x) for x in (*range(65, 91), *range(97, 123), *range(0xC0, 0x100)) if chr(x).isalpha()]
 _PLAIN = re.compile(f" ?[{''.join(_LETTERS)}]+").fullmatch
@@ -44,24 +44,29 @@ def tokenizer_path(name: str) -> str:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(path: str) -> "Encoder":
+def encoder(path: str, special_as_text: bool = False) -> "Encoder":
     """The worker's own encoder for ``path``; it keeps what earlier tasks learned."""
-    return Encoder(path)
+    return Encoder(path, special_as_text)
 
 
 class Encoder:
     """Encodes Arrow string columns; ``path`` is a tokenizers JSON file of a
     byte-level or word-end BPE whose words never go on after white space.
 
-    Special tokens written in a text are treated as ordinary text.
+    A special token written in a text, such as ``<|endoftext|>``, gives its own
+    id, as in the library. With ``special_as_text`` it is ordinary text, so that
+    no document can place such ids.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        #: texts that must be encoded whole
+        self.whole = re.compile("|".join([_RARE_SPACE.pattern] + ([] if special_as_text else special)))
         # A piece of Latin letters is one word, so only the merges are left to do.
         split = lambda text: tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text)
         tokenizer = self.tokenizer
@@ -101,7 +106,7 @@ class Encoder:
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = (_SPACE[here] & ~_SPACE[before]) | (_MARK[here] & _LETTER[before])
         for row, text in enumerate(texts.to_pylist()):
-            if text and _RARE_SPACE.search(text):
+            if text and self.whole.search(text):
                 cut[offsets[row] : offsets[row + 1]] = False
         cut[offsets] = True
         at = np.flatnonzero(cut)

@@ -3,8 +3,9 @@
 Partitions of documents are packed side by side with best-fit decreasing. A
 lower bound from dual feasible functions tells how many sequences each
 partition needs at least. Where more were used, the emptiest sequences are
-taken apart, and their documents meet those of other partitions and are packed
-again, until the bound is reached or one partition holds all that is left.
+taken apart, at most half of them, and their documents meet those of other
+partitions and are packed again, until every partition reaches its bound or one
+holds all that is left. Pieces are dealt out by length, so partitions are alike.
 """
 
 from __future__ import annotations
@@ -27,14 +28,14 @@ PARTITION_PIECES = 40_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, special_as_text: bool = False) -> DataFrame:
     """Each document's ids and ``end_id``, cut into pieces of ``capacity`` ids.
 
     A null or empty text gives one piece that holds only ``end_id``.
     """
     def cut(batches):
         for batch in batches:
-            for first, counts, tokens in encoder(tokenizer).encode(batch["text"]):
+            for first, counts, tokens in encoder(tokenizer, special_as_text).encode(batch["text"]):
                 tokens = np.insert(tokens, np.cumsum(counts), end_id).astype("<u4")
                 counts = counts + 1
                 pieces = -(-counts // capacity)
@@ -104,7 +105,7 @@ def _packer(capacity: int, turn: int, last: bool):
         over = len(left) - sequences_needed(lengths, capacity)
         again = np.zeros(len(left), bool)
         if over > 1e-6 and not last:
-            again[np.argsort(-left, kind="stable")[: 4 * int(np.ceil(over))]] = True
+            again[np.argsort(-left, kind="stable")[: min(4 * int(np.ceil(over)), len(left) // 2)]] = True
         group = pieces["part"][0].as_py()
         found = {"sequence_id": (turn << 56) + (group << 24) + sequence, "offset": offset, "again": again[sequence]}
         return pa.table({name: pieces[name] for name in ("doc_id", "piece", "start", "length", "ids_crc32")} | found)
@@ -118,24 +119,28 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     to ``capacity``. Sequences have no gaps before their end. Repeated pieces
     are packed like others; an empty table gives an empty result.
     """
-    pieces, done, turn, before = stored(pieces, "pieces"), [], 0, None
+    pieces, done, turn = stored(pieces, "pieces"), [], 0
     while True:
-        count = pieces.count()
-        parts = -(-count // PARTITION_PIECES)
-        last = parts <= 1 or turn == 100 or (before is not None and count > 0.9 * before)
-        row = F.xxhash64(F.monotonically_increasing_id(), F.lit(turn))
-        packed = pieces.withColumn("part", F.pmod(row, F.lit(max(parts, 1)))).groupBy("part").applyInArrow(
+        parts = -(-pieces.count() // PARTITION_PIECES)
+        last = parts <= 1
+        place = F.monotonically_increasing_id() + F.spark_partition_id()  # counts up through the sorted rows
+        packed = pieces.sortWithinPartitions("length", "doc_id", "piece", "ids_crc32").withColumn("part", F.pmod(place, F.lit(max(parts, 1)))).groupBy("part").applyInArrow(
             _packer(capacity, turn, last), f"{PIECES}, sequence_id long, offset long, again boolean")
         packed = stored(packed, "packed")
         done.append(packed.where("not again").drop("again"))
         if last:
             return functools.reduce(DataFrame.union, done)
-        pieces, before, turn = packed.where("again").drop("again", "sequence_id", "offset"), count, turn + 1
+        pieces, turn = packed.where("again").drop("again", "sequence_id", "offset"), turn + 1
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096) -> DataFrame:
-    """Encode documents and pack them into sequences of ``capacity`` ids."""
-    return pack_pieces(document_pieces(docs, tokenizer, end_id, capacity), capacity)
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096, special_as_text: bool = False) -> DataFrame:
+    """Encode documents and pack them into sequences of ``capacity`` ids.
+
+    Takes ``doc_id`` and ``text``; other columns are ignored. A null or empty
+    text is a document of ``end_id`` alone. Rows without an id and rows that
+    share one are documents like others. An empty table gives an empty result.
+    """
+    return pack_pieces(document_pieces(docs, tokenizer, end_id, capacity, special_as_text), capacity)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,9 +23,9 @@ from basketlens.plans.io import table_path
 
 #: Hash places of three-byte sequences.
 PLACES = 1024
-#: Texts with fewer words say too little for the linear model, so the
-#: labellers judge them alone.
-LEAST_WORDS = 10
+#: The linear model judges character frequencies, which say little about a short
+#: text. The labellers' odds therefore count as much as this many words.
+PRIOR_WORDS = 10
 #: Documents, about, that the linear model is trained on.
 TRAINING_DOCUMENTS = 10_000
 
@@ -130,9 +130,10 @@ def _scores(model: VoteModel, weights: np.ndarray, intercept: float):
             for first, end in text_slices(batch["text"]):
                 words = Words(batch["text"].slice(first, end - first))
                 signs = text_signs(words)
-                odds = text_features(words, signs) @ weights + intercept
-                worth = np.where(words.count >= LEAST_WORDS, 1 / (1 + np.exp(np.clip(odds, -700, 700))), 1 - model.posterior(sign_votes(signs)))
-                quality = np.where(words.count > 0, worth, 0.0)
+                voted = np.clip(model.posterior(sign_votes(signs)), 1e-9, 1 - 1e-9)
+                odds = words.count * (text_features(words, signs) @ weights + intercept) + PRIOR_WORDS * np.log(voted / (1 - voted))
+                odds = np.clip(odds / (words.count + PRIOR_WORDS), -700, 700)
+                quality = np.where(words.count > 0, 1 / (1 + np.exp(odds)), 0.0)
                 yield pa.record_batch({"record": batch["record"].slice(first, end - first), "quality": quality})
     return run
 

@@ -126,7 +126,7 @@ def read_token_file(path: str, wanted: Iterable[int] | None = None) -> Iterator[
             yield docs, counts, tokens
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, special_as_text: bool = False) -> DataFrame:
     """Encode all texts and write one file per partition, in ascending
     ``doc_id`` order within and across files.
 
@@ -137,7 +137,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     """
     def write(batches):
         writer, name, n_docs, n_tokens = None, f"{folder}/part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.tokens", 0, 0
-        encode = encoder(tokenizer)
+        encode = encoder(tokenizer, special_as_text)
         width = 2 if max(encode.tokenizer.get_vocab_size(), end_id + 1) <= 2**16 else 4
         for batch in batches:
             ids = batch["doc_id"].fill_null(NO_ID).to_numpy()

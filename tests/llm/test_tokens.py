@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from basketlens.llm import packing
 from basketlens.llm.encoding import encoder, tokenizer_path
 from basketlens.llm.packing import best_fit_decreasing, pack_documents, sequences_needed
 from basketlens.llm.storage import shared_folder
@@ -30,12 +31,13 @@ def crc(ids: list[int]) -> int:
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_same_ids_as_for_whole_texts(name):
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_same_ids_as_for_whole_texts(name, special_as_text):
     texts = invented_texts()
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = special_as_text
     whole = [tokenizer.encode(x or "", add_special_tokens=False).ids for x in texts]
-    for first, counts, ids in encoder(tokenizer_path(name)).encode(pa.array(texts)):
+    for first, counts, ids in encoder(tokenizer_path(name), special_as_text).encode(pa.array(texts)):
         ends = np.cumsum(counts)
         assert [ids[e - n : e].tolist() for e, n in zip(ends, counts)] == whole[first : first + len(counts)]
 
@@ -43,7 +45,6 @@ def test_same_ids_as_for_whole_texts(name):
 def test_token_files_hold_all_documents_in_order(spark):
     texts = invented_texts()
     tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = [(i * 7 % 1009, x, 1) for i, x in enumerate(texts)]
     folder = shared_folder(spark, "tokens")
     files = write_token_files(spark.createDataFrame(rows, "doc_id long, text string, start int"), folder, tokenizer_path("byte_bpe_50k.json"), 0)
@@ -73,7 +74,6 @@ def test_damaged_file_is_noticed(spark, tmp_path):
 def test_packing_is_gapless_and_close_to_the_bound(spark):
     texts = invented_texts() * 3
     tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
     rows = [(i, x, "x") for i, x in enumerate(texts)]
     found = pack_documents(spark.createDataFrame(rows, "doc_id long, text string, piece string"), tokenizer_path("word_bpe_49k.json"), capacity=512).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
@@ -92,6 +92,26 @@ def test_packing_is_gapless_and_close_to_the_bound(spark):
     assert len(sequences) <= 1.01 * sequences_needed(np.array([x.length for x in found]), 512) + 1
 
 
+@pytest.mark.parametrize("low,high", [(1, 1000), (250, 520), (330, 340)])
+def test_partitions_exchange_pieces_until_the_bound(spark, monkeypatch, low, high):
+    lengths = np.random.default_rng(low).integers(low, high, 3000)
+    pieces = spark.createDataFrame([(i, 0, 0, int(n), i) for i, n in enumerate(lengths)], packing.PIECES)
+    monkeypatch.setattr(packing, "PARTITION_PIECES", 200)
+    found = packing.pack_pieces(pieces, 1000).collect()
+    _, _, alone = best_fit_decreasing(lengths, 1000)
+    sequences = defaultdict(int)
+    for x in found:
+        sequences[x.sequence_id] += x.length
+    assert sorted(x.doc_id for x in found) == list(range(3000)) and max(sequences.values()) <= 1000
+    assert len(sequences) <= len(alone) * 1.005 + 1
+
+
+def test_rows_without_or_with_equal_ids_are_packed(spark):
+    docs = spark.createDataFrame([(None, "a b"), (1, None), (1, "c"), (1, "c")], "doc_id long, text string")
+    found = pack_documents(docs, tokenizer_path("word_bpe_49k.json")).collect()
+    assert sorted((x.doc_id or 0, x.length) for x in found) == [(0, 3), (1, 1), (1, 2), (1, 2)]
+
+
 def test_bound_holds_for_known_packings():
     assert sequences_needed(np.array([6, 6, 6, 4]), 10) > 2
     rng = np.random.default_rng(1)
