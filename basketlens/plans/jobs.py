@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketlens.operators import approx, cleaning, forecast, historical, lifetime, profiling, rfm
+from basketlens.operators import approx, campaigns, cleaning, forecast, historical, lifetime, profiling, rfm
 from basketlens.operators.models import fit_purchase_model, fit_spend_model
 from basketlens.operators.ranking import with_row_number
 from basketlens.plans import io
@@ -418,6 +418,24 @@ def top_expected_order_value_job(spark, tables_dir):
     return forecast.top_per_set(scored, "expected_average_profit", 10)
 
 
+# --------------------------------------------------------------------------
+# Campaigns
+
+
+def products_bought_together_job(spark, tables_dir):
+    return campaigns.products_bought_together(_lines(spark, tables_dir))
+
+
+def first_purchase_products_job(spark, tables_dir):
+    return campaigns.first_purchase_products(_lines(spark, tables_dir))
+
+
+def campaign_control_groups_job(spark, tables_dir):
+    """Control groups in every RFM segment, written to be looked up after the campaign."""
+    segments = rfm_scores_pipeline(_lines(spark, tables_dir))
+    return io.write_job_table(spark, campaigns.campaign_control_groups(segments), "campaign_control_groups")
+
+
 # --------------------------------------------------------------------------
 # Combined views
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
 
 from basketlens.operators import forecast
+from basketlens.plans import jobs
 from basketlens.sources.lines import read_lifetime_summary, read_model_params
 
 
@@ -39,3 +41,32 @@ def test_expected_purchases_grow_with_horizon(spark, small_tables):
     for r in clv:
         if r["clv"] is not None:
             assert longer[(r["param_set_id"], r["customer_id"])] >= r["clv"]
+
+
+def test_reports_on_forecasts_match_their_tables(spark, small_tables):
+    """Tiers, top customers and the numbered export against plain sorting and sums."""
+    predicted = jobs.predicted_value_from_summary_job(spark, small_tables).collect()
+    tiers = {row["segment"]: row for row in jobs.predicted_tier_summary_job(spark, small_tables).collect()}
+    assert set(tiers) == {"A", "B", "C", "D"}
+    for tier, row in tiers.items():
+        members = [x for x in predicted if x["segment"] == tier]
+        assert row["customers"] == len(members)
+        for measure in ("expected_purc_1_week", "clv"):
+            total = math.fsum(x[measure] for x in members)
+            assert row[f"{measure}_sum"] == pytest.approx(total) and row[f"{measure}_mean"] == pytest.approx(total / len(members))
+
+    best = sorted(predicted, key=lambda x: (-x["clv"], x["customer_id"]))[:10]
+    assert sorted(x["customer_id"] for x in jobs.top_predicted_value_job(spark, small_tables).collect()) == sorted(x["customer_id"] for x in best)
+
+    values = {}
+    for row in jobs.expected_order_value_job(spark, small_tables).collect():
+        if row["expected_average_profit"] is not None:
+            values.setdefault(row["param_set_id"], []).append((-row["expected_average_profit"], row["customer_id"]))
+    top = {}
+    for row in jobs.top_expected_order_value_job(spark, small_tables).collect():
+        top.setdefault(row["param_set_id"], set()).add(row["customer_id"])
+    assert top == {name: {customer for _, customer in sorted(rows)[:10]} for name, rows in values.items()}
+
+    numbered = jobs.predicted_csv_export_numbered_job(spark, small_tables).collect()
+    assert sorted(row["row_id"] for row in numbered) == list(range(len(numbered)))
+    assert [row["customer_id"] for row in sorted(numbered, key=lambda x: x["row_id"])] == sorted(row["customer_id"] for row in numbered)
