@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketlens.operators import approx, campaigns, cleaning, forecast, historical, lifetime, profiling, rfm
+from basketlens.operators import approx, campaigns, cleaning, clusters, forecast, historical, lifetime, offers, profiling, returns, rfm
 from basketlens.operators.models import fit_purchase_model, fit_spend_model
 from basketlens.operators.ranking import with_row_number
 from basketlens.plans import io
@@ -512,3 +512,18 @@ def workbook_ingest_job(spark, tables_dir):
     lines, quarantine = split_marked(materialize(mark_sheet_rows(rows)))
     io.write_job_table(spark, quarantine, "workbook_quarantine")
     return io.write_job_table(spark, lines, "workbook_lines")
+
+
+def customer_product_offers_job(spark, tables_dir):
+    return offers.customer_product_offers(_lines(spark, tables_dir))
+
+
+def customer_clusters_job(spark, tables_dir):
+    return clusters.customer_clusters(_rfm_metrics(spark, tables_dir))
+
+
+def sales_after_returns_job(spark, tables_dir):
+    """Sales less returned units; returned units without a sale go to their own table."""
+    sales, unmatched = returns.sales_after_returns(_lines(spark, tables_dir))
+    io.write_job_table(spark, unmatched, "returns_without_sale")
+    return io.write_job_table(spark, sales, "sales_after_returns")

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from basketlens.operators import campaigns, cleaning, forecast, historical, lifetime, profiling, rfm
+from basketlens.operators import campaigns, cleaning, forecast, historical, lifetime, offers, profiling, rfm
 from basketlens.plans import jobs, pipelines, upserts
 
 TABLES = ("invoice_lines", "rfm_metrics", "customer_totals", "lifetime_summary", "model_params")
@@ -59,6 +59,7 @@ CASES = {
     "historical_csv_export": (jobs.historical_csv_export_job, historical.HISTORICAL_VALUE_SQL),
     "lines_without_resent": (jobs.lines_without_resent_job, cleaning.LINES_WITHOUT_RESENT_SQL),
     "first_purchase_products": (jobs.first_purchase_products_job, campaigns.FIRST_PURCHASE_PRODUCTS_SQL),
+    "customer_product_offers": (jobs.customer_product_offers_job, offers.CUSTOMER_PRODUCT_OFFERS_SQL),
     "cohort_value": (jobs.cohort_value_job, pipelines.COHORT_VALUE_SQL),
     "active_customer_probability": (jobs.active_customer_probability_job, forecast.ACTIVE_PROBABILITY_SQL),
     "repeat_customers": (jobs.repeat_customers_job, lifetime.REPEAT_CUSTOMERS_SQL),
