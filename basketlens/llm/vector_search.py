@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.llm.storage import stored
+from basketlens.llm.storage import parallelism, stored
 from basketlens.llm.vectors import matrix, usable
 from basketlens.plans.io import table_path
 
-#: Vectors in a block of the index, and queries that a task runs against it.
-BLOCK_VECTORS, BLOCK_QUERIES = 65_536, 512
+#: Vectors in a block of the index.
+BLOCK_VECTORS = 65_536
 
 
 class BitSlicedIndex:
@@ -103,18 +103,36 @@ def _members(bitmap: np.ndarray) -> np.ndarray:
 
 
 def _search(k: int):
-    def run(key, candidates: pa.Table, queries: pa.Table) -> pa.Table:
-        out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        if len(candidates) and len(queries):
-            index = BitSlicedIndex(candidates["vec_id"].to_numpy(), matrix(candidates["vector"]).astype(np.int64))
-            for name, query in zip(queries["vec_id"].to_pylist(), matrix(queries["vector"]).astype(np.int64)):
-                ids, scores = index.top(query, k, name)
-                out.append((np.full(len(ids), name), ids, scores))
-        names = ("query_id", "vec_id", "score")
-        return pa.table({name: np.concatenate([x[i] for x in out]) if out else np.zeros(0, np.int64) for i, name in enumerate(names)})
+    """Index the candidates at the head of a partition, then answer its queries as they stream in."""
+    def run(batches):
+        size, parts, index = None, [], None
+        for batch in batches:
+            kind = np.stack([batch["size"].to_numpy(), batch["asks"].to_numpy(zero_copy_only=False)])
+            ends = [*(np.flatnonzero((kind[:, 1:] != kind[:, :-1]).any(0)) + 1), batch.num_rows]
+            for start, end in zip([0, *ends], ends):
+                rows = batch.slice(start, end - start)
+                if not len(rows):
+                    continue
+                if kind[0, start] != size:
+                    size, parts, index = kind[0, start], [], None
+                if not kind[1, start]:
+                    parts.append(rows)
+                    continue
+                if parts:
+                    held, parts = pa.Table.from_batches(parts), []
+                    index = BitSlicedIndex(held["vec_id"].to_numpy(), matrix(held["vector"]).astype(np.int64))
+                if index:
+                    yield _answers(index, rows, k)
     return run
 
 
+def _answers(index: BitSlicedIndex, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    asked = queries["vec_id"].to_numpy()
+    found = [index.top(query, k, name) for name, query in zip(asked, matrix(queries["vector"]).astype(np.int64))]
+    ids, scores = [np.concatenate(x) for x in zip(*found)]
+    return pa.record_batch({"query_id": np.repeat(asked, [len(x) for x, _ in found]), "vec_id": ids, "score": scores})
+
+
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) -> DataFrame:
     """The ``k`` rows with the highest inner products for each query row.
 
@@ -125,26 +143,31 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, scale:
     null or non-finite components take no part. Vectors are only compared with
     others of their length. Raises ValueError if components are so large that
     scores might not fit in 64 bits.
-    A row that repeats another counts once. Every candidate block meets every
-    block of queries, so each vector is sent once per query block.
+    A row that repeats another counts once.
+
+    Candidates are dealt into blocks, and each block is indexed in one task that
+    reads all queries as a stream. So queries are sent once per block. Candidates
+    are sent once, or, if there are fewer blocks than the session has shuffle
+    partitions, to as many tasks as make up for that, which share the queries.
     """
     whole = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(x * scale))
     rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding").cast("array<double>"))).select(
         F.col("vec_id").cast("long").alias("vec_id"), whole.cast("array<double>").alias("vector"), is_query.alias("asks"))
     rows = stored(rows.dropDuplicates(["vec_id", "vector"]).withColumn("size", F.size("vector")), "search-vectors")
-    queries = rows.where("asks")
     largest = F.array_max(F.transform("vector", F.abs))
     bounds = rows.groupBy("size").agg(F.max(F.when(F.col("asks"), largest)).alias("asked"), F.max(largest).alias("any"))
     bound = bounds.where("asked IS NOT NULL").agg(F.max(F.col("size") * F.greatest("asked", F.lit(2.0)) * F.col("any"))).first()[0]
     if bound is not None and bound >= 2**63:
         raise ValueError(f"scores of up to {bound:.3g} don't fit in 64 bits; use a smaller scale or smaller components")
-    blocks, query_blocks = (max(1, -(-x.count() // n)) for x, n in ((rows, BLOCK_VECTORS), (queries, BLOCK_QUERIES)))
-    numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    blocks = max(1, -(-rows.count() // BLOCK_VECTORS))
+    shares = max(1, parallelism(vectors.sparkSession) // blocks)
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    candidates = rows.withColumns({"block": deal(blocks), "query_block": numbers(query_blocks)})
-    asked = queries.withColumns({"query_block": deal(query_blocks), "block": numbers(blocks)})
-    keys = ["size", "block", "query_block"]
-    found = candidates.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(_search(k), "query_id long, vec_id long, score long")
+    tasks = lambda n, task: F.explode(F.transform(F.sequence(F.lit(0), F.lit(n - 1)), task)).alias("task")
+    columns = ["size", "vec_id", "vector"]
+    candidates = rows.select(*columns, F.lit(False).alias("asks"), tasks(shares, lambda share: deal(blocks) * shares + share))
+    asked = rows.where("asks").select(*columns, "asks", tasks(blocks, lambda block: block * shares + deal(shares)))
+    dealt = candidates.union(asked).repartitionById(blocks * shares, "task").sortWithinPartitions("size", "asks")
+    found = dealt.drop("task").mapInArrow(_search(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -93,6 +93,13 @@ def test_search_matches_a_comparison_of_all_pairs(spark):
     assert [(x.query_id, x["rank"]) for x in few] == [(0, 1), (0, 2), (0, 3), (0, 4)]
 
 
+def test_search_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr("basketlens.llm.vector_search.BLOCK_VECTORS", 37)
+    rows = invented_vectors()
+    found = top_inner_products(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0).collect()
+    assert {(x.query_id, x["rank"], x.vec_id, x.score) for x in found} == best_products(rows, 20)
+
+
 def test_search_keeps_large_components(spark):
     rows = [(i, v, 1, "x") for i, v, *_ in invented_vectors()[:60]]
     rows += [(20_000 + i, [(-1.0) ** i * x] + [1.0] * 15, 1, "x") for i, x in enumerate([262_145.0, 3e5, 5e6, 1.1e7])]
