@@ -18,8 +18,8 @@ from basketlens.llm.storage import parallelism, stored
 from basketlens.llm.vectors import matrix, usable
 from basketlens.plans.io import table_path
 
-#: Vectors in a block of the index.
-BLOCK_VECTORS = 65_536
+#: Vectors in a block of the index, and the fewest queries worth another copy of a block.
+BLOCK_VECTORS, SHARE_QUERIES = 65_536, 512
 
 
 class BitSlicedIndex:
@@ -147,8 +147,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, scale:
 
     Candidates are dealt into blocks, and each block is indexed in one task that
     reads all queries as a stream. So queries are sent once per block. Candidates
-    are sent once, or, if there are fewer blocks than the session has shuffle
-    partitions, to as many tasks as make up for that, which share the queries.
+    are sent once. Only if there are fewer blocks than the session has shuffle
+    partitions, several tasks get the same block and share the queries.
     """
     whole = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(x * scale))
     rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding").cast("array<double>"))).select(
@@ -159,8 +159,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, scale:
     bound = bounds.where("asked IS NOT NULL").agg(F.max(F.col("size") * F.greatest("asked", F.lit(2.0)) * F.col("any"))).first()[0]
     if bound is not None and bound >= 2**63:
         raise ValueError(f"scores of up to {bound:.3g} don't fit in 64 bits; use a smaller scale or smaller components")
-    blocks = max(1, -(-rows.count() // BLOCK_VECTORS))
-    shares = max(1, parallelism(vectors.sparkSession) // blocks)
+    held, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
+    blocks = max(1, -(-held // BLOCK_VECTORS))
+    shares = max(1, min(parallelism(vectors.sparkSession) // blocks, asking // SHARE_QUERIES))
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     tasks = lambda n, task: F.explode(F.transform(F.sequence(F.lit(0), F.lit(n - 1)), task)).alias("task")
     columns = ["size", "vec_id", "vector"]

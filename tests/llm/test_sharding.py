@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+import struct
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from basketlens.llm.sharding import rendezvous_shard, shard_documents
@@ -32,6 +35,19 @@ def test_shares_follow_the_weights(spark):
         rendezvous_shard(F.col("id"), [0.0])
 
 
+def test_shards_match_a_plain_calculation(spark):
+    weights = [1.0, 2.5, 0.0, 0.5, 1.0]
+
+    def score(key, shard):
+        first = xxhash.xxh64(struct.pack("<q", key), seed=42).intdigest()
+        bits = xxhash.xxh64(struct.pack("<i", shard), seed=first).intdigest() >> 11
+        return weights[shard] / -math.log((bits + 0.5) / 2**53)
+
+    keys = [*range(-50, 2000), 2**63 - 1, -(2**63)]
+    found = spark.createDataFrame([(x,) for x in keys], "id long").select("id", rendezvous_shard(F.col("id"), weights)).collect()
+    assert dict(map(tuple, found)) == {key: max((0, 1, 3, 4), key=lambda shard: score(key, shard)) for key in keys}
+
+
 def test_repeated_and_missing_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(3, "a"), (3, "a"), (3, "b"), (None, "a"), (None, None)], "doc_id long, text string")
     found = shard_documents(docs, [1.0], [1.0, 1.0]).collect()

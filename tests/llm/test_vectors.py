@@ -93,8 +93,10 @@ def test_search_matches_a_comparison_of_all_pairs(spark):
     assert [(x.query_id, x["rank"]) for x in few] == [(0, 1), (0, 2), (0, 3), (0, 4)]
 
 
-def test_search_in_many_blocks(spark, monkeypatch):
-    monkeypatch.setattr("basketlens.llm.vector_search.BLOCK_VECTORS", 37)
+@pytest.mark.parametrize("block", [37, 65_536])
+def test_search_in_blocks_and_shares(spark, monkeypatch, block):
+    monkeypatch.setattr("basketlens.llm.vector_search.BLOCK_VECTORS", block)
+    monkeypatch.setattr("basketlens.llm.vector_search.SHARE_QUERIES", 3)
     rows = invented_vectors()
     found = top_inner_products(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0).collect()
     assert {(x.query_id, x["rank"], x.vec_id, x.score) for x in found} == best_products(rows, 20)
