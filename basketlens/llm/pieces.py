@@ -292,6 +292,6 @@ def encode_pieces(docs: DataFrame, model: PieceModel, keep_ids: bool = True) ->
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents encoded into vocabulary pieces and restored from them."""
+    """The pieces of every document, and whether they give its text back."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    return encode_pieces(docs, load_pieces(tokenizer_path("piece_bpe_32k.model")), keep_ids=False).drop("ids")
+    return encode_pieces(docs, load_pieces(tokenizer_path("piece_bpe_32k.model")))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from basketlens.llm.encoding import tokenizer_path
-from basketlens.llm.pieces import MARK, DoubleArrayTrie, PieceModel, encode_pieces, load_pieces
+from basketlens.llm.pieces import MARK, DoubleArrayTrie, PieceModel, document_pieces, encode_pieces, load_pieces
 
 BYTES = [f"<0x{b:02X}>" for b in range(256)]
 
@@ -68,3 +68,11 @@ def test_all_texts_are_restored(spark):
     assert all(x.restored for x in found) and [len(x.ids) == x.n_ids for x in found] == [True] * len(texts)
     assert [x.n_ids for x in found[:3]] == [0, 0, 1]
     assert encode_pieces(docs.limit(0), small_model()[0]).count() == 0
+
+
+def test_documents_come_with_their_pieces(spark, tmp_path):
+    spark.createDataFrame([(1, "two words"), (2, None)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    one, two = document_pieces(spark, str(tmp_path)).orderBy("doc_id").collect()
+    model = load_pieces(tokenizer_path("piece_bpe_32k.model"))
+    assert model.decode(np.array([one.n_ids]), np.array(one.ids)).to_pylist() == [b"two words"]
+    assert two.ids == []
