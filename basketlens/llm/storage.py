@@ -2,27 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.session import ensure_checkpoint_dir, remove_folder
-
-
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new path in the shared checkpoint folder."""
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to a new shared folder and read back.
+from basketlens.session import remove_folder, shared_folder, stored
 
-    Later steps then read the same rows however often they run, and a lost
-    executor takes nothing with it.
-    """
-    path = shared_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["discard", "parallelism", "shared_folder", "stored"]
 
 
 def discard(table: DataFrame) -> None:

@@ -8,7 +8,7 @@ sale as far as the source system is concerned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import CLEAN_LINES_WHERE_SQL, LINE_VALUE_COLUMNS, is_cancelled, is_complete, line_total
@@ -47,11 +47,14 @@ def mark_resent(lines: DataFrame) -> DataFrame:
 
     Lines are equal if they agree in everything but ``loaded_at``. Equal lines
     that arrive together are separate sales, so all of the first delivery stay.
+
+    The lines are shuffled once, an invoice's lines together: they share most
+    values, so they compress well on the way and in the table written from them.
     """
-    first = lines.groupBy(*LINE_VALUE_COLUMNS).agg(F.min("loaded_at").alias("_first"))
-    key = F.struct(*LINE_VALUE_COLUMNS)
-    marked = lines.withColumn("_key", key).join(first.select(key.alias("_key"), "_first"), "_key")
-    return marked.select(*lines.columns, (~F.col("loaded_at").eqNullSafe(F.col("_first"))).alias("resent"))
+    together = lines.repartition("invoice", "invoice_date", "customer_id")
+    arrival = Window.partitionBy("invoice", "invoice_date", "customer_id", *[x for x in LINE_VALUE_COLUMNS if x not in ("invoice", "invoice_date", "customer_id")])
+    first = F.first("loaded_at").over(arrival.orderBy(F.asc_nulls_last("loaded_at")).rowsBetween(Window.unboundedPreceding, 0))
+    return together.select(*lines.columns, (~F.col("loaded_at").eqNullSafe(first)).alias("resent"))
 
 
 def outlier_fences(lines: DataFrame, columns=("quantity", "price"), low: float = 0.01, high: float = 0.99,

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from basketlens.session import materialize, output_path
+from basketlens.session import materialize, output_path, stored
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -22,7 +22,13 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing earlier output."""
-    materialize(df).write.mode("overwrite").parquet(path)
+    return write_stored(stored(df, "output"), path)
+
+
+def write_stored(df: DataFrame, path: str) -> DataFrame:
+    """The same for rows of a table that is stored already, which are read from
+    there and not computed a second time."""
+    df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

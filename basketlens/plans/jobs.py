@@ -32,7 +32,7 @@ from basketlens.plans.pipelines import (
     segment_value_crosstab,
 )
 from basketlens.plans.upserts import customer_totals_upsert, rfm_segment_upsert
-from basketlens.session import materialize, new_output_path, output_path
+from basketlens.session import materialize, new_output_path, output_path, stored
 from basketlens.sources import lines as src
 
 
@@ -93,9 +93,9 @@ def predicted_value_by_purchase_days_job(spark: SparkSession, tables_dir: str) -
 def lines_without_resent_job(spark, tables_dir):
     """Invoice lines without those that were delivered again later, which go
     to a table of their own."""
-    marked = materialize(cleaning.mark_resent(_lines(spark, tables_dir)))
-    io.write_job_table(spark, marked.where("resent").drop("resent"), "resent_lines")
-    return io.write_job_table(spark, marked.where("not resent").drop("resent"), "lines_without_resent")
+    marked = stored(cleaning.mark_resent(_lines(spark, tables_dir)), "marked-lines")
+    io.write_stored(marked.where("resent").drop("resent"), output_path(spark, "resent_lines"))
+    return io.write_stored(marked.where("not resent").drop("resent"), output_path(spark, "lines_without_resent"))
 
 
 def rfm_clean_lines_job(spark, tables_dir):
@@ -525,5 +525,5 @@ def customer_clusters_job(spark, tables_dir):
 def sales_after_returns_job(spark, tables_dir):
     """Sales less returned units; returned units without a sale go to their own table."""
     sales, unmatched = returns.sales_after_returns(_lines(spark, tables_dir))
-    io.write_job_table(spark, unmatched, "returns_without_sale")
-    return io.write_job_table(spark, sales, "sales_after_returns")
+    io.write_stored(unmatched, output_path(spark, "returns_without_sale"))
+    return io.write_stored(sales, output_path(spark, "sales_after_returns"))

@@ -7,6 +7,7 @@ fresh one only when it is unset (for local runs).
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 import uuid
@@ -14,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.basketlens.outputDir"
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "basketlens") -> SparkSession:
@@ -81,6 +83,39 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new path in the shared checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def _shuffles_removed(spark: SparkSession):
+    """Queries that run inside delete their shuffle files as soon as they end."""
+    before = spark.conf.get(_REMOVE_SHUFFLES, None)
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_REMOVE_SHUFFLES)
+        else:
+            spark.conf.set(_REMOVE_SHUFFLES, before)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new shared folder and read back.
+
+    Later steps then read the same rows however often they run, and a lost
+    executor takes nothing with it. What was shuffled to compute ``df`` is
+    deleted at once, so a job of many steps needs the disk of its largest step,
+    not of all together.
+    """
+    path = shared_folder(df.sparkSession, name)
+    with _shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling code wrote itself in this run."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
