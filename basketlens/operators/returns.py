@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import is_cancelled, is_complete
-from basketlens.operators.cleaning import historical_lines
-from basketlens.session import materialize
+from basketlens.session import stored
 
 #: Units are matched among the sales and returns of one customer and product.
 _GOODS = ["customer_id", "stock_code"]
@@ -30,11 +29,13 @@ def sales_after_returns(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     first and then over the months, so a customer with very many purchases of one
     product is spread over many tasks.
     """
-    sold = historical_lines(lines).groupBy(*_GOODS, "invoice_date", "invoice", "price").agg(F.sum("quantity").alias("change"))
-    given_back = lines.where(is_complete() & is_cancelled() & (F.col("quantity") < 0)).groupBy(*_GOODS, "invoice_date").agg(F.sum("quantity").alias("change"))
-    changes = sold.unionByName(given_back, allowMissingColumns=True).withColumn("month", F.date_trunc("month", "invoice_date"))
-
     month = [*_GOODS, "month"]
+    sale = ~is_cancelled()
+    used = lines.where(is_complete() & F.when(sale, F.col("quantity") > 0).otherwise(F.col("quantity") < 0)).select(
+        *_GOODS, F.date_trunc("month", "invoice_date").alias("month"), "invoice_date", F.when(sale, F.col("invoice")).alias("invoice"), F.when(sale, F.col("price")).alias("price"), "quantity")
+    # all steps within a month find its lines in one task, so these are shuffled once
+    changes = used.repartition(*month).groupBy(*month, "invoice_date", "invoice", "price").agg(F.sum("quantity").alias("change"))
+
     order = ["invoice_date", F.col("invoice").isNull(), "invoice", "price"]  # returns have no invoice here and follow the sales
     so_far = Window.partitionBy(*month).orderBy(*order)
     until_now, earlier = so_far.rowsBetween(Window.unboundedPreceding, 0), so_far.rowsBetween(Window.unboundedPreceding, -1)
@@ -54,9 +55,9 @@ def sales_after_returns(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     lowest_after = F.least(stock, F.col("opening") + F.col("low_after"), "months_after")
     lowest_before = F.least(F.lit(0), F.col("opening") + F.col("low_before"), "months_before")
     undone = F.least("change", stock - lowest_after)
-    matched = materialize(changes.join(months, month).select(
+    matched = stored(changes.join(months, month).select(
         *_GOODS, "invoice", "invoice_date", "price", F.col("change").alias("sold"), undone.alias("returned"),
-        F.greatest(F.lit(0), lowest_before - stock).alias("units")))
+        F.greatest(F.lit(0), lowest_before - stock).alias("units")), "matched-returns")
     sales = matched.where("invoice IS NOT NULL").select(
         *_GOODS, "invoice", "invoice_date", "price", "sold", "returned", ((F.col("sold") - F.col("returned")) * F.col("price")).alias("total_price"))
     return sales, matched.where("invoice IS NULL AND units > 0").select(*_GOODS, "invoice_date", "units")

@@ -58,3 +58,8 @@ def test_returns_undo_the_latest_sales(spark):
 def test_no_lines(spark):
     sales, unmatched = sales_after_returns(spark.createDataFrame([], LINE_SCHEMA))
     assert sales.count() == unmatched.count() == 0
+
+
+def test_matched_sales_are_kept_as_compressed_files(spark):
+    sales, unmatched = sales_after_returns(spark.createDataFrame(invented_lines(50), LINE_SCHEMA))
+    assert sales.inputFiles() and all(x.endswith(".parquet") for x in sales.inputFiles())
