@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
+import math
+from collections import defaultdict
 from decimal import ROUND_CEILING, ROUND_HALF_UP, Decimal
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +17,10 @@ from basketlens.functions.columns import MICROS_PER_DAY, add_money, as_timestamp
 from basketlens.operators.cleaning import HISTORICAL_CLEAN_LINES_SQL, historical_lines
 from basketlens.operators.ranking import with_rows_before
 from basketlens.operators.rfm import DEFAULT_AS_OF
-from basketlens.session import materialize
+from basketlens.session import materialize, stored
+
+#: Products times invoices, or sets times invoices, that a task holds at once.
+BLOCK_CELLS = 16_000_000
 
 
 def is_product():
@@ -20,6 +28,50 @@ def is_product():
     return F.col("stock_code").rlike("^[0-9]{5}")
 
 
+def _basket_bits(products: int):
+    """Which baskets hold each product, one bit per basket, in blocks of baskets."""
+    def run(batches):
+        for batch in batches:
+            size = np.diff(batch["items"].offsets.to_numpy())
+            basket, item = np.repeat(np.arange(len(size)), size), batch["items"].flatten().to_numpy()
+            step = max(64, BLOCK_CELLS // products // 64 * 64)
+            for start in range(0, len(size), step):
+                here = (basket >= start) & (basket < start + step)
+                held = np.zeros((products, -(-min(step, len(size) - start) // 64) * 64), np.uint8)
+                held[item[here], basket[here] - start] = 1
+                yield pa.record_batch({"bits": pa.array([np.packbits(held, axis=1).tobytes()], pa.binary())})
+    return run
+
+
+def _baskets_with(products: int, sets: Broadcast):
+    """How many baskets hold all products of each set."""
+    def run(batches):
+        wanted = sets.value
+        counts = np.zeros(len(wanted), np.int64)
+        for batch in batches:
+            for bits in batch["bits"]:
+                held = np.frombuffer(bits.as_buffer(), np.uint64).reshape(products, -1)
+                step = max(1, BLOCK_CELLS // 64 // held.shape[1])
+                for start in range(0, len(wanted), step):
+                    part = wanted[start : start + step]
+                    both = held[part[:, 0]]
+                    for column in part.T[1:]:
+                        both &= held[column]
+                    counts[start : start + step] += np.bitwise_count(both).sum(1, dtype=np.int64)
+        yield pa.record_batch({"place": np.arange(len(wanted)), "invoices": counts})
+    return run
+
+
+def _one_larger(sets: np.ndarray) -> np.ndarray:
+    """Sets with one product more, all of whose smaller sets are in ``sets``."""
+    known, heads = set(map(tuple, sets.tolist())), defaultdict(list)
+    for *head, last in sorted(known):
+        heads[tuple(head)].append(last)
+    larger = [(*head, a, b) for head, tails in heads.items() for a, b in itertools.combinations(tails, 2)]
+    found = [x for x in larger if all(x[:i] + x[i + 1 :] in known for i in range(len(x) - 2))]
+    return np.array(found, np.int64).reshape(-1, sets.shape[1] + 1)
+
+
 def products_bought_together(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     """All sets of two or more products that stand on at least ``min_share`` of
     the invoices with products.
@@ -27,19 +79,33 @@ def products_bought_together(lines: DataFrame, min_share: float = 0.01) -> DataF
     ``products`` is sorted, ``share`` is the part of these invoices that hold the
     whole set, and ``lift`` says how many times more often that is than if the
     products were bought independently.
+
+    Sets are counted by size. Only sets whose smaller sets are all common enough
+    are counted, over bitmaps of the invoices, so the time grows in proportion to
+    the invoices. The sets found pass through the driver; their number depends on
+    ``min_share`` and not on how many invoices there are.
     """
-    baskets = materialize(historical_lines(lines).where(is_product()).groupBy("invoice").agg(F.collect_set("stock_code").alias("items")))
-    n = baskets.count()
-    if not n:
-        return lines.sparkSession.createDataFrame([], "products array<string>, invoices long, share double, lift double")
-    least = int((Decimal(str(min_share)) * n).to_integral_value(ROUND_CEILING))
-    # half an invoice less, so that rounding can't lose a set; the exact limit follows
-    model = FPGrowth(itemsCol="items", minSupport=max(least - 0.5, 0.5) / n).fit(baskets)
-    found = materialize(model.freqItemsets.where(F.col("freq") >= least).select(F.sort_array("items").alias("products"), F.col("freq").alias("invoices")))
-    single = found.where("size(products) = 1").select(F.col("products")[0].alias("product"), (F.col("invoices") / n).alias("single"))
-    sets = found.where("size(products) > 1").select("*", F.explode("products").alias("product"))
-    return sets.join(single, "product").groupBy("products", "invoices").agg(F.product("single").alias("chance")).select(
-        "products", "invoices", (F.col("invoices") / n).alias("share"), (F.col("invoices") / n / F.col("chance")).alias("lift"))
+    spark = lines.sparkSession
+    bought = stored(historical_lines(lines).where(is_product()).select("invoice", "stock_code").distinct(), "baskets")
+    n = bought.select("invoice").distinct().count()
+    least = max(1, int((Decimal(str(min_share)) * n).to_integral_value(ROUND_CEILING)))
+    single = sorted(tuple(x) for x in bought.groupBy("stock_code").agg(F.count("*").alias("n")).where(F.col("n") >= least).collect())
+    codes, found = [code for code, _ in single], []
+    if len(codes) > 1:
+        items = spark.createDataFrame(list(zip(codes, range(len(codes)))), "stock_code string, item int")
+        baskets = bought.join(F.broadcast(items), "stock_code").groupBy("invoice").agg(F.collect_list("item").alias("items")).select("items")
+        bits = stored(baskets.mapInArrow(_basket_bits(len(codes)), "bits binary"), "basket-bits")
+        sets = _one_larger(np.arange(len(codes))[:, None])
+        while len(sets):
+            wanted = spark.sparkContext.broadcast(sets)
+            counts = bits.mapInArrow(_baskets_with(len(codes), wanted), "place long, invoices long").groupBy("place").agg(F.sum("invoices").alias("invoices"))
+            common = sorted(tuple(x) for x in counts.where(F.col("invoices") >= least).collect())
+            found += [([codes[i] for i in sets[place].tolist()], invoices) for place, invoices in common]
+            sets = _one_larger(sets[[place for place, _ in common]])
+            wanted.unpersist()
+    share = {code: invoices / n for code, invoices in single}
+    rows = [(products, invoices, invoices / n, invoices / n / math.prod(share[x] for x in products)) for products, invoices in found]
+    return spark.createDataFrame(rows, "products array<string>, invoices long, share double, lift double")
 
 
 def first_purchase_products(lines: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

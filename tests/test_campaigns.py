@@ -7,9 +7,10 @@ import itertools
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from basketlens.operators.campaigns import campaign_control_groups, products_bought_together
+from basketlens.operators.campaigns import _one_larger, campaign_control_groups, products_bought_together
 from basketlens.sources.lines import LINE_SCHEMA
 
 
@@ -49,3 +50,10 @@ def test_control_groups_have_exact_sizes_and_follow_the_seed(spark):
     other = control(rows, seed=43)
     assert len(other) == len(first) and 10 < len(other & first) < 70  # about a tenth by chance
     assert control([]) == set()
+
+
+def test_only_sets_of_common_sets_are_counted():
+    pairs = np.array([(0, 1), (0, 2), (1, 2), (1, 3), (2, 4)])
+    assert _one_larger(pairs).tolist() == [[0, 1, 2]]
+    assert _one_larger(np.arange(3)[:, None]).tolist() == [[0, 1], [0, 2], [1, 2]]
+    assert _one_larger(pairs[:0]).shape == (0, 3)
