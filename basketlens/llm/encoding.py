@@ -27,8 +27,9 @@ _LETTERS = [chr(x) for x in (*range(65, 91), *range(97, 123), *range(0xC0, 0x100
 _PLAIN = re.compile(f" ?[{''.join(_LETTERS)}]+").fullmatch
 #: Distinct pieces that a Python worker remembers before it starts anew.
 _REMEMBERED = 500_000
-#: Text bytes encoded at a time; larger slices repeat fewer pieces.
-_SLICE_BYTES = 4_000_000
+#: Text bytes encoded at a time. Pieces are remembered between slices, so small
+#: ones cost little time and keep the worker's memory low.
+_SLICE_BYTES = 1_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True

@@ -313,18 +313,18 @@ def _key_filter(keys: DataFrame) -> np.ndarray:
 
 
 def _sets(width: int, wanted: Broadcast):
-    """The sets of rows whose key passes the bitmap ``wanted``, equal rows of a batch once."""
+    """Texts whose key passes the bitmap ``wanted``, with the ids of their sets;
+    equal rows of a batch once. A text compresses to a fraction of its n-grams."""
     def run(batches):
         for batch in batches:
             keys, first = np.unique(batch["row_key"].to_numpy(), return_index=True)
             place = keys % FILTER_BITS
             batch = batch.take(pa.array(np.sort(first[wanted.value[place >> 3] >> (place & 7) & 1 == 1])))
             for first, sizes, elements in ngram_sets(batch["text"], width):
-                ends = np.cumsum(sizes)
                 yield pa.record_batch({
                     "row_key": batch["row_key"].slice(first, len(sizes)),
                     "set_id": pa.array(_set_ids(sizes, elements)),
-                    "elements": pa.array([elements[e - n : e].tobytes() for e, n in zip(ends, sizes)], pa.binary()),
+                    "text": batch["text"].slice(first, len(sizes)),
                 })
     return run
 
@@ -336,11 +336,11 @@ def _odd_sketch(elements: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
-def _links_between(percent: int):
+def _links_between(width: int, percent: int):
     """Links that connect what is similar in one block or between two."""
     def run(table: pa.Table) -> pa.Table:
         ids, side, known = (table[x].to_numpy() for x in ("set_id", "side", "component"))
-        sets = [np.frombuffer(x, np.uint64) for x in table["elements"].to_pylist()]
+        sets = [x for _, sizes, elements in ngram_sets(table["text"].combine_chunks(), width) for x in np.split(elements, np.cumsum(sizes)[:-1])]
         order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), ids[i]))
         ids, side, known, sets = ids[order], side[order], known[order], [sets[i] for i in order]
         sizes = np.array([len(x) for x in sets])
@@ -401,11 +401,11 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80)
     pilot = F.pmod(F.xxhash64("set_id", F.lit("pilot")), "n") < PILOT_SETS
     places = F.transform(F.when(pilot, every).otherwise(F.array(block)), lambda x: F.struct(x.alias("i"), x.alias("j"), F.lit(0).cast("long").alias("side")))
     sets = stored(_clustered_sets(docs, member.withColumns({"component": F.col("set_id"), "places": places}), width), "ngram-sets")
-    joined = connected_components(_links(sets, percent))
+    joined = connected_components(_links(sets, width, percent))
     large = member.where("blocks > 1")
     if not large.isEmpty():
         across = _across_blocks(large, joined).select("set_id", "cluster", "component", "places")
-        more = stored(_links(sets.select("set_id", "elements").join(across, "set_id"), percent), "ngram-links")
+        more = stored(_links(sets.select("set_id", "text").join(across, "set_id"), width, percent), "ngram-links")
         if not more.isEmpty():
             joined = connected_components(more.union(joined.select("node", "component")))
 
@@ -433,21 +433,21 @@ def _candidates(met: DataFrame, profile: DataFrame, percent: int) -> DataFrame:
 
 
 def _clustered_sets(docs: DataFrame, placed: DataFrame, width: int) -> DataFrame:
-    """The elements of the sets in ``placed``, with their places.
+    """The texts of the sets in ``placed``, with their places.
 
     Only texts that a set was chosen from go on, by a bitmap of their keys; the
     others never leave their task.
     """
     wanted = docs.sparkSession.sparkContext.broadcast(_key_filter(placed))
-    sets = docs.select("row_key", "text").mapInArrow(_sets(width, wanted), "row_key long, set_id long, elements binary")
+    sets = docs.select("row_key", "text").mapInArrow(_sets(width, wanted), "row_key long, set_id long, text string")
     placed = placed.select("row_key", "set_id", "cluster", "component", "places")
     return sets.join(placed.hint("merge"), ["row_key", "set_id"]).drop("row_key")
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
+def _links(sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between sets that have a place in common."""
-    dealt = sets.select("set_id", "cluster", "component", "elements", F.inline("places"))
-    return dealt.groupBy("cluster", "i", "j").applyInArrow(_links_between(percent), "a long, b long")
+    dealt = sets.select("set_id", "cluster", "component", "text", F.inline("places"))
+    return dealt.groupBy("cluster", "i", "j").applyInArrow(_links_between(width, percent), "a long, b long")
 
 
 def _across_blocks(members: DataFrame, joined: DataFrame) -> DataFrame:

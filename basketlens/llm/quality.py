@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -124,11 +125,13 @@ def _examples(model: VoteModel):
     return run
 
 
-def _scores(model: VoteModel, weights: np.ndarray, intercept: float):
+def _scores(model: VoteModel, weights: np.ndarray, intercept: float, place: int):
+    """Scores of records whose text is field number ``place``."""
     def run(batches):
         for batch in batches:
-            for first, end in text_slices(batch["text"]):
-                words = Words(batch["text"].slice(first, end - first))
+            text = pa.compute.struct_field(batch["record"], place).cast(pa.string())
+            for first, end in text_slices(text):
+                words = Words(text.slice(first, end - first))
                 signs = text_signs(words)
                 voted = np.clip(model.posterior(sign_votes(signs)), 1e-9, 1 - 1e-9)
                 odds = words.count * (text_features(words, signs) @ weights + intercept) + PRIOR_WORDS * np.log(voted / (1 - voted))
@@ -150,10 +153,10 @@ def score_quality(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS)
     text = F.col("text").cast("string").alias("text")
     patterns = docs.select(text).mapInArrow(_vote_patterns, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("n"))
     counted = np.array(patterns.collect(), np.int64).reshape(-1, 2)  # at most 2 ** len(SIGNS) rows
-    record = docs.select(F.struct("*").alias("record"), text)
+    record = docs.select(F.struct("*").alias("record"))
     schema = f"record {record.schema['record'].dataType.simpleString()}, quality double"
     if not len(counted):
-        return record.select("record", F.lit(0.0).alias("quality"))
+        return record.withColumn("quality", F.lit(0.0))
     model = fit_votes(_votes_of(counted[:, 0]), counted[:, 1])
     share = min(1.0, training_documents / int(counted[:, 1].sum()))
     chosen = F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(2**40)) < int(share * 2**40)
@@ -162,7 +165,8 @@ def score_quality(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS)
     both = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("worthless").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("worthless")).alias("weight"))))
     training = examples.select(array_to_vector("features").alias("features"), both.alias("x")).select("features", "x.label", "x.weight").where("weight > 1e-6")
     fitted = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=40).fit(training.coalesce(parallelism(docs.sparkSession)))
-    return record.mapInArrow(_scores(model, fitted.coefficients.toArray(), fitted.intercept), schema)
+    place = [name.lower() for name in docs.columns].index("text")
+    return record.mapInArrow(_scores(model, fitted.coefficients.toArray(), fitted.intercept, place), schema)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

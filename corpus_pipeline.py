@@ -36,9 +36,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     of its five-word sequences. Of rows that repeat another one stays, and so
     does a document without an id."""
     groups = ngram_jaccard_components(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first"))
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    # plain keys, null for no document, so that one shuffle serves the join and the removal of repeats
+    key = {"_known": F.col("doc_id").isNotNull(), "_id": F.coalesce("doc_id", F.lit(0))}
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).withColumns(key).select(*key)
+    kept = docs.withColumns(key).join(first, [*key], "left_semi")
+    return kept.dropDuplicates([*key, "text"]).select(*docs.columns)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
