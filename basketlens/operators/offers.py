@@ -12,53 +12,76 @@ from basketlens.operators.cleaning import HISTORICAL_CLEAN_LINES_SQL, historical
 from basketlens.operators.ranking import with_rows_before
 from basketlens.session import materialize
 
-#: Purchases of a group of customers, and products scored at once, in one task.
-SLICE_PURCHASES, PANEL_PRODUCTS = 4_000_000, 256
-#: Cells of the customer-by-product matrix that a task holds at once.
+#: Purchases of a group of customers in one task.
+SLICE_PURCHASES = 4_000_000
+#: Slices of a table that is worth sharing out, though a task could hold it.
+LEAST_SLICES = 8
+#: Likenesses that a task holds, which sets how many products it scores at once.
+PANEL_CELLS = 16_000_000
+#: Cells of other matrices that a task holds at once.
 MATRIX_CELLS = 4_000_000
 
 
-def _customers(purchases: pa.Table, products: int):
-    """Customers in runs, each with a matrix that says who bought which product."""
+def _customers(purchases: pa.Table, cells: int, by_purchase: bool = False):
+    """Customers in runs: their ids, and the row and product of each purchase. A
+    row, or with ``by_purchase`` a purchase, takes ``cells`` of MATRIX_CELLS."""
     customer, item = purchases["customer_id"].to_numpy(), purchases["item"].to_numpy()
     order = np.argsort(customer, kind="stable")
     ids, first = np.unique(customer[order], return_index=True)
-    first, item, step = np.append(first, len(item)), item[order], max(1, MATRIX_CELLS // products)
-    for start in range(0, len(ids), step):
-        ends = first[start : start + step + 1]
-        bought = np.zeros((len(ends) - 1, products))
-        bought[np.repeat(np.arange(len(ends) - 1), np.diff(ends)), item[ends[0] : ends[-1]]] = 1
-        yield ids[start : start + step], bought
+    first, item, most = np.append(first, len(item)), item[order], max(1, MATRIX_CELLS // cells)
+    start = 0
+    while start < len(ids):
+        end = int(np.searchsorted(first, first[start] + most, side="right")) - 1 if by_purchase else start + most
+        end = min(max(end, start + 1), len(ids))
+        yield ids[start:end], np.repeat(np.arange(end - start), np.diff(first[start : end + 1])), item[first[start] : first[end]]
+        start = end
 
 
 def _bought_together(products: int, width: int):
     """Count the customers who bought both a product and one of the panel."""
     def run(key, purchases):
         panel = key[1].as_py() * width
-        counts = sum(bought.T @ bought[:, panel : panel + width] for _, bought in _customers(purchases, products))
+        counts = np.zeros((products, min(width, products - panel)))
+        for ids, row, item in _customers(purchases, products):
+            bought = np.zeros((len(ids), products), np.float32)  # exact for so few customers
+            bought[row, item] = 1
+            counts += bought.T @ bought[:, panel : panel + width]
         item, other = np.nonzero(counts)
         return pa.table({"item": item, "other": other + panel, "together": counts[item, other].astype(np.int64)})
     return run
 
 
+def _best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of the ``k`` highest positive scores of each row; ties go to
+    smaller columns."""
+    least = np.partition(scores, -k, axis=1)[:, -k] if k < scores.shape[1] else np.zeros(len(scores))
+    row, column = np.nonzero((scores >= least[:, None]) & (scores > 0))
+    order = np.lexsort((column, -scores[row, column], row))
+    row, column = row[order], column[order]
+    chosen = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[chosen], column[chosen]
+
+
 def _best_of_panel(products: int, width: int, k: int):
     """Score the products of the panel that each customer hasn't bought."""
     def run(key, purchases, alike):
         panel = key[1].as_py() * width
         likeness = np.zeros((products, min(width, products - panel)))
-        likeness[alike["item"].to_numpy(), alike["other"].to_numpy() - panel] = alike["likeness"].to_numpy()
+        for item, others in zip(alike["item"].to_pylist(), alike["others"].combine_chunks()):
+            other, value = others.values.flatten()
+            likeness[item, other.to_numpy() - panel] = value.to_numpy()
         out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        for ids, bought in _customers(purchases, products):
-            scores = np.round(bought @ likeness, 9) * (1 - bought[:, panel : panel + width])
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]  # ties go to smaller codes
-            score = np.take_along_axis(scores, best, 1)
-            row, place = np.nonzero(score)
-            out.append((ids[row], best[row, place] + panel, score[row, place]))
+        for ids, row, item in _customers(purchases, likeness.shape[1], by_purchase=True):
+            scores = np.round(np.add.reduceat(likeness[item], np.searchsorted(row, np.arange(len(ids)))), 9)
+            here = (item >= panel) & (item < panel + likeness.shape[1])
+            scores[row[here], item[here] - panel] = 0
+            best, place = _best(scores, k)
+            out.append((ids[best], place + panel, scores[best, place]))
         return pa.table({name: np.concatenate([x[i] for x in out]) for i, name in enumerate(("customer_id", "item", "score"))})
     return run
 
 
-def customer_product_offers(lines: DataFrame, k: int = 5, slice_purchases: int = SLICE_PURCHASES, panel_products: int = PANEL_PRODUCTS) -> DataFrame:
+def customer_product_offers(lines: DataFrame, k: int = 5, slice_purchases: int = SLICE_PURCHASES, panel_products: int | None = None) -> DataFrame:
     """The ``k`` products that best match each customer's purchases and are new to them.
 
     Two products are alike by the number of customers who bought both, divided by
@@ -67,15 +90,18 @@ def customer_product_offers(lines: DataFrame, k: int = 5, slice_purchases: int =
     rounded to nine decimals. ``position`` starts at 1; equal scores go by product
     code. Customers for whom no other product scores have no rows.
 
-    Customers are dealt into slices and products into panels. Each task multiplies
-    the purchases of a slice with one panel, so it holds at most the catalogue
-    times a panel, however many customers there are and however much one bought.
+    Customers are dealt into slices and products into panels, a single one unless
+    the catalogue is large. Each task scores one panel for the purchases of a slice,
+    so it holds at most the catalogue times a panel, however many customers there
+    are and however much one bought.
     """
     bought = materialize(historical_lines(lines).where(is_product()).select("customer_id", "stock_code").distinct())
     products = materialize(with_rows_before(materialize(bought.groupBy("stock_code").agg(F.count("*").alias("customers"))), ["stock_code"], out="item"))
-    n, slices = products.count(), -(-bought.count() // slice_purchases)
+    n, rows = products.count(), bought.count()
+    slices = max(-(-rows // slice_purchases), min(LEAST_SLICES, -(-rows // 250_000)))
     if not n:
         return lines.sparkSession.createDataFrame([], "customer_id long, position long, stock_code string, score double")
+    panel_products = panel_products or max(1, min(n, PANEL_CELLS // n))
     last_panel = (n - 1) // panel_products
     numbers = lambda last: F.explode(F.sequence(F.lit(0), F.lit(last)))
     purchases = bought.join(products, "stock_code").select(
@@ -87,7 +113,8 @@ def customer_product_offers(lines: DataFrame, k: int = 5, slice_purchases: int =
     of = lambda name: products.select(F.col("item").alias(name), F.col("customers").alias(f"{name}_customers"))
     likeness = F.col("together") / F.sqrt(F.col("item_customers").cast("double") * F.col("other_customers"))
     alike = together.join(of("item"), "item").join(of("other"), "other").select("item", "other", likeness.alias("likeness"))
-    alike = materialize(alike).withColumns({"slice": numbers(slices - 1), "panel": F.floor(F.col("other") / panel_products).cast("int")})
+    alike = alike.groupBy("item", F.floor(F.col("other") / panel_products).cast("int").alias("panel")).agg(F.collect_list(F.struct("other", "likeness")).alias("others"))
+    alike = materialize(alike).withColumn("slice", numbers(slices - 1))
 
     found = purchases.groupBy(*keys).cogroup(alike.groupBy(*keys)).applyInArrow(
         _best_of_panel(n, panel_products, k), "customer_id long, item long, score double")

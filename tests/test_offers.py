@@ -6,9 +6,10 @@ import datetime as dt
 import random
 
 import duckdb
+import numpy as np
 import pytest
 
-from basketlens.operators.offers import CUSTOMER_PRODUCT_OFFERS_SQL, customer_product_offers
+from basketlens.operators.offers import CUSTOMER_PRODUCT_OFFERS_SQL, _best, customer_product_offers
 from basketlens.sources.lines import LINE_SCHEMA
 
 
@@ -31,3 +32,12 @@ def test_offers_match_the_sql_in_slices_and_panels(spark, tmp_path):
 
 def test_no_lines(spark):
     assert customer_product_offers(spark.createDataFrame([], LINE_SCHEMA)).count() == 0
+
+
+def test_the_best_scores_with_ties():
+    rng = np.random.default_rng(1)
+    scores = rng.integers(0, 4, (50, 12)).astype(float)
+    scores[0] = 0
+    for k in (1, 5, 12, 20):
+        expected = [(i, j) for i, row in enumerate(scores) for j in sorted(range(12), key=lambda j: (-row[j], j))[:k] if row[j] > 0]
+        assert list(zip(*(x.tolist() for x in _best(scores, k)))) == expected
