Product offers: hold customers and pairs of products in less memory

Symptom: customer_product_offers spilled 87 MB to disk over 0.7 million lines, and over 7.1 million lines it ran out of its 3000 MB per executor.
Evidence: the task that counts a slice's pairs of products first added them up in a hash table, which merged nothing and grew to 780 MB; sorting a slice took a row per purchase.
Fix: send each pair of products once and add up after the shuffle, keep one row per customer in the slices, and keep likenesses in plain arrays.
Effect: at 1 GB of input CPU 1534 -> 1235 s, shuffle 4.62 -> 2.36 GB, spill 0.89 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 76 -> 61 s, peak JVM execution memory of a task 1141 -> 302 MB; at 6 GB of input CPU 7728 -> 6542 s, shuffle 26.23 -> 14.10 GB, spill 4.14 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 136 -> 159 s, peak JVM execution memory of a task 1879 -> 336 MB; with hot keys, at 1 GB of input CPU 1088 -> 1000 s, shuffle 3.82 -> 1.89 GB, spill 0.58 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 49 -> 53 s, peak JVM execution memory of a task 1443 -> 268 MB.

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,15 +23,15 @@ LEAST_SLICES = 8
 PANEL_CELLS = 16_000_000
 #: Cells of other matrices that a task holds at once.
 MATRIX_CELLS = 4_000_000
+#: Cells of the counts that leave a task at once.
+BATCH_CELLS = 250_000
 
 
-def _customers(purchases: pa.Table, cells: int, by_purchase: bool = False):
+def _customers(baskets: pa.Table, cells: int, by_purchase: bool = False):
     """Customers in runs: their ids, and the row and product of each purchase. A
     row, or with ``by_purchase`` a purchase, takes ``cells`` of MATRIX_CELLS."""
-    customer, item = purchases["customer_id"].to_numpy(), purchases["item"].to_numpy()
-    order = np.argsort(customer, kind="stable")
-    ids, first = np.unique(customer[order], return_index=True)
-    first, item, most = np.append(first, len(item)), item[order], max(1, MATRIX_CELLS // cells)
+    ids, item = baskets["customer_id"].to_numpy(), pc.list_flatten(baskets["items"]).to_numpy()
+    first, most = np.append(0, np.cumsum(pc.list_value_length(baskets["items"]))), max(1, MATRIX_CELLS // cells)
     start = 0
     while start < len(ids):
         end = int(np.searchsorted(first, first[start] + most, side="right")) - 1 if by_purchase else start + most
@@ -38,16 +41,21 @@ def _customers(purchases: pa.Table, cells: int, by_purchase: bool = False):
 
 
 def _bought_together(products: int, width: int):
-    """Count the customers who bought both a product and one of the panel."""
-    def run(key, purchases):
+    """Count the customers who bought both a product and one of the panel. Each pair
+    has one row, under its smaller product; a product pairs with itself too."""
+    def run(key: tuple[pa.Scalar, ...], baskets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         panel = key[1].as_py() * width
-        counts = np.zeros((products, min(width, products - panel)))
-        for ids, row, item in _customers(purchases, products):
+        end = min(panel + width, products)
+        counts = np.zeros((end, end - panel))
+        for ids, row, item in _customers(pa.Table.from_batches(baskets), products):
             bought = np.zeros((len(ids), products), np.float32)  # exact for so few customers
             bought[row, item] = 1
-            counts += bought.T @ bought[:, panel : panel + width]
-        item, other = np.nonzero(counts)
-        return pa.table({"item": item, "other": other + panel, "together": counts[item, other].astype(np.int64)})
+            counts += bought[:, :end].T @ bought[:, panel:end]
+        step = max(1, BATCH_CELLS // counts.shape[1])
+        for start in range(0, end, step):
+            some = np.triu(counts[start : start + step], start - panel)
+            item, other = np.nonzero(some)
+            yield pa.record_batch({"item": item + start, "other": other + panel, "together": some[item, other].astype(np.int64)})
     return run
 
 
@@ -64,14 +72,18 @@ def _best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _best_of_panel(products: int, width: int, k: int):
     """Score the products of the panel that each customer hasn't bought."""
-    def run(key, purchases, alike):
+    def run(key, baskets, alike):
         panel = key[1].as_py() * width
-        likeness = np.zeros((products, min(width, products - panel)))
-        for item, others in zip(alike["item"].to_pylist(), alike["others"].combine_chunks()):
-            other, value = others.values.flatten()
-            likeness[item, other.to_numpy() - panel] = value.to_numpy()
+        end = min(panel + width, products)
+        likeness = np.zeros((products, end - panel))
+        for item, others, values in zip(alike["item"].to_pylist(), alike["other"], alike["likeness"]):
+            other, value = others.values.to_numpy(), values.values.to_numpy()
+            if panel <= other[0] < end:  # the others of a row lie in one panel
+                likeness[item, other - panel] = value
+            if panel <= item < end:
+                likeness[other, item - panel] = value
         out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        for ids, row, item in _customers(purchases, likeness.shape[1], by_purchase=True):
+        for ids, row, item in _customers(baskets, likeness.shape[1], by_purchase=True):
             scores = np.round(np.add.reduceat(likeness[item], np.searchsorted(row, np.arange(len(ids)))), 9)
             here = (item >= panel) & (item < panel + likeness.shape[1])
             scores[row[here], item[here] - panel] = 0
@@ -104,19 +116,24 @@ def customer_product_offers(lines: DataFrame, k: int = 5, slice_purchases: int =
     panel_products = panel_products or max(1, min(n, PANEL_CELLS // n))
     last_panel = (n - 1) // panel_products
     numbers = lambda last: F.explode(F.sequence(F.lit(0), F.lit(last)))
-    purchases = bought.join(products, "stock_code").select(
-        "customer_id", "item", F.pmod(F.xxhash64("customer_id"), F.lit(slices)).cast("int").alias("slice"), numbers(last_panel).alias("panel"))
+    # a task sorts the rows of its slice first, and a row per customer takes far less memory than one per purchase
+    baskets = materialize(bought.join(products, "stock_code").repartition("customer_id").groupBy("customer_id").agg(F.collect_list(F.col("item").cast("int")).alias("items")))
+    baskets = baskets.select("*", F.pmod(F.xxhash64("customer_id"), F.lit(slices)).cast("int").alias("slice"), numbers(last_panel).alias("panel"))
     keys = ["slice", "panel"]
 
-    together = purchases.groupBy(*keys).applyInArrow(_bought_together(n, panel_products), "item long, other long, together long")
-    together = together.groupBy("item", "other").agg(F.sum("together").alias("together"))
+    together = baskets.groupBy(*keys).applyInArrow(_bought_together(n, panel_products), "item long, other long, together long")
+    # a slice has each pair once: adding up before the shuffle would hold all pairs in a task and merge none
+    together = together.repartition("item").groupBy("item", "other").agg(F.sum("together").alias("together"))
     of = lambda name: products.select(F.col("item").alias(name), F.col("customers").alias(f"{name}_customers"))
     likeness = F.col("together") / F.sqrt(F.col("item_customers").cast("double") * F.col("other_customers"))
     alike = together.join(of("item"), "item").join(of("other"), "other").select("item", "other", likeness.alias("likeness"))
-    alike = alike.groupBy("item", F.floor(F.col("other") / panel_products).cast("int").alias("panel")).agg(F.collect_list(F.struct("other", "likeness")).alias("others"))
-    alike = materialize(alike).withColumn("slice", numbers(slices - 1))
+    panel_of = lambda name: F.floor(F.col(name) / panel_products).cast("int")
+    alike = alike.groupBy("item", panel_of("other").alias("panel")).agg(F.collect_list(F.struct(F.col("other").cast("int").alias("other"), "likeness")).alias("others"))
+    # two plain arrays take less than half the memory of an array of structs
+    alike = materialize(alike.select("item", "panel", "others.other", "others.likeness"))
+    alike = alike.withColumn("panel", F.explode(F.array_distinct(F.array("panel", panel_of("item"))))).withColumn("slice", numbers(slices - 1))
 
-    found = purchases.groupBy(*keys).cogroup(alike.groupBy(*keys)).applyInArrow(
+    found = baskets.groupBy(*keys).cogroup(alike.groupBy(*keys)).applyInArrow(
         _best_of_panel(n, panel_products, k), "customer_id long, item long, score double")
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "item")).cast("long")
     best = found.withColumn("position", place).where(F.col("position") <= k)
