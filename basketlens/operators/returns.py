@@ -33,14 +33,17 @@ def sales_after_returns(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     sale = ~is_cancelled()
     used = lines.where(is_complete() & F.when(sale, F.col("quantity") > 0).otherwise(F.col("quantity") < 0)).select(
         *_GOODS, F.date_trunc("month", "invoice_date").alias("month"), "invoice_date", F.when(sale, F.col("invoice")).alias("invoice"), F.when(sale, F.col("price")).alias("price"), "quantity")
+    # the join below asks this of one side only, and then each side would read and shuffle the lines for itself
+    used = used.where("month IS NOT NULL")
     # all steps within a month find its lines in one task, so these are shuffled once
     changes = used.repartition(*month).groupBy(*month, "invoice_date", "invoice", "price").agg(F.sum("quantity").alias("change"))
+    changes = changes.withColumn("is_return", F.col("invoice").isNull())  # a column, so that windows share a sort
 
-    order = ["invoice_date", F.col("invoice").isNull(), "invoice", "price"]  # returns have no invoice here and follow the sales
+    order = ["invoice_date", "is_return", "invoice", "price"]  # returns follow the sales
     so_far = Window.partitionBy(*month).orderBy(*order)
     until_now, earlier = so_far.rowsBetween(Window.unboundedPreceding, 0), so_far.rowsBetween(Window.unboundedPreceding, -1)
     # the later rows are read backwards, which takes one pass
-    later = Window.partitionBy(*month).orderBy(*[F.desc(x) if isinstance(x, str) else x.desc() for x in order]).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*month).orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)
     changes = changes.withColumn("stock", F.sum("change").over(until_now))
     changes = changes.withColumns({"low_before": F.min("stock").over(earlier), "low_after": F.min("stock").over(later)})
 

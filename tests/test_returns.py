@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from collections import Counter
 
+from basketlens.operators import returns
 from basketlens.operators.returns import sales_after_returns
 from basketlens.sources.lines import LINE_SCHEMA
 
@@ -63,3 +64,20 @@ def test_no_lines(spark):
 def test_matched_sales_are_kept_as_compressed_files(spark):
     sales, unmatched = sales_after_returns(spark.createDataFrame(invented_lines(50), LINE_SCHEMA))
     assert sales.inputFiles() and all(x.endswith(".parquet") for x in sales.inputFiles())
+
+
+def test_lines_are_read_and_shuffled_once_for_both_sides_of_the_join(spark, tmp_path, monkeypatch):
+    spark.createDataFrame(invented_lines(50), LINE_SCHEMA).write.parquet(str(tmp_path / "lines"))
+    plans = []
+
+    def planned(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(returns, "stored", planned)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else shared shuffles only show while the query runs
+    try:
+        sales_after_returns(spark.read.schema(LINE_SCHEMA).parquet(str(tmp_path / "lines")))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plans[0].count("FileScan") == plans[0].count("ReusedExchange") == 1
