Streams: cache a batch only when several outputs read it

Symptom: streaming_rfm_metrics ran an extra stage over every batch of lines, and looked up the buckets of its invoice table twice per batch.
Evidence: each batch was first copied to Spark's cache and then read from there once, as the customer table is the only output.
Fix: a batch is cached only for two or more outputs, and a merge uses the buckets that its caller has looked up already.
Effect: at 1 GB of input CPU 920 -> 695 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 2.33 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 3591 -> 2063 s, shuffle 6.07 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 24.53 -> 13.99 GB, longest task 44 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 920 -> 722 s, shuffle 1.45 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 2.48 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 155 -> 155 MB.

@@ -48,7 +48,8 @@ class CustomerTable:
             sum_money("sold_amount").alias("sold_spend"), F.max(F.when(sold, F.col("loaded_at"))).alias("sold_last_loaded")))
         pairs = new.select("customer_id", "invoice", "sold")
 
-        before = self.seen.read(self.seen.buckets_of(pairs), before=batch).withColumnRenamed("sold", "sold_before")
+        touched = self.seen.buckets_of(pairs)
+        before = self.seen.read(touched, before=batch).withColumnRenamed("sold", "sold_before")
         first = F.col("sold_before").isNull()
         first_sold = F.col("sold") & ~F.coalesce("sold_before", F.lit(False))
         added = new.join(before, ["customer_id", "invoice"], "left").groupBy("customer_id").agg(
@@ -57,7 +58,7 @@ class CustomerTable:
             add_money("sold_spend").alias("sold_spend"), F.max("sold_last_loaded").alias("sold_last_loaded"))
         added = materialize(added)
 
-        self.seen.merge(pairs, batch, {"sold": F.bool_or("sold")})
+        self.seen.merge(pairs, batch, {"sold": F.bool_or("sold")}, touched)
         self.customers.merge(added, batch, {
             name: add_money(name) if name.endswith("spend") else F.max(name) if "last" in name else F.sum(name)
             for name in added.columns if name != "customer_id"})

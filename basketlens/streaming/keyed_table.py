@@ -63,12 +63,13 @@ class KeyedTable:
         paths = [f"{folder}/bucket={i}" for i, folder in enumerate(folders) if folder and (buckets is None or i in buckets)]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
-    def merge(self, rows: DataFrame, batch: int, combine: dict[str, Column]) -> None:
+    def merge(self, rows: DataFrame, batch: int, combine: dict[str, Column], touched: set[int] | None = None) -> None:
         """Add ``rows``, which have the table's columns. Rows with the same key
-        become one, each column by its aggregate in ``combine``."""
+        become one, each column by its aggregate in ``combine``. ``touched`` is
+        what :meth:`buckets_of` gives for the rows, if the caller has it."""
         if self.has_merged(batch):
             return
-        touched = self.buckets_of(rows)
+        touched = self.buckets_of(rows) if touched is None else touched
         merged = self.read(touched).unionByName(rows).groupBy(*self.key).agg(*[value.alias(name) for name, value in combine.items()])
         self._write(merged, batch, touched, set())
 

@@ -47,7 +47,8 @@ def batch_writer(out_dir: str, outputs=ALL_OUTPUTS):
         rows.write.mode("overwrite").parquet(os.path.join(out_dir, name, f"{BATCH}={batch_id}"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        if len(outputs) > 1:  # each output reads the batch once
+            batch = batch.persist()
         try:
             marked = classify(batch)
             if CLEAN in outputs:

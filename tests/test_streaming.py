@@ -85,6 +85,36 @@ def test_days_are_merged_once_each(spark, tmp_path):
     assert {row[0] for row in upserts.rfm_segment_upsert(lines, folder).select("customer_id").collect()} == {1, 3, 4}  # 2 spent 0 in all
 
 
+def test_a_batch_is_cached_only_for_several_outputs(spark, tmp_path, monkeypatch):
+    cached = []
+
+    class Table:
+        def __init__(self, *_):
+            pass
+
+        def merge(self, lines, batch):
+            cached.append(lines.storageLevel.useMemory)
+
+        def remove_superseded(self):
+            pass
+
+    monkeypatch.setitem(stream_lines.KEYED_TABLES, stream_lines.CUSTOMERS, Table)
+    batch = spark.createDataFrame([line("1", 1, "2025-12-01")], LINE_SCHEMA)
+    for outputs in ((stream_lines.CUSTOMERS,), (stream_lines.CLEAN, stream_lines.CUSTOMERS)):
+        stream_lines.batch_writer(str(tmp_path / "out"), outputs)(batch, 0)
+    assert cached == [False, True]
+    assert not batch.storageLevel.useMemory
+
+
+def test_a_merge_looks_up_the_buckets_of_each_table_once(spark, tmp_path, monkeypatch):
+    looked_up, buckets_of = [], KeyedTable.buckets_of
+    monkeypatch.setattr(KeyedTable, "buckets_of", lambda self, rows: looked_up.append(self.key) or buckets_of(self, rows))
+    lines = spark.createDataFrame([line("1", 1, "2025-12-01"), line("1", 1, "2025-12-01"), line("2", None, "2025-12-01"), line(None, 2, "2025-12-01")], LINE_SCHEMA)
+    CustomerTable(spark, str(tmp_path / "table")).merge(lines, 1)
+    assert looked_up == [("customer_id", "invoice"), ("customer_id",)]
+    check_customers(spark, str(tmp_path / "table"), lines)
+
+
 def test_merge_that_failed_halfway_is_completed(spark, tmp_path, monkeypatch):
     folder = str(tmp_path / "table")
     one = spark.createDataFrame([line("1", 1, "2025-12-01"), line("2", 2, "2025-12-01")], LINE_SCHEMA)
